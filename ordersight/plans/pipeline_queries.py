@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from ordersight.operators import cleaning, kpi, star
 from ordersight.plans import jobs
+from ordersight.plans import raw_queries as raw_sql
 from ordersight.schemas import CLEANED_SCHEMA, STAR_SCHEMAS, STAR_TABLES
 from ordersight.session import fresh_name, run_folder
 from ordersight.sources import csv, warehouse
@@ -135,3 +136,55 @@ def export_star_csv(spark: SparkSession, folder: str) -> DataFrame:
             raise RuntimeError(f"{name}: CSV copy differs from the table written")
         rows.append((name, written[0], back_rows[0]))
     return spark.createDataFrame(rows, EXPORT_RESULT_SCHEMA)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL for the modelling queries, over `deliveries_raw` registered as a
+# view. It reuses the cleaning CTEs stated beside the raw-export queries.
+
+_SQL_KEY = (
+    f"{raw_sql.sql_key_part('restaurant_lat')} || '_' || {raw_sql.sql_key_part('restaurant_lng')}"
+)
+
+_SQL_DIMENSIONS = (
+    "dim_courier AS (SELECT courier_id, arg_min(courier_age, row_seq) AS courier_age, "
+    "arg_min(courier_rating, row_seq) AS courier_rating, arg_min(vehicle_condition, row_seq) AS vehicle_condition "
+    "FROM cleaned GROUP BY courier_id)",
+    f"keyed AS (SELECT *, {_SQL_KEY} AS restaurant_key FROM cleaned)",
+    "dim_restaurant AS (SELECT CAST(row_number() OVER (ORDER BY min(row_seq)) AS BIGINT) AS restaurant_id, "
+    "restaurant_key, arg_min(restaurant_lat, row_seq) AS restaurant_lat, arg_min(restaurant_lng, row_seq) AS restaurant_lng "
+    "FROM keyed GROUP BY restaurant_key)",
+    "dim_date AS (SELECT CAST(row_number() OVER (ORDER BY min(row_seq)) AS BIGINT) AS date_id, order_date, "
+    "dayname(order_date) AS day_of_week, coalesce(dayofweek(order_date) IN (0, 6), false) AS is_weekend, "
+    "monthname(order_date) AS month, CAST(year(order_date) AS INTEGER) AS year FROM cleaned GROUP BY order_date)",
+    "dim_location AS (SELECT CAST(row_number() OVER (ORDER BY min(row_seq)) AS BIGINT) AS location_id, city_type "
+    "FROM cleaned GROUP BY city_type)",
+    "dim_conditions AS (SELECT CAST(row_number() OVER (ORDER BY min(row_seq)) AS BIGINT) AS condition_id, weather, traffic "
+    "FROM cleaned GROUP BY weather, traffic)",
+    "fact AS (SELECT k.order_id, k.courier_id, r.restaurant_id, d.date_id, l.location_id, c.condition_id, "
+    "k.order_type, k.vehicle_type, k.multi_deliveries, k.is_festival, "
+    "CAST(round_even(k.delivery_minutes, 0) AS INTEGER) AS delivery_minutes, k.distance_km, k.is_on_time, "
+    "k.order_hour, k.is_peak_hour, k.time_ordered, k.time_picked, k.delivery_lat, k.delivery_lng FROM keyed AS k "
+    "LEFT JOIN dim_restaurant AS r ON k.restaurant_key IS NOT DISTINCT FROM r.restaurant_key "
+    "LEFT JOIN dim_date AS d ON k.order_date IS NOT DISTINCT FROM d.order_date "
+    "LEFT JOIN dim_location AS l ON k.city_type IS NOT DISTINCT FROM l.city_type "
+    "LEFT JOIN dim_conditions AS c ON k.weather IS NOT DISTINCT FROM c.weather "
+    "AND k.traffic IS NOT DISTINCT FROM c.traffic)",
+)
+
+_SQL_MODEL = raw_sql.sql_with(*raw_sql.UP_TO_CLEANED, *_SQL_DIMENSIONS)
+
+CLEAN_DELIVERIES_SQL = raw_sql.sql_with(*raw_sql.UP_TO_CLEANED) + "SELECT * FROM cleaned"
+DIM_COURIER_SQL = _SQL_MODEL + "SELECT * FROM dim_courier"
+DIM_RESTAURANT_SQL = _SQL_MODEL + "SELECT * FROM dim_restaurant"
+DIM_DATE_SQL = _SQL_MODEL + "SELECT * FROM dim_date"
+DIM_LOCATION_SQL = _SQL_MODEL + "SELECT * FROM dim_location"
+DIM_CONDITIONS_SQL = _SQL_MODEL + "SELECT * FROM dim_conditions"
+FACT_ORDERS_SQL = _SQL_MODEL + "SELECT * FROM fact"
+WEEKLY_SLA_FROM_RAW_SQL = _SQL_MODEL + (
+    "SELECT CAST(date_trunc('week', d.order_date) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS total_orders, "
+    "CAST(sum(f.is_on_time) AS BIGINT) AS on_time_orders, round(avg(f.delivery_minutes), 1) AS avg_delivery_min, "
+    "round(100.0 * sum(f.is_on_time) / count(*), 1) AS sla_pct "
+    "FROM fact AS f JOIN dim_date AS d ON f.date_id = d.date_id GROUP BY 1"
+)

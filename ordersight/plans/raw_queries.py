@@ -15,9 +15,10 @@ from ordersight.functions.clock import clock_hour
 from ordersight.functions.geo import distance_km, geo_key
 from ordersight.functions.labels import on_time_flag, peak_flag
 from ordersight.functions.numbers import parse_decimal
+from ordersight.functions.text import WHITE_SPACE
 from ordersight.operators import cleaning, profile, star
 from ordersight.operators.checks import courier_attribute_drift
-from ordersight.schemas import NUMERIC_COLUMNS, RAW_COLUMNS, RENAMED_COLUMNS
+from ordersight.schemas import NUMERIC_COLUMNS, RAW_COLUMNS, RENAMED_COLUMNS, RENAMES
 from ordersight.sources.tables import read_raw
 
 
@@ -267,3 +268,241 @@ def profile_ranges(spark: SparkSession, folder: str) -> DataFrame:
 def courier_attribute_drift_query(spark: SparkSession, folder: str) -> DataFrame:
     """Couriers whose cleaned orders disagree on age, rating or vehicle condition."""
     return courier_attribute_drift(cleaning.clean_deliveries(read_raw(spark, folder)))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating what each query returns, over the table registered as a
+# view named `deliveries_raw`. The tests compare every query with its SQL.
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("'", "''") + "'"
+
+
+_SQL_WHITE_SPACE = " || ".join(f"chr({ord(ch)})" for ch in WHITE_SPACE)
+_SQL_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_SQL_CLOCK = "([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])"
+
+
+def _sql_number(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '{_SQL_DECIMAL}') AND NOT isinf(TRY_CAST({c} AS DOUBLE)) "
+        f"THEN TRY_CAST({c} AS DOUBLE) END)"
+    )
+
+
+def _sql_hour(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match({c}, '{_SQL_CLOCK}') THEN CAST(split_part({c}, ':', 1) AS INTEGER) END)"
+
+
+def _sql_date(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') "
+        f"THEN CAST(try_strptime({c}, '%d-%m-%Y') AS DATE) END)"
+    )
+
+
+def _sql_distance(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+    a = (
+        f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
+        f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2)"
+    )
+    return f"(round_even(2 * 6371 * asin(sqrt({a})) * 100, 0) / 100)"
+
+
+def sql_key_part(c: str) -> str:
+    text = f"regexp_replace(printf('%.4f', round_even({c} * 10000, 0) / 10000), '0+$', '')"
+    return f"(CASE WHEN {text} LIKE '%.' THEN {text} || '0' ELSE {text} END)"
+
+
+_RAW_TEXT = [c for c in RAW_COLUMNS if c != "row_seq"]
+
+SQL_STRIPPED = "stripped AS (SELECT row_seq, " + ", ".join(
+    f'trim("{c}", {_SQL_WHITE_SPACE}) AS "{c}"' for c in _RAW_TEXT
+) + " FROM deliveries_raw)"
+
+SQL_PREFIXES_REMOVED = "unprefixed AS (SELECT * REPLACE (" + (
+    "replace(\"Weatherconditions\", 'conditions ', '') AS \"Weatherconditions\", "
+    "replace(\"Time_taken_min\", '(min) ', '') AS \"Time_taken_min\""
+) + ") FROM stripped)"
+
+SQL_NULLIFIED = "nullified AS (SELECT row_seq, " + ", ".join(
+    f"NULLIF(\"{c}\", 'NaN') AS \"{c}\"" for c in _RAW_TEXT
+) + " FROM unprefixed)"
+
+SQL_RENAMED = "renamed AS (SELECT row_seq, " + ", ".join(
+    f'"{old}" AS {new}' for old, new in RENAMES.items()
+) + " FROM nullified)"
+
+SQL_RECODED = (
+    "recoded AS (SELECT * REPLACE (CASE WHEN city_type = 'Metropolitian' THEN 'Metropolitan' "
+    "ELSE city_type END AS city_type) FROM renamed)"
+)
+
+SQL_SURVIVORS = (
+    "survivors AS (SELECT * FROM recoded WHERE time_ordered IS NOT NULL AND city_type IS NOT NULL "
+    f"AND {_sql_number('restaurant_lat')} <> 0 AND {_sql_number('restaurant_lat')} >= 6)"
+)
+
+SQL_COERCED = "coerced AS (SELECT * REPLACE (" + ", ".join(
+    f"{_sql_number(c)} AS {c}" for c in NUMERIC_COLUMNS
+) + ") FROM survivors)"
+
+SQL_STATISTICS = (
+    "statistics AS (SELECT "
+    "CAST(median(courier_age) AS DOUBLE) AS age_median, "
+    "CAST(median(courier_rating) AS DOUBLE) AS rating_median, "
+    "(SELECT traffic FROM coerced WHERE traffic IS NOT NULL GROUP BY traffic "
+    "ORDER BY count(*) DESC, traffic LIMIT 1) AS traffic_mode, "
+    "(SELECT weather FROM coerced WHERE weather IS NOT NULL GROUP BY weather "
+    "ORDER BY count(*) DESC, weather LIMIT 1) AS weather_mode, "
+    "CAST(quantile_cont(delivery_minutes, 0.99) AS DOUBLE) AS p99_minutes FROM coerced)"
+)
+
+SQL_CLEANED = (
+    "cleaned AS (SELECT row_seq, order_id, courier_id, "
+    "CAST(trunc(coalesce(courier_age, s.age_median)) AS INTEGER) AS courier_age, "
+    "coalesce(courier_rating, s.rating_median) AS courier_rating, "
+    "restaurant_lat, restaurant_lng, delivery_lat, delivery_lng, "
+    f"{_sql_date('order_date')} AS order_date, time_ordered, time_picked, "
+    "coalesce(weather, s.weather_mode) AS weather, coalesce(traffic, s.traffic_mode) AS traffic, "
+    "CAST(trunc(vehicle_condition) AS INTEGER) AS vehicle_condition, order_type, vehicle_type, "
+    "CAST(trunc(coalesce(multi_deliveries, 0)) AS INTEGER) AS multi_deliveries, "
+    "coalesce(is_festival, 'No') AS is_festival, city_type, "
+    "CASE WHEN delivery_minutes > s.p99_minutes THEN s.p99_minutes ELSE delivery_minutes END AS delivery_minutes, "
+    f"{_sql_distance('restaurant_lat', 'restaurant_lng', 'delivery_lat', 'delivery_lng')} AS distance_km, "
+    f"{_sql_hour('time_ordered')} AS order_hour, "
+    f"dayname({_sql_date('order_date')}) AS day_of_week, "
+    f"coalesce(dayofweek({_sql_date('order_date')}) IN (0, 6), false) AS is_weekend, "
+    f"coalesce({_sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour, "
+    "CASE WHEN delivery_minutes <= 30 THEN 1 ELSE 0 END AS is_on_time "
+    "FROM coerced, statistics AS s)"
+)
+
+
+def sql_with(*ctes: str) -> str:
+    return "WITH " + ",\n".join(ctes) + "\n"
+
+
+UP_TO_RECODED = (SQL_STRIPPED, SQL_PREFIXES_REMOVED, SQL_NULLIFIED, SQL_RENAMED, SQL_RECODED)
+UP_TO_COERCED = (*UP_TO_RECODED, SQL_SURVIVORS, SQL_COERCED)
+UP_TO_CLEANED = (*UP_TO_COERCED, SQL_STATISTICS, SQL_CLEANED)
+_RAW_LIST = ", ".join(f'"{c}"' if c != "row_seq" else c for c in RAW_COLUMNS)
+
+STRIP_TEXT_SQL = sql_with(SQL_STRIPPED) + f"SELECT {_RAW_LIST} FROM stripped"
+REMOVE_LITERALS_SQL = sql_with(SQL_STRIPPED, SQL_PREFIXES_REMOVED) + f"SELECT {_RAW_LIST} FROM unprefixed"
+NULLIFY_TOKENS_SQL = sql_with(SQL_STRIPPED, SQL_PREFIXES_REMOVED, SQL_NULLIFIED) + f"SELECT {_RAW_LIST} FROM nullified"
+RENAME_COLUMNS_SQL = sql_with(*UP_TO_RECODED[:4]) + "SELECT * FROM renamed"
+RECODE_VALUES_SQL = sql_with(*UP_TO_RECODED) + "SELECT row_seq, city_type FROM recoded"
+DROP_MISSING_SQL = sql_with(*UP_TO_RECODED) + "SELECT * FROM recoded WHERE time_ordered IS NOT NULL AND city_type IS NOT NULL"
+FILTER_COORDINATES_SQL = sql_with(*UP_TO_RECODED, SQL_SURVIVORS) + "SELECT * FROM survivors"
+COERCE_NUMERIC_SQL = sql_with(*UP_TO_COERCED) + "SELECT row_seq, " + ", ".join(NUMERIC_COLUMNS) + " FROM coerced"
+CLEANING_STATISTICS_SQL = sql_with(*UP_TO_COERCED, SQL_STATISTICS) + "SELECT * FROM statistics"
+IMPUTE_MEDIAN_SQL = sql_with(*UP_TO_COERCED, SQL_STATISTICS) + (
+    "SELECT row_seq, coalesce(courier_age, s.age_median) AS courier_age, "
+    "coalesce(courier_rating, s.rating_median) AS courier_rating FROM coerced, statistics AS s"
+)
+IMPUTE_CONSTANT_SQL = sql_with(*UP_TO_COERCED) + (
+    "SELECT row_seq, coalesce(multi_deliveries, 0) AS multi_deliveries, "
+    "coalesce(is_festival, 'No') AS is_festival FROM coerced"
+)
+IMPUTE_MODE_SQL = sql_with(*UP_TO_COERCED, SQL_STATISTICS) + (
+    "SELECT row_seq, coalesce(traffic, s.traffic_mode) AS traffic, coalesce(weather, s.weather_mode) AS weather "
+    "FROM coerced, statistics AS s"
+)
+CAST_INTEGER_SQL = sql_with(*UP_TO_CLEANED) + "SELECT row_seq, courier_age, multi_deliveries, vehicle_condition FROM cleaned"
+PARSE_DATES_SQL = sql_with(*UP_TO_RECODED) + f"SELECT row_seq, {_sql_date('order_date')} AS order_date FROM recoded"
+CAP_QUANTILE_SQL = sql_with(*UP_TO_COERCED, SQL_STATISTICS) + (
+    "SELECT row_seq, CASE WHEN delivery_minutes > s.p99_minutes THEN s.p99_minutes ELSE delivery_minutes END "
+    "AS delivery_minutes FROM coerced, statistics AS s"
+)
+ORDER_DISTANCE_SQL = sql_with(*UP_TO_RECODED) + (
+    "SELECT row_seq, "
+    + _sql_distance(
+        _sql_number("restaurant_lat"), _sql_number("restaurant_lng"), _sql_number("delivery_lat"), _sql_number("delivery_lng")
+    )
+    + " AS distance_km FROM recoded"
+)
+ORDER_HOUR_SQL = sql_with(*UP_TO_RECODED) + f"SELECT row_seq, {_sql_hour('time_ordered')} AS order_hour FROM recoded"
+CALENDAR_FEATURES_SQL = sql_with(*UP_TO_RECODED) + (
+    f"SELECT row_seq, dayname(d) AS day_of_week, coalesce(dayofweek(d) IN (0, 6), false) AS is_weekend, "
+    f"monthname(d) AS month, CAST(year(d) AS INTEGER) AS year "
+    f"FROM (SELECT row_seq, {_sql_date('order_date')} AS d FROM recoded)"
+)
+PEAK_FLAG_SQL = sql_with(*UP_TO_RECODED) + (
+    f"SELECT row_seq, coalesce({_sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour FROM recoded"
+)
+ON_TIME_FLAG_SQL = sql_with(*UP_TO_RECODED) + (
+    f"SELECT row_seq, CASE WHEN {_sql_number('delivery_minutes')} <= 30 THEN 1 ELSE 0 END AS is_on_time FROM recoded"
+)
+GEO_KEY_SQL = sql_with(*UP_TO_RECODED) + (
+    f"SELECT row_seq, {sql_key_part(_sql_number('restaurant_lat'))} || '_' || "
+    f"{sql_key_part(_sql_number('restaurant_lng'))} AS restaurant_key FROM recoded"
+)
+DROP_FUNNEL_SQL = sql_with(
+    *UP_TO_RECODED,
+    "charged AS (SELECT CASE WHEN time_ordered IS NULL THEN 1 WHEN city_type IS NULL THEN 2 "
+    f"WHEN {_sql_number('restaurant_lat')} = 0 THEN 3 "
+    f"WHEN {_sql_number('restaurant_lat')} IS NULL OR {_sql_number('restaurant_lat')} < 6 THEN 4 ELSE 5 END AS rule "
+    "FROM recoded)",
+    "steps AS (SELECT * FROM (VALUES (1, 'time_ordered_null'), (2, 'city_type_null'), (3, 'restaurant_lat_zero'), "
+    "(4, 'restaurant_lat_below_6')) AS t(step, rule))",
+) + (
+    "SELECT CAST(s.step AS INTEGER) AS step, s.rule, "
+    "CAST((SELECT count(*) FROM charged WHERE charged.rule >= s.step) AS BIGINT) AS rows_before, "
+    "CAST((SELECT count(*) FROM charged WHERE charged.rule = s.step) AS BIGINT) AS rows_dropped, "
+    "CAST((SELECT count(*) FROM charged WHERE charged.rule > s.step) AS BIGINT) AS rows_after "
+    "FROM steps AS s"
+)
+PROFILE_OUTLIERS_SQL = sql_with(*UP_TO_COERCED) + (
+    "SELECT CAST(quantile_cont(delivery_minutes, 0.99) AS DOUBLE) AS p99_minutes, "
+    "CAST(count(*) FILTER (WHERE delivery_minutes > (SELECT quantile_cont(delivery_minutes, 0.99) FROM coerced)) "
+    "AS BIGINT) AS rows_above FROM coerced"
+)
+DEDUPE_FIRST_SQL = (
+    f"SELECT {_RAW_LIST} FROM (SELECT *, row_number() OVER (PARTITION BY trim(\"ID\", {_SQL_WHITE_SPACE}) "
+    "ORDER BY row_seq) AS rn FROM deliveries_raw) WHERE rn = 1"
+)
+PROFILE_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_count "
+    "FROM deliveries_raw"
+    for c in RAW_COLUMNS
+)
+PROFILE_HIDDEN_NULLS_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE trim(\"{c}\", {_SQL_WHITE_SPACE}) = 'NaN') AS BIGINT) "
+    "AS hidden_count, round(100.0 * count(*) FILTER (WHERE trim(\"" + c + f"\", {_SQL_WHITE_SPACE}) = 'NaN') "
+    "/ count(*), 2) AS hidden_pct FROM deliveries_raw"
+    for c in _RAW_TEXT
+) + ") WHERE hidden_count > 0"
+PROFILE_VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, \"{c}\" AS value, CAST(count(*) AS BIGINT) AS value_count "
+    f"FROM deliveries_raw GROUP BY \"{c}\""
+    for c in profile.CATEGORICAL_COLUMNS
+)
+PROFILE_COORDINATES_SQL = (
+    f"SELECT CAST(count(*) FILTER (WHERE {_sql_number('Restaurant_latitude')} = 0) AS BIGINT) AS zero_restaurant_lat, "
+    f"CAST(count(*) FILTER (WHERE {_sql_number('Delivery_location_latitude')} = 0) AS BIGINT) AS zero_delivery_lat, "
+    f"CAST(count(*) FILTER (WHERE {_sql_number('Restaurant_latitude')} < 0) AS BIGINT) AS negative_restaurant_lat "
+    "FROM deliveries_raw"
+)
+PROFILE_RANGES_SQL = (
+    f"SELECT min({_sql_number('Restaurant_latitude')}) AS lat_min, max({_sql_number('Restaurant_latitude')}) AS lat_max, "
+    f"min({_sql_number('Restaurant_longitude')}) AS lng_min, max({_sql_number('Restaurant_longitude')}) AS lng_max "
+    "FROM deliveries_raw"
+)
+PROFILE_PREVIEW_SQL = (
+    'SELECT row_seq, "Delivery_person_Age", "Delivery_person_Ratings", "multiple_deliveries", "Time_taken_min" '
+    "FROM deliveries_raw ORDER BY row_seq LIMIT 10"
+)
+PROFILE_SHAPE_SQL = (
+    "SELECT CAST(ordinal_position AS INTEGER) AS position, column_name, "
+    "CASE WHEN data_type = 'VARCHAR' THEN 'string' ELSE lower(data_type) END AS data_type, "
+    "(SELECT CAST(count(*) AS BIGINT) FROM deliveries_raw) AS row_count "
+    "FROM information_schema.columns WHERE table_name = 'deliveries_raw'"
+)
+COURIER_ATTRIBUTE_DRIFT_SQL = sql_with(*UP_TO_CLEANED) + (
+    "SELECT courier_id, CAST(count(*) AS BIGINT) AS orders, "
+    "CAST(count(DISTINCT (courier_age, courier_rating, vehicle_condition)) AS BIGINT) AS variants "
+    "FROM cleaned GROUP BY courier_id HAVING count(DISTINCT (courier_age, courier_rating, vehicle_condition)) > 1"
+)

@@ -122,3 +122,166 @@ def distance_bucket_query(spark: SparkSession, folder: str) -> DataFrame:
     """Distance band of every staged delivery."""
     fact = read_staged(spark, folder, "fact_orders")
     return fact.select("order_id", "distance_km", distance_bucket("distance_km").alias("distance_bucket"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB SQL stating what each query returns, over the staged tables
+# registered as views under their names. The tests compare each query with it.
+
+_SQL_CLOCK = "([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])"
+
+
+def _sql_seconds(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_full_match({c}, '{_SQL_CLOCK}') THEN "
+        f"CAST(split_part({c}, ':', 1) AS INTEGER) * 3600 + CAST(split_part({c}, ':', 2) AS INTEGER) * 60 "
+        f"+ CAST(split_part({c}, ':', 3) AS INTEGER) END)"
+    )
+
+
+_SQL_MEASURES = (
+    "round(avg(f.delivery_minutes), 1) AS avg_delivery_min, "
+    "round(100.0 * sum(f.is_on_time) / count(*), 1) AS {pct}"
+)
+
+_SQL_BUCKET = (
+    "CASE WHEN f.distance_km < 5 THEN '0-5 km (short)' WHEN f.distance_km < 10 THEN '5-10 km (medium)' "
+    "WHEN f.distance_km < 20 THEN '10-20 km (long)' ELSE '20+ km (very long)' END"
+)
+
+KPI_WEEKLY_SLA_SQL = (
+    "SELECT CAST(date_trunc('week', d.order_date) AS DATE) AS week_start, CAST(count(*) AS BIGINT) AS total_orders, "
+    "CAST(sum(f.is_on_time) AS BIGINT) AS on_time_orders, "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f JOIN staged_dim_date AS d ON f.date_id = d.date_id GROUP BY 1"
+)
+
+KPI_BOTTLENECKS_SQL = (
+    "SELECT 'Traffic: ' || c.traffic AS factor, CAST(count(*) AS BIGINT) AS order_count, "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f JOIN staged_dim_conditions AS c ON f.condition_id = c.condition_id GROUP BY c.traffic"
+    " UNION ALL SELECT 'Weather: ' || c.weather, CAST(count(*) AS BIGINT), "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f JOIN staged_dim_conditions AS c ON f.condition_id = c.condition_id GROUP BY c.weather"
+    " UNION ALL SELECT CASE WHEN f.is_peak_hour THEN 'Peak Hour: Yes' ELSE 'Peak Hour: No' END, CAST(count(*) AS BIGINT), "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f GROUP BY f.is_peak_hour"
+    " UNION ALL SELECT 'Vehicle: ' || f.vehicle_type, CAST(count(*) AS BIGINT), "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f GROUP BY f.vehicle_type"
+)
+
+_SQL_COURIER_GROUPS = (
+    "groups AS (SELECT f.courier_id, c.courier_age, c.courier_rating, c.vehicle_condition, "
+    "CAST(count(*) AS BIGINT) AS total_orders, "
+    + _SQL_MEASURES.format(pct="on_time_pct")
+    + " FROM staged_fact_orders AS f JOIN staged_dim_courier AS c ON f.courier_id = c.courier_id "
+    "GROUP BY f.courier_id, c.courier_age, c.courier_rating, c.vehicle_condition HAVING count(*) >= 20), "
+    "ranked AS (SELECT *, CAST(rank() OVER (ORDER BY on_time_pct DESC, avg_delivery_min ASC) AS INTEGER) AS top_rank, "
+    "CAST(rank() OVER (ORDER BY on_time_pct ASC, avg_delivery_min DESC) AS INTEGER) AS bottom_rank FROM groups)"
+)
+
+KPI_COURIER_RANKING_SQL = (
+    "WITH " + _SQL_COURIER_GROUPS + " "
+    "SELECT courier_id, courier_age, courier_rating, total_orders, avg_delivery_min, on_time_pct, 'TOP' AS performance_group "
+    "FROM ranked WHERE top_rank <= 10 UNION ALL "
+    "SELECT courier_id, courier_age, courier_rating, total_orders, avg_delivery_min, on_time_pct, 'BOTTOM' "
+    "FROM ranked WHERE bottom_rank <= 10"
+)
+
+COURIER_RANK_ALL_SQL = (
+    "WITH " + _SQL_COURIER_GROUPS + " "
+    "SELECT courier_id, courier_age, courier_rating, vehicle_condition, total_orders, avg_delivery_min, on_time_pct, "
+    "top_rank, bottom_rank FROM ranked"
+)
+
+KPI_DISTANCE_HOTSPOTS_SQL = (
+    f"SELECT l.city_type, {_SQL_BUCKET} AS distance_bucket, CAST(count(*) AS BIGINT) AS order_count, "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f JOIN staged_dim_location AS l ON f.location_id = l.location_id GROUP BY 1, 2"
+)
+
+KPI_FESTIVAL_IMPACT_SQL = (
+    "WITH g AS (SELECT f.is_festival, CAST(count(*) AS BIGINT) AS order_count, "
+    "round(avg(f.delivery_minutes), 1) AS avg_delivery_min, round(avg(f.distance_km), 1) AS avg_distance_km, "
+    "round(100.0 * sum(f.is_on_time) / count(*), 1) AS sla_pct FROM staged_fact_orders AS f GROUP BY f.is_festival) "
+    "SELECT *, round(avg_delivery_min - lag(avg_delivery_min) OVER (ORDER BY is_festival ASC NULLS LAST), 1) "
+    "AS delivery_min_diff_vs_no_festival FROM g"
+)
+
+KPI_WORST_CONDITIONS_SQL = (
+    "SELECT c.weather, c.traffic, CAST(count(*) AS BIGINT) AS order_count, "
+    + _SQL_MEASURES.format(pct="on_time_pct")
+    + " FROM staged_fact_orders AS f JOIN staged_dim_conditions AS c ON f.condition_id = c.condition_id "
+    "GROUP BY c.weather, c.traffic ORDER BY avg_delivery_min DESC NULLS LAST, c.weather, c.traffic LIMIT 10"
+)
+
+KPI_RESTAURANT_PREP_SQL = (
+    "SELECT r.restaurant_id, r.restaurant_lat, r.restaurant_lng, CAST(count(*) AS BIGINT) AS total_orders, "
+    f"round(avg({_sql_seconds('f.time_picked')} - {_sql_seconds('f.time_ordered')}) / 60.0, 1) AS avg_prep_min, "
+    "round(avg(f.delivery_minutes), 1) AS avg_total_delivery_min, "
+    "round(100.0 * sum(f.is_on_time) / count(*), 1) AS sla_pct "
+    "FROM staged_fact_orders AS f JOIN staged_dim_restaurant AS r ON f.restaurant_id = r.restaurant_id "
+    "GROUP BY r.restaurant_id, r.restaurant_lat, r.restaurant_lng HAVING count(*) >= 30 "
+    "ORDER BY avg_prep_min DESC NULLS LAST, r.restaurant_id LIMIT 15"
+)
+
+_PK_SQL = {
+    "dim_courier": "courier_id",
+    "dim_restaurant": "restaurant_id",
+    "dim_date": "date_id",
+    "dim_location": "location_id",
+    "dim_conditions": "condition_id",
+    "fact_orders": "order_id",
+}
+
+CHECK_PRIMARY_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM staged_{t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1"
+    for t, k in _PK_SQL.items()
+)
+
+CHECK_FOREIGN_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{fk}' AS fk_column, CAST(f.{fk} AS VARCHAR) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
+    f"FROM staged_fact_orders AS f WHERE f.{fk} IS NOT NULL AND NOT EXISTS "
+    f"(SELECT 1 FROM staged_{dim} AS d WHERE d.{fk} = f.{fk}) GROUP BY f.{fk}"
+    for fk, dim in [
+        ("courier_id", "dim_courier"),
+        ("restaurant_id", "dim_restaurant"),
+        ("date_id", "dim_date"),
+        ("location_id", "dim_location"),
+        ("condition_id", "dim_conditions"),
+    ]
+)
+
+CHECK_NULL_KEYS_SQL = " UNION ALL ".join(
+    f"SELECT '{fk}' AS fk_column, CAST(count(*) FILTER (WHERE {fk} IS NULL) AS BIGINT) AS null_count FROM staged_fact_orders"
+    for fk in ["courier_id", "restaurant_id", "date_id", "location_id", "condition_id"]
+)
+
+TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM staged_{t}" for t in _PK_SQL
+)
+
+VALIDATE_TIMES_SQL = (
+    "SELECT order_id, time_ordered, time_picked, CASE "
+    f"WHEN NOT coalesce(regexp_full_match(time_ordered, '{_SQL_CLOCK}'), false) "
+    f"AND NOT coalesce(regexp_full_match(time_picked, '{_SQL_CLOCK}'), false) THEN 'both' "
+    f"WHEN NOT coalesce(regexp_full_match(time_ordered, '{_SQL_CLOCK}'), false) THEN 'time_ordered' "
+    "ELSE 'time_picked' END AS bad_column FROM staged_fact_orders "
+    f"WHERE NOT coalesce(regexp_full_match(time_ordered, '{_SQL_CLOCK}'), false) "
+    f"OR NOT coalesce(regexp_full_match(time_picked, '{_SQL_CLOCK}'), false)"
+)
+
+ELAPSED_SECONDS_SQL = (
+    "SELECT order_id, time_ordered, time_picked, "
+    f"CAST({_sql_seconds('time_picked')} - {_sql_seconds('time_ordered')} AS INTEGER) AS prep_seconds "
+    "FROM staged_fact_orders"
+)
+
+WEEK_START_SQL = (
+    "SELECT date_id, order_date, CAST(date_trunc('week', order_date) AS DATE) AS week_start FROM staged_dim_date"
+)
+
+DISTANCE_BUCKET_SQL = f"SELECT f.order_id, f.distance_km, {_SQL_BUCKET} AS distance_bucket FROM staged_fact_orders AS f"

@@ -51,8 +51,10 @@ def shortest_text(c: Column | str, digits: int) -> Column:
     Trailing zeros are dropped but one digit after the point is kept, and no
     exponent is used: 80.25, 0.0, -12.9, 0.0001. For a value rounded to at most
     `digits` decimals this is the shortest text that reads back as the double.
+    Null stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
     fixed = F.format_string(f"%.{digits}f", col)
     trimmed = F.regexp_replace(fixed, "0+$", "")
-    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    text = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(col.isNotNull(), text)

@@ -285,25 +285,25 @@ _SQL_DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
 _SQL_CLOCK = "([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])"
 
 
-def _sql_number(c: str) -> str:
+def sql_number(c: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({c}, '{_SQL_DECIMAL}') AND NOT isinf(TRY_CAST({c} AS DOUBLE)) "
         f"THEN TRY_CAST({c} AS DOUBLE) END)"
     )
 
 
-def _sql_hour(c: str) -> str:
+def sql_hour(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({c}, '{_SQL_CLOCK}') THEN CAST(split_part({c}, ':', 1) AS INTEGER) END)"
 
 
-def _sql_date(c: str) -> str:
+def sql_date(c: str) -> str:
     return (
         f"(CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{4}}') "
         f"THEN CAST(try_strptime({c}, '%d-%m-%Y') AS DATE) END)"
     )
 
 
-def _sql_distance(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
+def sql_distance(lat1: str, lng1: str, lat2: str, lng2: str) -> str:
     a = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2) + "
         f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lng2} - {lng1}) / 2), 2)"
@@ -342,11 +342,11 @@ SQL_RECODED = (
 
 SQL_SURVIVORS = (
     "survivors AS (SELECT * FROM recoded WHERE time_ordered IS NOT NULL AND city_type IS NOT NULL "
-    f"AND {_sql_number('restaurant_lat')} <> 0 AND {_sql_number('restaurant_lat')} >= 6)"
+    f"AND {sql_number('restaurant_lat')} <> 0 AND {sql_number('restaurant_lat')} >= 6)"
 )
 
 SQL_COERCED = "coerced AS (SELECT * REPLACE (" + ", ".join(
-    f"{_sql_number(c)} AS {c}" for c in NUMERIC_COLUMNS
+    f"{sql_number(c)} AS {c}" for c in NUMERIC_COLUMNS
 ) + ") FROM survivors)"
 
 SQL_STATISTICS = (
@@ -365,17 +365,17 @@ SQL_CLEANED = (
     "CAST(trunc(coalesce(courier_age, s.age_median)) AS INTEGER) AS courier_age, "
     "coalesce(courier_rating, s.rating_median) AS courier_rating, "
     "restaurant_lat, restaurant_lng, delivery_lat, delivery_lng, "
-    f"{_sql_date('order_date')} AS order_date, time_ordered, time_picked, "
+    f"{sql_date('order_date')} AS order_date, time_ordered, time_picked, "
     "coalesce(weather, s.weather_mode) AS weather, coalesce(traffic, s.traffic_mode) AS traffic, "
     "CAST(trunc(vehicle_condition) AS INTEGER) AS vehicle_condition, order_type, vehicle_type, "
     "CAST(trunc(coalesce(multi_deliveries, 0)) AS INTEGER) AS multi_deliveries, "
     "coalesce(is_festival, 'No') AS is_festival, city_type, "
     "CASE WHEN delivery_minutes > s.p99_minutes THEN s.p99_minutes ELSE delivery_minutes END AS delivery_minutes, "
-    f"{_sql_distance('restaurant_lat', 'restaurant_lng', 'delivery_lat', 'delivery_lng')} AS distance_km, "
-    f"{_sql_hour('time_ordered')} AS order_hour, "
-    f"dayname({_sql_date('order_date')}) AS day_of_week, "
-    f"coalesce(dayofweek({_sql_date('order_date')}) IN (0, 6), false) AS is_weekend, "
-    f"coalesce({_sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour, "
+    f"{sql_distance('restaurant_lat', 'restaurant_lng', 'delivery_lat', 'delivery_lng')} AS distance_km, "
+    f"{sql_hour('time_ordered')} AS order_hour, "
+    f"dayname({sql_date('order_date')}) AS day_of_week, "
+    f"coalesce(dayofweek({sql_date('order_date')}) IN (0, 6), false) AS is_weekend, "
+    f"coalesce({sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour, "
     "CASE WHEN delivery_minutes <= 30 THEN 1 ELSE 0 END AS is_on_time "
     "FROM coerced, statistics AS s)"
 )
@@ -412,39 +412,39 @@ IMPUTE_MODE_SQL = sql_with(*UP_TO_COERCED, SQL_STATISTICS) + (
     "FROM coerced, statistics AS s"
 )
 CAST_INTEGER_SQL = sql_with(*UP_TO_CLEANED) + "SELECT row_seq, courier_age, multi_deliveries, vehicle_condition FROM cleaned"
-PARSE_DATES_SQL = sql_with(*UP_TO_RECODED) + f"SELECT row_seq, {_sql_date('order_date')} AS order_date FROM recoded"
+PARSE_DATES_SQL = sql_with(*UP_TO_RECODED) + f"SELECT row_seq, {sql_date('order_date')} AS order_date FROM recoded"
 CAP_QUANTILE_SQL = sql_with(*UP_TO_COERCED, SQL_STATISTICS) + (
     "SELECT row_seq, CASE WHEN delivery_minutes > s.p99_minutes THEN s.p99_minutes ELSE delivery_minutes END "
     "AS delivery_minutes FROM coerced, statistics AS s"
 )
 ORDER_DISTANCE_SQL = sql_with(*UP_TO_RECODED) + (
     "SELECT row_seq, "
-    + _sql_distance(
-        _sql_number("restaurant_lat"), _sql_number("restaurant_lng"), _sql_number("delivery_lat"), _sql_number("delivery_lng")
+    + sql_distance(
+        sql_number("restaurant_lat"), sql_number("restaurant_lng"), sql_number("delivery_lat"), sql_number("delivery_lng")
     )
     + " AS distance_km FROM recoded"
 )
-ORDER_HOUR_SQL = sql_with(*UP_TO_RECODED) + f"SELECT row_seq, {_sql_hour('time_ordered')} AS order_hour FROM recoded"
+ORDER_HOUR_SQL = sql_with(*UP_TO_RECODED) + f"SELECT row_seq, {sql_hour('time_ordered')} AS order_hour FROM recoded"
 CALENDAR_FEATURES_SQL = sql_with(*UP_TO_RECODED) + (
     f"SELECT row_seq, dayname(d) AS day_of_week, coalesce(dayofweek(d) IN (0, 6), false) AS is_weekend, "
     f"monthname(d) AS month, CAST(year(d) AS INTEGER) AS year "
-    f"FROM (SELECT row_seq, {_sql_date('order_date')} AS d FROM recoded)"
+    f"FROM (SELECT row_seq, {sql_date('order_date')} AS d FROM recoded)"
 )
 PEAK_FLAG_SQL = sql_with(*UP_TO_RECODED) + (
-    f"SELECT row_seq, coalesce({_sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour FROM recoded"
+    f"SELECT row_seq, coalesce({sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour FROM recoded"
 )
 ON_TIME_FLAG_SQL = sql_with(*UP_TO_RECODED) + (
-    f"SELECT row_seq, CASE WHEN {_sql_number('delivery_minutes')} <= 30 THEN 1 ELSE 0 END AS is_on_time FROM recoded"
+    f"SELECT row_seq, CASE WHEN {sql_number('delivery_minutes')} <= 30 THEN 1 ELSE 0 END AS is_on_time FROM recoded"
 )
 GEO_KEY_SQL = sql_with(*UP_TO_RECODED) + (
-    f"SELECT row_seq, {sql_key_part(_sql_number('restaurant_lat'))} || '_' || "
-    f"{sql_key_part(_sql_number('restaurant_lng'))} AS restaurant_key FROM recoded"
+    f"SELECT row_seq, {sql_key_part(sql_number('restaurant_lat'))} || '_' || "
+    f"{sql_key_part(sql_number('restaurant_lng'))} AS restaurant_key FROM recoded"
 )
 DROP_FUNNEL_SQL = sql_with(
     *UP_TO_RECODED,
     "charged AS (SELECT CASE WHEN time_ordered IS NULL THEN 1 WHEN city_type IS NULL THEN 2 "
-    f"WHEN {_sql_number('restaurant_lat')} = 0 THEN 3 "
-    f"WHEN {_sql_number('restaurant_lat')} IS NULL OR {_sql_number('restaurant_lat')} < 6 THEN 4 ELSE 5 END AS rule "
+    f"WHEN {sql_number('restaurant_lat')} = 0 THEN 3 "
+    f"WHEN {sql_number('restaurant_lat')} IS NULL OR {sql_number('restaurant_lat')} < 6 THEN 4 ELSE 5 END AS rule "
     "FROM recoded)",
     "steps AS (SELECT * FROM (VALUES (1, 'time_ordered_null'), (2, 'city_type_null'), (3, 'restaurant_lat_zero'), "
     "(4, 'restaurant_lat_below_6')) AS t(step, rule))",
@@ -481,14 +481,14 @@ PROFILE_VALUE_COUNTS_SQL = " UNION ALL ".join(
     for c in profile.CATEGORICAL_COLUMNS
 )
 PROFILE_COORDINATES_SQL = (
-    f"SELECT CAST(count(*) FILTER (WHERE {_sql_number('Restaurant_latitude')} = 0) AS BIGINT) AS zero_restaurant_lat, "
-    f"CAST(count(*) FILTER (WHERE {_sql_number('Delivery_location_latitude')} = 0) AS BIGINT) AS zero_delivery_lat, "
-    f"CAST(count(*) FILTER (WHERE {_sql_number('Restaurant_latitude')} < 0) AS BIGINT) AS negative_restaurant_lat "
+    f"SELECT CAST(count(*) FILTER (WHERE {sql_number('Restaurant_latitude')} = 0) AS BIGINT) AS zero_restaurant_lat, "
+    f"CAST(count(*) FILTER (WHERE {sql_number('Delivery_location_latitude')} = 0) AS BIGINT) AS zero_delivery_lat, "
+    f"CAST(count(*) FILTER (WHERE {sql_number('Restaurant_latitude')} < 0) AS BIGINT) AS negative_restaurant_lat "
     "FROM deliveries_raw"
 )
 PROFILE_RANGES_SQL = (
-    f"SELECT min({_sql_number('Restaurant_latitude')}) AS lat_min, max({_sql_number('Restaurant_latitude')}) AS lat_max, "
-    f"min({_sql_number('Restaurant_longitude')}) AS lng_min, max({_sql_number('Restaurant_longitude')}) AS lng_max "
+    f"SELECT min({sql_number('Restaurant_latitude')}) AS lat_min, max({sql_number('Restaurant_latitude')}) AS lat_max, "
+    f"min({sql_number('Restaurant_longitude')}) AS lng_min, max({sql_number('Restaurant_longitude')}) AS lng_max "
     "FROM deliveries_raw"
 )
 PROFILE_PREVIEW_SQL = (
@@ -506,3 +506,6 @@ COURIER_ATTRIBUTE_DRIFT_SQL = sql_with(*UP_TO_CLEANED) + (
     "CAST(count(DISTINCT (courier_age, courier_rating, vehicle_condition)) AS BIGINT) AS variants "
     "FROM cleaned GROUP BY courier_id HAVING count(DISTINCT (courier_age, courier_rating, vehicle_condition)) > 1"
 )
+
+# Reading a CSV copy of the export must give back the table exactly.
+CSV_SCAN_RAW_SQL = f"SELECT {_RAW_LIST} FROM deliveries_raw"

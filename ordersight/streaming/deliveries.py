@@ -18,6 +18,7 @@ from ordersight.functions.geo import distance_km
 from ordersight.functions.labels import on_time_flag, peak_flag
 from ordersight.functions.text import strip_white_space
 from ordersight.operators import cleaning
+from ordersight.plans import raw_queries as raw_sql
 from ordersight.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ordersight.session import run_folder
 from ordersight.streaming.common import latest_rows, parquet_stream, run_until_done, start_batch_log
@@ -136,3 +137,17 @@ def stream_drop_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Drop funnel after streaming the whole export."""
     out = run_folder(spark, "stream_funnel")
     return run_funnel_stream(spark, folder, f"{out}/log", f"{out}/checkpoint", RAW_FILE)
+
+
+# DuckDB SQL for the standardised lines, over `deliveries_raw` as a view: the
+# cleaning CTEs up to the coerced survivors, without imputation or the cap.
+STANDARDIZED_SQL = raw_sql.sql_with(*raw_sql.UP_TO_COERCED) + (
+    "SELECT row_seq, order_id, courier_id, courier_age, courier_rating, restaurant_lat, restaurant_lng, "
+    f"delivery_lat, delivery_lng, {raw_sql.sql_date('order_date')} AS order_date, time_ordered, time_picked, "
+    "weather, traffic, vehicle_condition, order_type, vehicle_type, multi_deliveries, is_festival, city_type, "
+    "delivery_minutes, "
+    f"{raw_sql.sql_distance('restaurant_lat', 'restaurant_lng', 'delivery_lat', 'delivery_lng')} AS distance_km, "
+    f"{raw_sql.sql_hour('time_ordered')} AS order_hour, "
+    f"coalesce({raw_sql.sql_hour('time_ordered')} IN (12, 13, 19, 20, 21), false) AS is_peak_hour, "
+    "CASE WHEN delivery_minutes <= 30 THEN 1 ELSE 0 END AS is_on_time FROM coerced"
+)

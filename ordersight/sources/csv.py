@@ -9,10 +9,14 @@ then read by one task, so write many moderate files rather than one large one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Written for an empty (non-null) string, so it reads back as empty text.
-EMPTY_TEXT = '""'
+# Spark writes empty text as a quoted empty field ("") and null as an empty
+# field, but reads both back as null. Reading maps the quoted empty field to
+# this private-use character first, and then to empty text, so the two stay
+# apart; a value consisting of exactly this character cannot round-trip.
+EMPTY_MARKER = "\ue000"
 
 
 def _text_options() -> dict[str, str]:
@@ -25,7 +29,6 @@ def _text_options() -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "nullValue": "",
-        "emptyValue": EMPTY_TEXT,
     }
 
 
@@ -35,10 +38,15 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     With a schema nothing is inferred and columns bind by header position;
     without one, types are inferred from the data.
     """
-    reader = spark.read.options(**_text_options()).option("multiLine", str(multiline).lower()).option("mode", "FAILFAST")
-    if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
-    return reader.schema(schema).csv(path)
+    reader = (
+        spark.read.options(**_text_options())
+        .option("emptyValue", EMPTY_MARKER)
+        .option("multiLine", str(multiline).lower())
+        .option("mode", "FAILFAST")
+    )
+    df = reader.option("inferSchema", "true").csv(path) if schema is None else reader.schema(schema).csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def csv_write(df: DataFrame, path: str) -> None:

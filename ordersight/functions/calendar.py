@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-month-year separated by hyphens, one or two digits for day and month.
-DAY_FIRST_DATE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
+DAY_FIRST_DATE = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})$"
 
 
 def _c(c: Column | str) -> Column:
@@ -19,8 +19,8 @@ def parse_day_first_date(c: Column | str) -> Column:
     Impossible dates such as 30-02-2023, ISO text and other separators give
     null rather than an error.
     """
-    col = _c(c)
-    return F.when(col.rlike(DAY_FIRST_DATE), F.try_to_date(col, "d-M-yyyy"))
+    # A failed match extracts empty text, which parses to null.
+    return F.try_to_date(F.regexp_extract(_c(c), DAY_FIRST_DATE, 1), "d-M-yyyy")
 
 
 def day_name(d: Column | str) -> Column:

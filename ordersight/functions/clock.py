@@ -20,7 +20,8 @@ def is_clock_time(c: Column | str) -> Column:
 
 
 def _part(c: Column, index: int) -> Column:
-    return F.when(c.rlike(CLOCK_TIME), F.regexp_extract(c, CLOCK_TIME, index).cast("int"))
+    # A failed match extracts empty text, which casts to null.
+    return F.regexp_extract(c, CLOCK_TIME, index).try_cast("int")
 
 
 def clock_hour(c: Column | str) -> Column:

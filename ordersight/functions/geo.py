@@ -36,6 +36,6 @@ def distance_km(lat1, lng1, lat2, lng2, digits: int = 2) -> Column:
 
 def geo_key(lat: Column | str, lng: Column | str, digits: int = 4) -> Column:
     """Coordinates rounded to `digits` decimals as text joined by '_': 12.9728_80.25."""
-    lat_t = shortest_text(round_half_even(_c(lat), digits), digits)
-    lng_t = shortest_text(round_half_even(_c(lng), digits), digits)
+    lat_t = shortest_text(_c(lat), digits)
+    lng_t = shortest_text(_c(lng), digits)
     return F.concat(lat_t, F.lit("_"), lng_t)

@@ -6,19 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point, no
-# exponent, no thousands separator, nothing else.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# exponent, no thousands separator, nothing else. At most 308 significant
+# integer digits keep the value finite.
+PLAIN_DECIMAL = r"^([+-]?(0*[0-9]{1,308}(\.[0-9]*)?|\.[0-9]+))$"
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Read text as a double; anything but a plain decimal number gives null.
 
     Junk such as `2O` or `4,7`, empty text, `NaN`, infinities and values too
-    large for a double become null instead of failing the job.
+    large for a double become null instead of failing the job. The text is
+    read once: the pattern extracts the whole value or nothing, and the empty
+    result of a failed match casts to null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    value = F.when(col.rlike(PLAIN_DECIMAL), col.try_cast("double"))
-    return F.when(F.abs(value) < F.lit(float("inf")), value).cast("double")
+    return F.regexp_extract(col, PLAIN_DECIMAL, 1).try_cast("double")
 
 
 def round_half_even(c: Column | str, digits: int) -> Column:
@@ -46,15 +48,25 @@ def truncate_to_int(c: Column | str) -> Column:
 
 
 def shortest_text(c: Column | str, digits: int) -> Column:
-    """Decimal text of a value already rounded to `digits` decimals.
+    """Decimal text of a value rounded half to even to `digits` decimals.
 
     Trailing zeros are dropped but one digit after the point is kept, and no
-    exponent is used: 80.25, 0.0, -12.9, 0.0001. For a value rounded to at most
-    `digits` decimals this is the shortest text that reads back as the double.
-    Null stays null.
+    exponent is used: 80.25, 0.0, -12.9, 0.0001; a negative value that rounds
+    to zero keeps its sign (-0.0). For a value rounded to at most `digits`
+    decimals this is the shortest text that reads back as the double. The
+    digits come from integer arithmetic on the scaled value, not from string
+    formatting. Null stays null, as does a value too large for a long.
     """
     col = F.col(c) if isinstance(c, str) else c
-    fixed = F.format_string(f"%.{digits}f", col)
-    trimmed = F.regexp_replace(fixed, "0+$", "")
-    text = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(col.isNotNull(), text)
+    scale = 10**digits
+    scaled = F.rint(col * F.lit(float(scale)))
+    units = scaled.try_cast("long")
+    negative = (scaled < F.lit(0.0)) | ((scaled == F.lit(0.0)) & (col < F.lit(0.0)))
+    magnitude = F.abs(units)
+    remainder = magnitude % F.lit(scale)
+    whole = ((magnitude - remainder) / F.lit(scale)).cast("long").cast("string")
+    if digits == 0:
+        return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), whole, F.lit(".0"))
+    fraction = F.rtrim(F.lpad(remainder.cast("string"), digits, "0"), F.lit("0"))
+    fraction = F.when(fraction == F.lit(""), F.lit("0")).otherwise(fraction)
+    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), fraction)

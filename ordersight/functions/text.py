@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -36,15 +37,18 @@ def remove_literal(c: Column | str, text: str) -> Column:
 def null_if_token(c: Column | str, token: str = HIDDEN_NULL) -> Column:
     """Null where the whole value equals the token exactly, else the value."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(col == F.lit(token), F.lit(None).cast("string")).otherwise(col)
+    return F.nullif(col, F.lit(token))
 
 
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
-    """Replace whole values found in the mapping; other values and nulls are kept."""
-    col = F.col(c) if isinstance(c, str) else c
-    out = col
+    """Replace whole values found in the mapping; other values and nulls are kept.
+
+    Each value is matched whole (an anchored literal), so the column is read
+    once per mapping entry rather than once per branch of a CASE.
+    """
+    out = F.col(c) if isinstance(c, str) else c
     for old, new in mapping.items():
-        out = F.when(col == F.lit(old), F.lit(new)).otherwise(out)
+        out = F.regexp_replace(out, F.lit("^" + re.escape(old) + "$"), F.lit(new.replace("\\", "\\\\").replace("$", "\\$")))
     return out
 
 

@@ -106,24 +106,21 @@ def standardize_text(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- row drops
 
 
-def drop_rule_predicates(min_lat: float = MIN_RESTAURANT_LAT) -> list[Column]:
-    """One predicate per drop rule, true when the row fails that rule."""
-    lat = parse_decimal("restaurant_lat")
-    return [
-        F.col("time_ordered").isNull(),
-        F.col("city_type").isNull(),
-        F.coalesce(lat == F.lit(0.0), F.lit(False)),
-        F.coalesce(lat < F.lit(min_lat), F.lit(True)),
-    ]
-
+def with_drop_rule(df: DataFrame, min_lat: float = MIN_RESTAURANT_LAT, rule_col: str = "_rule") -> DataFrame:
+    """Add the number (1-4) of the first drop rule a row fails, or 0 if it fails none.
 
-def survives_drops(min_lat: float = MIN_RESTAURANT_LAT) -> Column:
-    """True for rows that pass all four drop rules."""
-    fails = drop_rule_predicates(min_lat)
-    out = ~fails[0]
-    for p in fails[1:]:
-        out = out & ~p
-    return out
+    The latitude is parsed once in its own projection, and the rule number
+    is computed once per row, so filters and aggregates read a small integer.
+    """
+    lat = F.col("_lat")
+    rule = (
+        F.when(F.col("time_ordered").isNull(), F.lit(1))
+        .when(F.col("city_type").isNull(), F.lit(2))
+        .when(lat == F.lit(0.0), F.lit(3))
+        .when(lat.isNull() | (lat < F.lit(min_lat)), F.lit(4))
+        .otherwise(F.lit(0))
+    )
+    return df.withColumn("_lat", parse_decimal("restaurant_lat")).withColumn(rule_col, rule).drop("_lat")
 
 
 def drop_missing(df: DataFrame, columns: Sequence[str] = ("time_ordered", "city_type")) -> DataFrame:
@@ -133,8 +130,9 @@ def drop_missing(df: DataFrame, columns: Sequence[str] = ("time_ordered", "city_
 
 def filter_coordinates(df: DataFrame, column: str = "restaurant_lat", min_lat: float = MIN_RESTAURANT_LAT) -> DataFrame:
     """Keep rows whose latitude reads as a number that is not 0 and at least `min_lat`."""
-    lat = parse_decimal(column)
-    return df.where((lat != F.lit(0.0)) & (lat >= F.lit(min_lat)))
+    lat = F.col("_lat")
+    plausible = lat >= F.lit(min_lat) if min_lat > 0 else (lat != F.lit(0.0)) & (lat >= F.lit(min_lat))
+    return df.withColumn("_lat", parse_decimal(column)).where(plausible).drop("_lat")
 
 
 def surviving_rows(raw: DataFrame, min_lat: float = MIN_RESTAURANT_LAT) -> DataFrame:
@@ -142,18 +140,16 @@ def surviving_rows(raw: DataFrame, min_lat: float = MIN_RESTAURANT_LAT) -> DataF
     return standardize_text(raw).transform(drop_missing).transform(filter_coordinates, min_lat=min_lat)
 
 
-def funnel_aggregates(min_lat: float = MIN_RESTAURANT_LAT) -> list[Column]:
+def funnel_aggregates(rule_col: str = "_rule") -> list[Column]:
     """Aggregates giving the table's row count and the rows charged to each rule.
 
-    A row is charged to the first rule it fails only.
+    Expects the rule number of `with_drop_rule`; a row is charged to the first
+    rule it fails only.
     """
-    fails = drop_rule_predicates(min_lat)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    passed = F.lit(True)
-    for i, p in enumerate(fails):
-        aggs.append(F.count_if(passed & p).alias(f"_drop{i + 1}"))
-        passed = passed & ~p
-    return aggs
+    rule = F.col(rule_col)
+    return [F.count(F.lit(1)).alias("_rows")] + [
+        F.count_if(rule == F.lit(i + 1)).alias(f"_drop{i + 1}") for i in range(len(DROP_RULES))
+    ]
 
 
 def funnel_rows(summary: DataFrame) -> DataFrame:
@@ -179,7 +175,7 @@ def funnel_rows(summary: DataFrame) -> DataFrame:
 
 def drop_funnel(standardized: DataFrame, min_lat: float = MIN_RESTAURANT_LAT) -> DataFrame:
     """Rows before, dropped and after for each drop rule, in one aggregate pass."""
-    return funnel_rows(standardized.agg(*funnel_aggregates(min_lat)))
+    return funnel_rows(with_drop_rule(standardized, min_lat).agg(*funnel_aggregates()))
 
 
 # ---------------------------------------------------------------- numbers

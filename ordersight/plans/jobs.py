@@ -44,9 +44,9 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str) -> Clean
     transform then applies them as constants and writes the table.
     """
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
-    standardized = cleaning.standardize_text(raw)
-    keep = cleaning.survives_drops()
-    coerced = cleaning.coerce_numeric(standardized, ["courier_age", "courier_rating", "delivery_minutes"])
+    ruled = cleaning.with_drop_rule(cleaning.standardize_text(raw))
+    coerced = cleaning.coerce_numeric(ruled, ["courier_age", "courier_rating", "delivery_minutes"])
+    keep = F.col("_rule") == F.lit(0)
     summary = coerced.agg(*cleaning.funnel_aggregates(), *cleaning.statistic_aggregates(keep)).first()
     values = summary.asDict()
     stats = cleaning.CleaningStatistics(**{k: values[k] for k in cleaning.CleaningStatistics.__dataclass_fields__})

@@ -56,14 +56,19 @@ def run_standardize_stream(
     checkpoint: str,
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
 ) -> DataFrame:
     """Append standardised lines of every file in `source` to the Parquet table `sink`.
 
     The file sink commits each batch once in its log, and the checkpoint
     records the input consumed, so a restarted run resumes where it stopped.
-    Returns the table as committed so far.
+    `spread_to` redistributes each batch over that many tasks, for inputs
+    that arrive as a few large files. Returns the table as committed so far.
     """
-    stream = standardize_deliveries(parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger))
+    lines = parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger)
+    if spread_to:
+        lines = lines.repartition(spread_to)
+    stream = standardize_deliveries(lines)
     query = (
         stream.writeStream.format("parquet")
         .option("path", sink)
@@ -114,7 +119,8 @@ def run_funnel_stream(
 ) -> DataFrame:
     """Running drop funnel over raw lines as they arrive; returns the current funnel."""
     stream = cleaning.standardize_text(parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger))
-    run_until_done(start_batch_log(stream.agg(*cleaning.funnel_aggregates()), sink, checkpoint))
+    counts = cleaning.with_drop_rule(stream).agg(*cleaning.funnel_aggregates())
+    run_until_done(start_batch_log(counts, sink, checkpoint))
     return cleaning.funnel_rows(latest_rows(spark, sink, [], FUNNEL_SCHEMA))
 
 
@@ -124,7 +130,8 @@ RAW_FILE = "deliveries_raw.parquet"
 def stream_standardize_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised raw lines after streaming the whole export."""
     out = run_folder(spark, "stream_standardize")
-    return run_standardize_stream(spark, folder, f"{out}/table", f"{out}/checkpoint", RAW_FILE)
+    cores = spark.sparkContext.defaultParallelism
+    return run_standardize_stream(spark, folder, f"{out}/table", f"{out}/checkpoint", RAW_FILE, spread_to=cores)
 
 
 def stream_dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from ordersight.schemas import FOREIGN_KEYS, STAR_TABLES, primary_key
 
 
-def _union(frames: list[DataFrame]) -> DataFrame:
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Bag union of frames with the same column names, matched by name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
@@ -35,7 +36,7 @@ def primary_key_violations(table: str, df: DataFrame, key: str | None = None) ->
 
 def check_primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every primary-key violation of the star tables: (table_name, key_value, row_count)."""
-    return _union([primary_key_violations(t, tables[t]) for t in STAR_TABLES if t in tables])
+    return union_all([primary_key_violations(t, tables[t]) for t in STAR_TABLES if t in tables])
 
 
 def _dimension_keys(tables: Mapping[str, DataFrame], dim: str, key: str) -> DataFrame:
@@ -54,7 +55,7 @@ def unmatched_foreign_keys(fact: DataFrame, fk: str, dim_keys: DataFrame) -> Dat
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Fact foreign-key values missing from their dimensions: (fk_column, key_value, row_count)."""
     fact = tables["fact_orders"]
-    return _union(
+    return union_all(
         [unmatched_foreign_keys(fact, fk, _dimension_keys(tables, dim, key)) for fk, (dim, key) in FOREIGN_KEYS.items()]
     )
 
@@ -68,7 +69,7 @@ def check_null_keys(fact: DataFrame) -> DataFrame:
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) for each star table, every row counted."""
-    return _union(
+    return union_all(
         [
             tables[t].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(t).alias("table_name"), "row_count")
             for t in STAR_TABLES
@@ -125,7 +126,7 @@ def key_violation_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
                 F.col("key_violations").cast("long"),
             )
         )
-    return _union(frames)
+    return union_all(frames)
 
 
 def courier_attribute_drift(cleaned: DataFrame) -> DataFrame:

@@ -77,14 +77,14 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
 
     Dimensions are written first and read back, so the fact's lookups see
     stored tables whose sizes Catalyst knows when it picks a join strategy.
+    The null-key counts and row counts are returned unevaluated, over the
+    stored tables, so a caller that only needs the tables runs no extra job.
     """
     folder = output_folder.rstrip("/")
     tables = {name: write_table(df, f"{folder}/{name}") for name, df in star.build_dimensions(cleaned).items()}
     tables["fact_orders"] = write_table(star.fact_orders(cleaned, tables), f"{folder}/fact_orders")
     null_keys = checks.check_null_keys(tables["fact_orders"])
     counts = checks.table_row_counts(tables)
-    log.info("null foreign keys: %s", {r.fk_column: r.null_count for r in null_keys.collect()})
-    log.info("row counts: %s", {r.table_name: r.row_count for r in counts.collect()})
     return StarRun(tables=tables, null_keys=null_keys, row_counts=counts)
 
 
@@ -105,15 +105,15 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database:
     counts = {r.table_name: (r.staged_rows, r.key_violations) for r in checks.key_violation_counts(tables).collect()}
     total_violations = sum(v for _, v in counts.values())
     if total_violations == 0:
-        failures = sum(warehouse.cast_failures(t, tables[t]).first()["cast_failures"] for t in STAR_TABLES)
+        per_table = [warehouse.cast_failures(t, tables[t]).select(F.lit(t).alias("t"), "cast_failures") for t in STAR_TABLES]
+        failures = sum(r.cast_failures for r in checks.union_all(per_table).collect())
         if failures:
             raise ValueError(f"{failures} values do not fit their declared warehouse types; nothing loaded")
         warehouse.warehouse_insert(spark, database, tables)
     else:
         log.warning("%d key violations; nothing loaded", total_violations)
-    loaded = {
-        t: warehouse.warehouse_table(spark, database, t).count() for t in STAR_TABLES
-    }
+    stored = {t: warehouse.warehouse_table(spark, database, t) for t in STAR_TABLES}
+    loaded = {r.table_name: r.row_count for r in checks.table_row_counts(stored).collect()}
     if total_violations == 0:
         for t in STAR_TABLES:
             if loaded[t] != counts[t][0]:

@@ -20,24 +20,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str) -> DataFrame:
     """Spread a scan over all cores when it yields fewer partitions than cores.
 
     A Parquet file is split by row groups, so a small export written as one
     row group is read by one task; the CPU-heavy text cleaning then runs on
-    one core. Below the session's default parallelism the rows are
-    redistributed round-robin; a large input already has enough splits and
-    is left as it is, without a shuffle.
+    one core. Below the session's default parallelism the rows are hashed on
+    `key` (a unique, non-null column), which spreads them evenly and puts
+    each row in the same partition on a retry, without the local sort a
+    round-robin repartition needs. A large input already has enough splits
+    and is left as it is, without a shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key)
     return df
 
 
 def read_raw(spark: SparkSession, folder: str) -> DataFrame:
     """The raw delivery export: `row_seq` and 20 text columns, spread over the cores."""
-    return spread(read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS))
+    return spread(read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS), "row_seq")
 
 
 def read_staged(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -16,7 +16,7 @@ from ordersight.functions.clock import elapsed_seconds
 from ordersight.functions.labels import distance_bucket
 from ordersight.functions.metrics import rounded_mean, sla_rate
 from ordersight.functions.text import factor_label
-from ordersight.operators.ranking import global_rank, lag_difference, top_bottom, top_k
+from ordersight.operators.ranking import global_ranks, lag_difference, top_bottom, top_k
 
 MIN_COURIER_ORDERS = 20
 MIN_RESTAURANT_ORDERS = 30
@@ -130,7 +130,7 @@ def courier_rank_all(fact: DataFrame, dim_courier: DataFrame, min_orders: int =
     """Every qualifying courier group with its rank from the top and from the bottom."""
     groups = courier_groups(fact, dim_courier, min_orders)
     reverse = [(c, not d) for c, d in COURIER_ORDER]
-    ranked = global_rank(global_rank(groups, COURIER_ORDER, "top_rank"), reverse, "bottom_rank")
+    ranked = global_ranks(groups, {"top_rank": COURIER_ORDER, "bottom_rank": reverse})
     return ranked.select(
         "courier_id",
         F.col("courier_age").cast("int"),

@@ -10,7 +10,7 @@ no task ever holds all ranked rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -46,24 +46,35 @@ def top_bottom(
     return top.unionByName(bottom)
 
 
-def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str) -> DataFrame:
-    """Add SQL RANK() over the whole frame without gathering rows into one task.
+def global_ranks(df: DataFrame, orders: Mapping[str, Sequence[tuple[str, bool]]]) -> DataFrame:
+    """Add one SQL RANK() column per named order, without gathering rows into one task.
 
-    Rows are counted per distinct sort key; the window that accumulates the
-    counts runs over the distinct keys only, whose number is bounded by the
-    values the keys can take (for rounded metrics, a fixed grid).
+    Every order must sort on the same columns (directions may differ, as for
+    a ranking from the top and from the bottom). Rows are counted once per
+    distinct sort key; each rank is one plus the rows of all better keys,
+    accumulated by a window over the distinct keys only, whose number is
+    bounded by the values the keys can take (for rounded metrics, a fixed
+    grid). The ranked keys are joined back to the rows once.
     """
-    cols = [c for c, _ in order]
+    column_sets = {frozenset(c for c, _ in order) for order in orders.values()}
+    if len(column_sets) != 1:
+        raise ValueError("all orders must sort on the same columns")
+    cols = [c for c, _ in next(iter(orders.values()))]
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(*[order_column(c, d) for c, d in order]).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.select(
-        *[F.col(c).alias(f"_r_{c}") for c in cols],
-        (F.coalesce(F.sum("_n").over(w), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
-    )
+    ranks = []
+    for rank_col, order in orders.items():
+        w = Window.orderBy(*[order_column(c, d) for c, d in order]).rowsBetween(Window.unboundedPreceding, -1)
+        ranks.append((F.coalesce(F.sum("_n").over(w), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col))
+    ranked = counts.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *ranks)
     cond = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols])
     return df.join(ranked, cond, "inner").drop(*[f"_r_{c}" for c in cols])
 
 
+def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], rank_col: str) -> DataFrame:
+    """Add SQL RANK() over the whole frame; see `global_ranks`."""
+    return global_ranks(df, {rank_col: order})
+
+
 def top_k(df: DataFrame, order: Sequence[tuple[str, bool]], k: int, tie_keys: Sequence[str] = ()) -> DataFrame:
     """The first k rows under `order`, ties at the cut broken by `tie_keys`."""
     return df.orderBy(*[order_column(c, d) for c, d in order], *[F.col(t).asc_nulls_last() for t in tie_keys]).limit(k)

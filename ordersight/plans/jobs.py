@@ -77,14 +77,20 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
 
     Dimensions are written first and read back, so the fact's lookups see
     stored tables whose sizes Catalyst knows when it picks a join strategy.
-    The null-key counts and row counts are returned unevaluated, over the
-    stored tables, so a caller that only needs the tables runs no extra job.
+    The null foreign-key counts of the fact (expected none) and the row
+    count of each table are reported together, read from the stored tables
+    in one job.
     """
     folder = output_folder.rstrip("/")
     tables = {name: write_table(df, f"{folder}/{name}") for name, df in star.build_dimensions(cleaned).items()}
     tables["fact_orders"] = write_table(star.fact_orders(cleaned, tables), f"{folder}/fact_orders")
     null_keys = checks.check_null_keys(tables["fact_orders"])
     counts = checks.table_row_counts(tables)
+    report = null_keys.select(F.lit("null_keys").alias("kind"), F.col("fk_column").alias("name"), F.col("null_count").alias("n"))
+    report = report.unionByName(counts.select(F.lit("rows").alias("kind"), F.col("table_name").alias("name"), F.col("row_count").alias("n")))
+    found = report.collect()
+    log.info("null foreign keys: %s", {r.name: r.n for r in found if r.kind == "null_keys"})
+    log.info("row counts: %s", {r.name: r.n for r in found if r.kind == "rows"})
     return StarRun(tables=tables, null_keys=null_keys, row_counts=counts)
 
 

@@ -26,9 +26,10 @@ def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder, also set as the checkpoint folder.
 
     Reads `spark.checkpoint.dir`. When it is unset and the session runs in
-    local mode, a private folder is made and set; on a cluster an unset
-    folder is an error, since a machine-local folder is not visible to
-    every executor.
+    local mode, a private folder is made and set as the context's checkpoint
+    folder (the setting itself cannot change after start-up), and later calls
+    find it there; on a cluster an unset folder is an error, since a
+    machine-local folder is not visible to every executor.
     """
     sc = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -41,8 +42,9 @@ def shared_folder(spark: SparkSession) -> str:
                 f"set {CHECKPOINT_SETTING} to a folder every executor can reach"
             )
         folder = tempfile.mkdtemp(prefix="ordersight-")
-        spark.conf.set(CHECKPOINT_SETTING, folder)
         log.info("no %s set; using %s", CHECKPOINT_SETTING, folder)
+        sc.setCheckpointDir(folder)
+        return sc.getCheckpointDir() or folder
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder

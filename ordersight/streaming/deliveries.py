@@ -62,12 +62,13 @@ def run_standardize_stream(
 
     The file sink commits each batch once in its log, and the checkpoint
     records the input consumed, so a restarted run resumes where it stopped.
-    `spread_to` redistributes each batch over that many tasks, for inputs
-    that arrive as a few large files. Returns the table as committed so far.
+    `spread_to` redistributes each batch over that many tasks by hashing
+    `row_seq`, for inputs that arrive as a few large files. Returns the table
+    as committed so far.
     """
     lines = parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger)
     if spread_to:
-        lines = lines.repartition(spread_to)
+        lines = lines.repartition(spread_to, "row_seq")
     stream = standardize_deliveries(lines)
     query = (
         stream.writeStream.format("parquet")

@@ -37,9 +37,16 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     return df
 
 
-def read_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw delivery export: `row_seq` and 20 text columns, spread over the cores."""
-    return spread(read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS), "row_seq")
+def read_raw(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
+    """The raw delivery export: `row_seq` and 20 text columns.
+
+    By default a scan with too few splits is spread over the cores, which pays
+    off when the per-row work is heavy (text cleaning). Light column
+    aggregates pass `spread_rows=False`: they aggregate in the scan tasks and
+    shuffle only partial results.
+    """
+    raw = read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS)
+    return spread(raw, "row_seq") if spread_rows else raw
 
 
 def read_staged(spark: SparkSession, folder: str, table: str) -> DataFrame:

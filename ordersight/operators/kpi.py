@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.calendar import week_start
 from ordersight.functions.clock import elapsed_seconds
-from ordersight.functions.labels import distance_bucket
+from ordersight.functions.labels import distance_bucket, peak_flag
 from ordersight.functions.metrics import rounded_mean, sla_rate
 from ordersight.functions.text import factor_label
 from ordersight.operators.ranking import global_ranks, lag_difference, top_bottom, top_k
@@ -209,3 +209,28 @@ def kpi_worst_conditions(fact: DataFrame, dim_conditions: DataFrame, k: int = CO
         sla_rate("is_on_time").alias("on_time_pct"),
     )
     return top_k(grouped, [("avg_delivery_min", True)], k, tie_keys=["weather", "traffic"])
+
+
+def kpi_hourly_sla(fact: DataFrame) -> DataFrame:
+    """Orders, average minutes and SLA share per hour of day at which orders were placed.
+
+    A finer view of the peak-hour breakdown: each hour carries its peak flag,
+    and rows whose order time is not a clock time form one group with a null
+    hour. One partial aggregation over the fact; at most 25 groups.
+    """
+    return (
+        fact.groupBy("order_hour")
+        .agg(
+            F.count(F.lit(1)).alias("order_count"),
+            rounded_mean("delivery_minutes").alias("avg_delivery_min"),
+            sla_rate("is_on_time").alias("sla_pct"),
+        )
+        .select(
+            "order_hour",
+            peak_flag("order_hour").alias("is_peak_hour"),
+            "order_count",
+            "avg_delivery_min",
+            "sla_pct",
+        )
+        .orderBy(F.col("order_hour").asc_nulls_last())
+    )

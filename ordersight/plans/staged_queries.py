@@ -62,6 +62,11 @@ def kpi_worst_conditions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def kpi_hourly_sla(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, average minutes and SLA share per hour of day, with each hour's peak flag."""
+    return kpi.kpi_hourly_sla(read_staged(spark, folder, "fact_orders"))
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null and shared primary keys of the six staged tables."""
     return checks.check_primary_keys(read_staged_star(spark, folder))
@@ -217,6 +222,13 @@ KPI_WORST_CONDITIONS_SQL = (
     "GROUP BY c.weather, c.traffic ORDER BY avg_delivery_min DESC NULLS LAST, c.weather, c.traffic LIMIT 10"
 )
 
+KPI_HOURLY_SLA_SQL = (
+    "SELECT f.order_hour, coalesce(f.order_hour IN (12, 13, 19, 20, 21), false) AS is_peak_hour, "
+    "CAST(count(*) AS BIGINT) AS order_count, "
+    + _SQL_MEASURES.format(pct="sla_pct")
+    + " FROM staged_fact_orders AS f GROUP BY f.order_hour ORDER BY f.order_hour NULLS LAST"
+)
+
 KPI_RESTAURANT_PREP_SQL = (
     "SELECT r.restaurant_id, r.restaurant_lat, r.restaurant_lng, CAST(count(*) AS BIGINT) AS total_orders, "
     f"round(avg({_sql_seconds('f.time_picked')} - {_sql_seconds('f.time_ordered')}) / 60.0, 1) AS avg_prep_min, "

@@ -52,6 +52,7 @@ CASES = {
     "kpi_festival_impact": (staged.kpi_festival_impact, staged.KPI_FESTIVAL_IMPACT_SQL),
     "kpi_worst_conditions": (staged.kpi_worst_conditions, staged.KPI_WORST_CONDITIONS_SQL),
     "kpi_restaurant_prep": (staged.kpi_restaurant_prep, staged.KPI_RESTAURANT_PREP_SQL),
+    "kpi_hourly_sla": (staged.kpi_hourly_sla, staged.KPI_HOURLY_SLA_SQL),
     "check_primary_keys": (staged.check_primary_keys, staged.CHECK_PRIMARY_KEYS_SQL),
     "check_foreign_keys": (staged.check_foreign_keys, staged.CHECK_FOREIGN_KEYS_SQL),
     "check_null_keys": (staged.check_null_keys, staged.CHECK_NULL_KEYS_SQL),

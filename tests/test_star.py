@@ -1,4 +1,7 @@
-"""First-seen rows and dense ids, independent of partitioning and order."""
+"""First-seen rows and dense ids, independent of partitioning and order.
+
+Apart from the odd tables, the rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

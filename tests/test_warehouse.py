@@ -13,7 +13,7 @@ from tests.conftest import tables_dir
 
 
 def small_star(spark, fact_rows):
-    """A tiny, valid star schema; the fact rows vary per test."""
+    """A tiny, valid star schema made up for the test; the fact rows vary per test."""
     tables = {
         "dim_courier": spark.createDataFrame([("C1", 30, 4.5, 1), ("C2", 25, 4.9, 2)], STAR_SCHEMAS["dim_courier"]),
         "dim_restaurant": spark.createDataFrame([(1, "12.9728_80.25", 12.972793, 80.249982)], STAR_SCHEMAS["dim_restaurant"]),

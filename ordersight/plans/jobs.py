@@ -36,18 +36,21 @@ class CleaningRun:
     statistics: cleaning.CleaningStatistics
 
 
-def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str) -> CleaningRun:
+def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, approximate: bool = False) -> CleaningRun:
     """Raw export -> cleaned orders table at `output_path`.
 
     One aggregate pass over the standardised export yields both the drop
     funnel (over all rows) and the statistics (over surviving rows); the
-    transform then applies them as constants and writes the table.
+    transform then applies them as constants and writes the table. With
+    `approximate`, medians and the cap come from quantile sketches (rank
+    error 0.001), whose buffers stay bounded however many distinct values
+    the columns hold.
     """
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
     ruled = cleaning.with_drop_rule(cleaning.standardize_text(raw))
     coerced = cleaning.coerce_numeric(ruled, ["courier_age", "courier_rating", "delivery_minutes"])
     keep = F.col("_rule") == F.lit(0)
-    summary = coerced.agg(*cleaning.funnel_aggregates(), *cleaning.statistic_aggregates(keep)).first()
+    summary = coerced.agg(*cleaning.funnel_aggregates(), *cleaning.statistic_aggregates(keep, approximate)).first()
     values = summary.asDict()
     stats = cleaning.CleaningStatistics(**{k: values[k] for k in cleaning.CleaningStatistics.__dataclass_fields__})
     funnel = cleaning.funnel_rows(spark.createDataFrame([{k: v for k, v in values.items() if k.startswith("_")}]))

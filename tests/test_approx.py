@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import functions as F
 
 from ordersight.operators import cleaning
+from ordersight.plans import jobs
 from ordersight.plans import raw_queries as raw
 from ordersight.sources.tables import read_raw
 from tests.conftest import tables_dir
@@ -49,3 +53,18 @@ def test_approx_medians(spark):
         ).select(column).distinct().collect()}
         assert len(fills) == 1
         assert within_rank_error(values, fills.pop(), 0.5)
+
+
+def test_approximate_cleaning_job_stays_within_bounds(spark, scratch_dir):
+    folder = tables_dir("sf0.01")
+    out = os.path.join(scratch_dir, f"approx-clean-{uuid.uuid4().hex[:8]}")
+    exact = cleaning.fit_statistics(cleaning.surviving_rows(read_raw(spark, folder)))
+    run = jobs.run_cleaning(spark, read_raw(spark, folder), out, approximate=True)
+    stats = run.statistics
+    assert (stats.traffic_mode, stats.weather_mode) == (exact.traffic_mode, exact.weather_mode)
+    assert within_rank_error(survivor_values(spark, folder, "courier_age"), stats.age_median, 0.5)
+    assert within_rank_error(survivor_values(spark, folder, "courier_rating"), stats.rating_median, 0.5)
+    minutes = survivor_values(spark, folder, "delivery_minutes")
+    assert within_rank_error(minutes, stats.p99_minutes, 0.99)
+    assert run.cleaned.count() == cleaning.surviving_rows(read_raw(spark, folder)).count()
+    assert run.cleaned.agg(F.max("delivery_minutes")).first()[0] <= stats.p99_minutes

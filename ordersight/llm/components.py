@@ -1,0 +1,47 @@
+"""Connected components of a link table, by alternating large and small stars."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ordersight.llm.common import stored
+
+
+def _signature(edges: DataFrame) -> tuple:
+    row = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map every linked node to the smallest node that its links reach.
+
+    `links` has two long columns, a and b; direction, repeats and self-links
+    don't matter, and rows with a null end are ignored. Returns (node,
+    component) for nodes that have a link; an empty table gives none. Each
+    round hangs every node's larger neighbours on its smallest one, then every
+    node's smaller neighbours, so the number of rounds grows with the
+    logarithm of the longest chain. Rounds exchange node pairs only.
+    """
+    edges = stored(
+        links.where("a <> b")
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        .distinct(),
+        "links",
+    )
+    before = _signature(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = stored(large.distinct(), "links")
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = small.unionByName(least.select("a", F.col("m").alias("b"))).where("a <> b")
+        edges = stored(small.distinct(), "links")
+        after = _signature(edges)
+        if after == before:
+            break
+        before = after
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Day-month-year separated by hyphens, one or two digits for day and month.
-DAY_FIRST_DATE = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})$"
+DAY_FIRST_DATE = r"^([0-9]{1,2}-[0-9]{1,2}-[0-9]{4})\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # hour:minute:second, each part one or two digits, hour 0-23, minute and
 # second 0-59, nothing before or after.
-CLOCK_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
+CLOCK_TIME = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])\z"
 
 
 def _c(c: Column | str) -> Column:

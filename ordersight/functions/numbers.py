@@ -6,9 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional point, no
-# exponent, no thousands separator, nothing else. At most 308 significant
-# integer digits keep the value finite.
-PLAIN_DECIMAL = r"^([+-]?(0*[0-9]{1,308}(\.[0-9]*)?|\.[0-9]+))$"
+# exponent, no thousands separator, nothing else.
+PLAIN_DECIMAL = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\z"
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -20,7 +19,8 @@ def parse_decimal(c: Column | str) -> Column:
     result of a failed match casts to null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_extract(col, PLAIN_DECIMAL, 1).try_cast("double")
+    value = F.regexp_extract(col, PLAIN_DECIMAL, 1).try_cast("double")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def round_half_even(c: Column | str, digits: int) -> Column:
@@ -42,31 +42,41 @@ def round_half_up(c: Column | str, digits: int = 1) -> Column:
 
 
 def truncate_to_int(c: Column | str) -> Column:
-    """Drop the fraction toward zero: 29.5 gives 29, -1.5 gives -1."""
+    """Drop the fraction toward zero: 29.5 gives 29, -1.5 gives -1; what no int can hold gives null."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast("int")
+    return col.try_cast("int")
 
 
 def shortest_text(c: Column | str, digits: int) -> Column:
     """Decimal text of a value rounded half to even to `digits` decimals.
 
     Trailing zeros are dropped but one digit after the point is kept, and no
-    exponent is used: 80.25, 0.0, -12.9, 0.0001; a negative value that rounds
-    to zero keeps its sign (-0.0). For a value rounded to at most `digits`
+    exponent is used: 80.25, 0.0, -12.9, 0.0001; negative zero keeps its sign,
+    as does a negative value that rounds to zero (-0.0). For a value rounded to at most `digits`
     decimals this is the shortest text that reads back as the double. The
     digits come from integer arithmetic on the scaled value, not from string
-    formatting. Null stays null, as does a value too large for a long.
+    formatting, unless the value is too large for that; its shortest digits are
+    then written out with zeros. Null stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
     scale = 10**digits
     scaled = F.rint(col * F.lit(float(scale)))
     units = scaled.try_cast("long")
-    negative = (scaled < F.lit(0.0)) | ((scaled == F.lit(0.0)) & (col < F.lit(0.0)))
+    sign = F.when(scaled.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     magnitude = F.abs(units)
     remainder = magnitude % F.lit(scale)
     whole = ((magnitude - remainder) / F.lit(scale)).cast("long").cast("string")
     if digits == 0:
-        return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), whole, F.lit(".0"))
+        return F.concat(sign, F.coalesce(F.concat(whole, F.lit(".0")), _large_text(col)))
     fraction = F.rtrim(F.lpad(remainder.cast("string"), digits, "0"), F.lit("0"))
     fraction = F.when(fraction == F.lit(""), F.lit("0")).otherwise(fraction)
-    return F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), whole, F.lit("."), fraction)
+    return F.concat(sign, F.coalesce(F.concat(whole, F.lit("."), fraction), _large_text(col)))
+
+
+def _large_text(col: Column) -> Column:
+    """Plain decimal text of a number of at least ten million, without its sign."""
+    parts = F.split(F.abs(col).cast("string"), "E")
+    digits = F.regexp_replace(parts[0], r"\.0?", "")
+    places = F.try_element_at(parts, F.lit(2)).try_cast("int") + 1
+    rest = F.substring(digits, places + 1, F.length(digits))
+    return F.concat(F.rpad(digits, places, F.lit("0")), F.lit("."), F.when(rest == F.lit(""), F.lit("0")).otherwise(rest))

@@ -43,12 +43,13 @@ def null_if_token(c: Column | str, token: str = HIDDEN_NULL) -> Column:
 def recode(c: Column | str, mapping: Mapping[str, str]) -> Column:
     """Replace whole values found in the mapping; other values and nulls are kept.
 
-    Each value is matched whole (an anchored literal), so the column is read
-    once per mapping entry rather than once per branch of a CASE.
+    Values are compared whole and mapped once, so a new value that is itself
+    in the mapping stays as it is. Other values and nulls pass unchanged.
     """
-    out = F.col(c) if isinstance(c, str) else c
+    col = F.col(c) if isinstance(c, str) else c
+    out = col
     for old, new in mapping.items():
-        out = F.regexp_replace(out, F.lit("^" + re.escape(old) + "$"), F.lit(new.replace("\\", "\\\\").replace("$", "\\$")))
+        out = F.when(col == F.lit(old), F.lit(new)).otherwise(out)
     return out
 
 

@@ -45,11 +45,9 @@ def _dimension_keys(tables: Mapping[str, DataFrame], dim: str, key: str) -> Data
 
 def unmatched_foreign_keys(fact: DataFrame, fk: str, dim_keys: DataFrame) -> DataFrame:
     """Non-null values of one fact column with no equal key in the dimension, with row counts."""
-    present = fact.select(F.col(fk)).where(F.col(fk).isNotNull())
-    missing = present.join(dim_keys, present[fk] == dim_keys["_dim_key"], "left_anti")
-    return missing.groupBy(fk).agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(fk).alias("fk_column"), key_text(fk).alias("key_value"), "row_count"
-    )
+    held = fact.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("row_count"))
+    missing = held.join(dim_keys, held[fk] == dim_keys["_dim_key"], "left_anti")
+    return missing.select(F.lit(fk).alias("fk_column"), key_text(fk).alias("key_value"), "row_count")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -82,8 +80,9 @@ def fact_violation_count(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows of the fact and how many break a key, each row counted once.
 
     A row breaks a key when its order id is null or shared, or when a non-null
-    foreign key is absent from its dimension. Foreign-key flags come from left
-    joins with the distinct dimension keys (so no row is repeated); then one
+    foreign key is absent from its dimension. The foreign-key
+    values without a match are found first, from one row for each value; there
+    are usually none, and the joins flag only the rows that hold one. Then one
     aggregation per order id decides whether all its rows count (the id is
     null or shared) or only its rows with a bad foreign key.
     """
@@ -92,9 +91,11 @@ def fact_violation_count(tables: Mapping[str, DataFrame]) -> DataFrame:
     flagged = fact.select(pk, *FOREIGN_KEYS)
     bad_fk = F.lit(False)
     for i, (fk, (dim, key)) in enumerate(FOREIGN_KEYS.items()):
-        keys = _dimension_keys(tables, dim, key).withColumnRenamed("_dim_key", f"_m{i}")
-        flagged = flagged.join(keys, flagged[fk] == keys[f"_m{i}"], "left")
-        bad_fk = bad_fk | (F.col(fk).isNotNull() & F.col(f"_m{i}").isNull())
+        keys = _dimension_keys(tables, dim, key)
+        held = fact.where(F.col(fk).isNotNull()).select(F.col(fk).alias(f"_m{i}")).distinct()
+        missing = held.join(keys, held[f"_m{i}"] == keys["_dim_key"], "left_anti")
+        flagged = flagged.join(missing, flagged[fk] == missing[f"_m{i}"], "left")
+        bad_fk = bad_fk | F.col(f"_m{i}").isNotNull()
     per_id = flagged.groupBy(pk).agg(F.count(F.lit(1)).alias("_rows"), F.count_if(bad_fk).alias("_bad_fk"))
     shared = F.col(pk).isNull() | (F.col("_rows") > 1)
     return per_id.agg(

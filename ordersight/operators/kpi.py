@@ -8,14 +8,17 @@ percentages are 100 * on-time rows / all rows, rounded the same way.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.calendar import week_start
 from ordersight.functions.clock import elapsed_seconds
 from ordersight.functions.labels import distance_bucket, peak_flag
-from ordersight.functions.metrics import rounded_mean, sla_rate
+from ordersight.functions.metrics import partial_sums, report_measures, rounded_mean, sla_rate
 from ordersight.functions.text import factor_label
+from ordersight.operators.checks import union_all
 from ordersight.operators.ranking import global_ranks, lag_difference, top_bottom, top_k
 
 MIN_COURIER_ORDERS = 20
@@ -91,15 +94,15 @@ def kpi_bottlenecks(fact: DataFrame, dim_conditions: DataFrame) -> DataFrame:
 
 
 def courier_groups(fact: DataFrame, dim_courier: DataFrame, min_orders: int = MIN_COURIER_ORDERS) -> DataFrame:
-    """Per courier and attribute row: orders, average minutes, on-time share; enough orders only."""
-    joined = fact.select("courier_id", "delivery_minutes", "is_on_time").join(dim_courier, "courier_id", "inner")
+    """Per courier and attribute row: orders, average minutes, on-time share; enough orders only.
+
+    The fact is summed by courier before the join, so that a busy courier is
+    one row there. A courier with several dimension rows joins each of them.
+    """
+    joined = fact.groupBy("courier_id").agg(*partial_sums()).join(dim_courier, "courier_id", "inner")
     return (
         joined.groupBy("courier_id", "courier_age", "courier_rating", "vehicle_condition")
-        .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            rounded_mean("delivery_minutes").alias("avg_delivery_min"),
-            sla_rate("is_on_time").alias("on_time_pct"),
-        )
+        .agg(*report_measures("total_orders", "avg_delivery_min", "on_time_pct"))
         .where(F.col("total_orders") >= min_orders)
     )
 
@@ -162,17 +165,16 @@ def kpi_restaurant_prep(
     fact: DataFrame, dim_restaurant: DataFrame, min_orders: int = MIN_RESTAURANT_ORDERS, k: int = RESTAURANT_LIMIT
 ) -> DataFrame:
     """The k kitchens with the longest average order-to-pickup time, among busy ones."""
-    joined = fact.join(
+    prep = elapsed_seconds("time_ordered", "time_picked")
+    sums = fact.groupBy("restaurant_id").agg(*partial_sums(), F.sum(prep).alias("_prep"), F.count(prep).alias("_prepared"))
+    joined = sums.join(
         dim_restaurant.select("restaurant_id", "restaurant_lat", "restaurant_lng"), "restaurant_id", "inner"
     )
-    prep = elapsed_seconds("time_ordered", "time_picked")
     grouped = (
         joined.groupBy("restaurant_id", "restaurant_lat", "restaurant_lng")
         .agg(
-            F.count(F.lit(1)).alias("total_orders"),
-            F.round(F.avg(prep.cast("double")) / F.lit(60.0), 1).alias("avg_prep_min"),
-            rounded_mean("delivery_minutes").alias("avg_total_delivery_min"),
-            sla_rate("is_on_time").alias("sla_pct"),
+            *report_measures("total_orders", "avg_total_delivery_min", "sla_pct"),
+            F.round(F.try_divide(F.sum("_prep"), F.sum("_prepared")) / F.lit(60.0), 1).alias("avg_prep_min"),
         )
         .where(F.col("total_orders") >= min_orders)
     )
@@ -234,3 +236,25 @@ def kpi_hourly_sla(fact: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("order_hour").asc_nulls_last())
     )
+
+
+def _measures(report: str, rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """A report as (report, item_1, item_2, measure, value): its labels, and a row for each other column."""
+    items = [F.col(c).cast("string") for c in labels] + [F.lit(None).cast("string")]
+    values = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in rows.columns if c not in labels]
+    return rows.select(F.lit(report).alias("report"), items[0].alias("item_1"), items[1].alias("item_2"), F.inline(F.array(*values)))
+
+
+def all_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The seven KPI reports of a star schema, measure by measure, in one table."""
+    fact = tables["fact_orders"]
+    reports = [
+        ("kpi_weekly_sla", kpi_weekly_sla(fact, tables["dim_date"]), ["week_start"]),
+        ("kpi_bottlenecks", kpi_bottlenecks(fact, tables["dim_conditions"]), ["factor"]),
+        ("kpi_courier_ranking", kpi_courier_ranking(fact, tables["dim_courier"]), ["courier_id", "performance_group"]),
+        ("kpi_distance_hotspots", kpi_distance_hotspots(fact, tables["dim_location"]), ["city_type", "distance_bucket"]),
+        ("kpi_restaurant_prep", kpi_restaurant_prep(fact, tables["dim_restaurant"]), ["restaurant_id"]),
+        ("kpi_festival_impact", kpi_festival_impact(fact), ["is_festival"]),
+        ("kpi_worst_conditions", kpi_worst_conditions(fact, tables["dim_conditions"]), ["weather", "traffic"]),
+    ]
+    return union_all([_measures(*report) for report in reports])

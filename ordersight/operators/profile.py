@@ -129,3 +129,14 @@ def profile_outliers(df: DataFrame, column: str = "delivery_minutes", q: float =
     c = F.col(column)
     above = F.count_if(c > F.lit(cap)) if cap is not None else F.lit(0).cast("long")
     return df.agg(F.lit(cap).cast("double").alias("p99_minutes"), above.alias("rows_above"))
+
+
+def odd_white_space(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column, the values that begin or end with white space other than plain spaces.
+
+    Such a value still differs from its stripped text once plain spaces are
+    gone. Returns (column_name, odd_values), in one pass over the table.
+    """
+    odd = [F.count_if(F.btrim(F.col(c), F.lit(" ")) != strip_white_space(c)).alias(c) for c in columns]
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("odd_values")) for c in columns])
+    return raw.agg(*odd).select(F.inline(rows))

@@ -5,10 +5,8 @@ input is partitioned or ordered. Deduplication is a partial aggregation
 (`min_by` per key, combined map-side), so a key holding a third of all rows
 still leaves each task one buffer per key. Dense ids are numbered without a
 single-partition window over an unbounded key set: the distinct keys are
-checkpointed and counted; up to `SINGLE_TASK_KEYS` of them are numbered by
-one ordered window, and larger key sets are range-partitioned on their first
-`row_seq`, checkpointed again, and each partition adds the row counts of the
-partitions before it.
+range-partitioned on their first `row_seq`, checkpointed, and each partition
+adds the row counts of the partitions before it.
 """
 
 from __future__ import annotations
@@ -26,14 +24,6 @@ from ordersight.functions.text import strip_white_space
 from ordersight.schemas import STAR_SCHEMAS
 from ordersight.session import shared_folder
 
-# Rows per partition when numbering keys; the partition count grows with the
-# number of keys and bounds the offsets table that is broadcast.
-KEYS_PER_PARTITION = 2_000_000
-
-# Key sets up to this size are numbered in one task by an ordered window; the
-# size is counted first, so one task never sorts more than this many rows.
-SINGLE_TASK_KEYS = 1_000_000
-
 
 def dedupe_first(df: DataFrame, keys: Sequence[Column | str], order_by: str = "row_seq") -> DataFrame:
     """Keep the whole row with the smallest `order_by` for each key.
@@ -68,23 +58,15 @@ def first_seen(df: DataFrame, keys: Sequence[str], attrs: Sequence[str] = (), or
 def sequence_ids(keys: DataFrame, order_col: str, id_col: str) -> DataFrame:
     """Number rows 1..N with no gaps in ascending order of a unique column.
 
-    The keys are checkpointed to the session's shared folder and counted.
-    At most `SINGLE_TASK_KEYS` keys are numbered by `row_number` over the
-    stored keys in one task; the order column is unique, so the numbering is
-    the same on every run. More keys are range-partitioned on `order_col`,
-    sorted within partitions and checkpointed again, which fixes the
+    The keys are written to the session's shared folder, range-partitioned on
+    `order_col`, sorted within partitions and written again, which fixes the
     partitions even if executors are lost. Each row's id is then its position
     in its partition plus the number of rows in earlier partitions; the table
-    of per-partition counts has one row per partition and is broadcast.
+    of per-partition counts has one row per shuffle partition and is broadcast.
     """
     shared_folder(keys.sparkSession)
     keys = keys.checkpoint(eager=True)
-    total = keys.count()
-    if total <= SINGLE_TASK_KEYS:
-        return keys.withColumn(id_col, F.row_number().over(Window.orderBy(F.col(order_col).asc())).cast("long"))
-    parts = max(1, -(-total // KEYS_PER_PARTITION))
-    ranged = keys.repartitionByRange(parts, F.col(order_col).asc()).sortWithinPartitions(order_col)
-    fixed = ranged.checkpoint(eager=True)
+    fixed = keys.repartitionByRange(F.col(order_col).asc()).sortWithinPartitions(order_col).checkpoint(eager=True)
     placed = fixed.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -101,6 +101,35 @@ def deliveries_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_deliveries_to_warehouse(spark, read_raw(spark, folder), out, fresh_name("warehouse")).load
 
 
+def _loaded_warehouse(spark: SparkSession, folder: str) -> str:
+    """Load the first line of every order into a new warehouse; returns its database."""
+    db = fresh_name("warehouse")
+    raw = star.dedupe_orders(read_raw(spark, folder))
+    jobs.run_deliveries_to_warehouse(spark, raw, run_folder(spark, "warehouse"), db)
+    return db
+
+
+#: How slow each weather and traffic pair is, as a question to the warehouse.
+PAIR_MINUTES = """
+SELECT weather, traffic, count(*) AS order_count,
+  CAST(round(avg(CAST(delivery_minutes AS DECIMAL(20, 6))), 1) AS DOUBLE) AS avg_delivery_min,
+  CAST(round(avg(CAST(100 * is_on_time AS DECIMAL(20, 6))), 1) AS DOUBLE) AS on_time_pct
+FROM dim_conditions JOIN fact_orders USING (condition_id)
+GROUP BY weather, traffic
+"""
+
+
+def warehouse_query(spark: SparkSession, folder: str, sql: str = PAIR_MINUTES) -> DataFrame:
+    """Answer any SELECT over the stored tables of a warehouse loaded from the export."""
+    return warehouse.warehouse_query(spark, _loaded_warehouse(spark, folder), sql)
+
+
+def kpi_from_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """All seven KPI reports over the stored tables, one row for each report row and measure."""
+    db = _loaded_warehouse(spark, folder)
+    return kpi.all_reports({t: warehouse.warehouse_table(spark, db, t) for t in STAR_TABLES})
+
+
 EXPORT_RESULT_SCHEMA = "table_name string, rows_written bigint, rows_read_back bigint"
 
 

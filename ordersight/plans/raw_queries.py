@@ -230,19 +230,24 @@ def dedupe_first(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 
+def clean_odd_text_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many values of each raw column need more than plain spaces stripped."""
+    return profile.odd_white_space(read_raw(spark, folder), [c for c in RAW_COLUMNS if c != "row_seq"])
+
+
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the raw export in order, with types and the row count."""
-    return profile.profile_shape(read_raw(spark, folder, spread_rows=False))
+    return profile.profile_shape(read_raw(spark, folder))
 
 
 def profile_preview(spark: SparkSession, folder: str) -> DataFrame:
     """First ten lines of the four numeric-looking text columns, as stored."""
-    return profile.profile_preview(read_raw(spark, folder, spread_rows=False))
+    return profile.profile_preview(read_raw(spark, folder))
 
 
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Real null count of every raw column."""
-    return profile.profile_nulls(read_raw(spark, folder, spread_rows=False))
+    return profile.profile_nulls(read_raw(spark, folder))
 
 
 def profile_hidden_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,17 +257,17 @@ def profile_hidden_nulls(spark: SparkSession, folder: str) -> DataFrame:
 
 def profile_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Frequency of every raw value of six categorical columns."""
-    return profile.profile_value_counts(read_raw(spark, folder, spread_rows=False))
+    return profile.profile_value_counts(read_raw(spark, folder))
 
 
 def profile_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Lines with zero or negative restaurant latitude and zero delivery latitude."""
-    return profile.profile_coordinates(read_raw(spark, folder, spread_rows=False))
+    return profile.profile_coordinates(read_raw(spark, folder))
 
 
 def profile_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Range of restaurant latitude and longitude over the raw lines."""
-    return profile.profile_ranges(read_raw(spark, folder, spread_rows=False))
+    return profile.profile_ranges(read_raw(spark, folder))
 
 
 def courier_attribute_drift_query(spark: SparkSession, folder: str) -> DataFrame:

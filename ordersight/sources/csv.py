@@ -8,16 +8,11 @@ then read by one task, so write many moderate files rather than one large one.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Spark writes empty text as a quoted empty field ("") and null as an empty
-# field, but reads both back as null. Reading maps the quoted empty field to
-# this private-use character first, and then to empty text, so the two stay
-# apart; a value consisting of exactly this character cannot round-trip.
-EMPTY_MARKER = "\ue000"
-
 
 def _text_options() -> dict[str, str]:
     return {
@@ -28,7 +23,6 @@ def _text_options() -> dict[str, str]:
         "encoding": "UTF-8",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "",
     }
 
 
@@ -36,19 +30,20 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None =
     """Read a headed CSV file or folder.
 
     With a schema nothing is inferred and columns bind by header position;
-    without one, types are inferred from the data.
+    without one, types are inferred from the data. An unquoted empty field is
+    null and a quoted one is empty text; a null mark that no file holds keeps
+    Spark from taking the quoted one for null too.
     """
     reader = (
         spark.read.options(**_text_options())
-        .option("emptyValue", EMPTY_MARKER)
+        .option("nullValue", f"null-{uuid4().hex}")
+        .option("emptyValue", "")
         .option("multiLine", str(multiline).lower())
         .option("mode", "FAILFAST")
     )
-    df = reader.option("inferSchema", "true").csv(path) if schema is None else reader.schema(schema).csv(path)
-    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    return df.withColumns({c: F.when(F.col(c) == F.lit(EMPTY_MARKER), F.lit("")).otherwise(F.col(c)) for c in text})
+    return reader.option("inferSchema", "true").csv(path) if schema is None else reader.schema(schema).csv(path)
 
 
 def csv_write(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder with no index column, replacing the folder's content."""
-    df.write.mode("overwrite").options(**_text_options()).option("dateFormat", "yyyy-MM-dd").csv(path)
+    df.write.mode("overwrite").options(**_text_options(), nullValue="").option("dateFormat", "yyyy-MM-dd").csv(path)

@@ -20,33 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a scan over all cores when it yields fewer partitions than cores.
-
-    A Parquet file is split by row groups, so a small export written as one
-    row group is read by one task; the CPU-heavy text cleaning then runs on
-    one core. Below the session's default parallelism the rows are hashed on
-    `key` (a unique, non-null column), which spreads them evenly and puts
-    each row in the same partition on a retry, without the local sort a
-    round-robin repartition needs. A large input already has enough splits
-    and is left as it is, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
-def read_raw(spark: SparkSession, folder: str, spread_rows: bool = True) -> DataFrame:
+def read_raw(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
     """The raw delivery export: `row_seq` and 20 text columns.
 
-    By default a scan with too few splits is spread over the cores, which pays
-    off when the per-row work is heavy (text cleaning). Light column
-    aggregates pass `spread_rows=False`: they aggregate in the scan tasks and
-    shuffle only partial results.
+    The scan's own splits are used, so no line is moved. For an export in few
+    large row groups, `tasks` deals the lines to so many tasks by `row_seq`.
     """
     raw = read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS)
-    return spread(raw, "row_seq") if spread_rows else raw
+    return raw.repartition(tasks, "row_seq") if tasks else raw
 
 
 def read_staged(spark: SparkSession, folder: str, table: str) -> DataFrame:

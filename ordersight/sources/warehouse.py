@@ -98,6 +98,10 @@ def warehouse_table(spark: SparkSession, database: str, table: str) -> DataFrame
 
 
 def warehouse_query(spark: SparkSession, database: str, sql: str) -> DataFrame:
-    """Answer ad-hoc SQL with the warehouse as the current database."""
+    """Answer ad-hoc SQL that names the warehouse's tables; the session's current database stays."""
+    before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(_checked(database))
-    return spark.sql(sql)
+    try:
+        return spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)

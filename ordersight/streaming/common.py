@@ -30,6 +30,20 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def stream_source(spark: SparkSession, path: str) -> tuple[str, str]:
+    """Folder and file pattern from which to stream a table stored as a folder or as one file.
+
+    Spark can stream a folder but not a single file by its own path, so a file
+    is picked out of the folder that holds it.
+    """
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if system.getFileStatus(place).isDirectory():
+        return path, "*.parquet"
+    folder, _, name = path.rpartition("/")
+    return folder, name
+
+
 def batch_log_writer(sink: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function writing each batch to `<sink>/batch_id=<n>`, replacing a replay."""
     root = sink.rstrip("/")

@@ -21,7 +21,8 @@ from ordersight.operators import cleaning
 from ordersight.plans import raw_queries as raw_sql
 from ordersight.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ordersight.session import run_folder
-from ordersight.streaming.common import latest_rows, parquet_stream, run_until_done, start_batch_log
+from ordersight.sources.tables import RAW_TABLE, table_path
+from ordersight.streaming.common import latest_rows, parquet_stream, run_until_done, start_batch_log, stream_source
 
 STANDARDIZED_COLUMNS = [
     "row_seq", "order_id", "courier_id", "courier_age", "courier_rating", "restaurant_lat", "restaurant_lng",
@@ -125,26 +126,25 @@ def run_funnel_stream(
     return cleaning.funnel_rows(latest_rows(spark, sink, [], FUNNEL_SCHEMA))
 
 
-RAW_FILE = "deliveries_raw.parquet"
-
-
 def stream_standardize_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Standardised raw lines after streaming the whole export."""
     out = run_folder(spark, "stream_standardize")
-    cores = spark.sparkContext.defaultParallelism
-    return run_standardize_stream(spark, folder, f"{out}/table", f"{out}/checkpoint", RAW_FILE, spread_to=cores)
+    source, pattern = stream_source(spark, table_path(folder, RAW_TABLE))
+    return run_standardize_stream(spark, source, f"{out}/table", f"{out}/checkpoint", pattern)
 
 
 def stream_dedupe_orders(spark: SparkSession, folder: str) -> DataFrame:
     """First line of each order id after streaming the whole export."""
     out = run_folder(spark, "stream_dedupe")
-    return run_dedupe_stream(spark, folder, f"{out}/log", f"{out}/checkpoint", RAW_FILE)
+    source, pattern = stream_source(spark, table_path(folder, RAW_TABLE))
+    return run_dedupe_stream(spark, source, f"{out}/log", f"{out}/checkpoint", pattern)
 
 
 def stream_drop_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Drop funnel after streaming the whole export."""
     out = run_folder(spark, "stream_funnel")
-    return run_funnel_stream(spark, folder, f"{out}/log", f"{out}/checkpoint", RAW_FILE)
+    source, pattern = stream_source(spark, table_path(folder, RAW_TABLE))
+    return run_funnel_stream(spark, source, f"{out}/log", f"{out}/checkpoint", pattern)
 
 
 # DuckDB SQL for the standardised lines, over `deliveries_raw` as a view: the

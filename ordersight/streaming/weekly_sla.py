@@ -13,17 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.functions.calendar import week_start
+from ordersight.functions.metrics import exact_sum
 from ordersight.schemas import STAGED_FACT_DDL
 from ordersight.session import run_folder
-from ordersight.sources.tables import read_staged
-from ordersight.streaming.common import latest_rows, parquet_stream, run_until_done, start_batch_log
+from ordersight.sources.tables import read_staged, table_path
+from ordersight.streaming.common import latest_rows, parquet_stream, run_until_done, start_batch_log, stream_source
 
 TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("week_start", T.DateType()),
         T.StructField("total_orders", T.LongType()),
         T.StructField("on_time_orders", T.LongType()),
-        T.StructField("minutes_sum", T.DoubleType()),
+        T.StructField("minutes_sum", T.DecimalType(38, 10)),
         T.StructField("minutes_count", T.LongType()),
     ]
 )
@@ -35,7 +36,7 @@ def weekly_totals(fact: DataFrame, dim_date: DataFrame) -> DataFrame:
     return joined.groupBy(week_start("order_date").alias("week_start")).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("is_on_time").cast("long").alias("on_time_orders"),
-        F.sum(F.col("delivery_minutes").cast("double")).alias("minutes_sum"),
+        exact_sum("delivery_minutes").alias("minutes_sum"),
         F.count("delivery_minutes").alias("minutes_count"),
     )
 
@@ -46,7 +47,7 @@ def weekly_report(totals: DataFrame) -> DataFrame:
         "week_start",
         "total_orders",
         "on_time_orders",
-        F.round(F.col("minutes_sum") / F.col("minutes_count"), 1).alias("avg_delivery_min"),
+        F.round(F.col("minutes_sum") / F.col("minutes_count"), 1).cast("double").alias("avg_delivery_min"),
         F.round(F.lit(100.0) * F.col("on_time_orders") / F.col("total_orders"), 1).alias("sla_pct"),
     ).orderBy(F.col("week_start").asc_nulls_last())
 
@@ -71,4 +72,5 @@ def stream_weekly_sla(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly SLA trend after streaming the whole staged fact table."""
     out = run_folder(spark, "stream_weekly_sla")
     dates = read_staged(spark, folder, "dim_date")
-    return run_weekly_sla_stream(spark, folder, dates, f"{out}/log", f"{out}/checkpoint", "staged_fact_orders.parquet")
+    source, pattern = stream_source(spark, table_path(folder, "staged_fact_orders"))
+    return run_weekly_sla_stream(spark, source, dates, f"{out}/log", f"{out}/checkpoint", pattern)

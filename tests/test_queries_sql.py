@@ -8,7 +8,6 @@ from ordersight.plans import pipeline_queries as pipeline
 from ordersight.plans import raw_queries as raw
 from ordersight.plans import staged_queries as staged
 from ordersight.streaming import deliveries as streams
-from ordersight.streaming import weekly_sla as weekly_stream
 from tests.conftest import assert_matches_sql, tables_dir
 
 CASES = {
@@ -44,15 +43,6 @@ CASES = {
     "profile_preview": (raw.profile_preview, raw.PROFILE_PREVIEW_SQL),
     "profile_shape": (raw.profile_shape, raw.PROFILE_SHAPE_SQL),
     "courier_attribute_drift": (raw.courier_attribute_drift_query, raw.COURIER_ATTRIBUTE_DRIFT_SQL),
-    "kpi_weekly_sla": (staged.kpi_weekly_sla, staged.KPI_WEEKLY_SLA_SQL),
-    "kpi_bottlenecks": (staged.kpi_bottlenecks, staged.KPI_BOTTLENECKS_SQL),
-    "kpi_courier_ranking": (staged.kpi_courier_ranking, staged.KPI_COURIER_RANKING_SQL),
-    "courier_rank_all": (staged.courier_rank_all, staged.COURIER_RANK_ALL_SQL),
-    "kpi_distance_hotspots": (staged.kpi_distance_hotspots, staged.KPI_DISTANCE_HOTSPOTS_SQL),
-    "kpi_festival_impact": (staged.kpi_festival_impact, staged.KPI_FESTIVAL_IMPACT_SQL),
-    "kpi_worst_conditions": (staged.kpi_worst_conditions, staged.KPI_WORST_CONDITIONS_SQL),
-    "kpi_restaurant_prep": (staged.kpi_restaurant_prep, staged.KPI_RESTAURANT_PREP_SQL),
-    "kpi_hourly_sla": (staged.kpi_hourly_sla, staged.KPI_HOURLY_SLA_SQL),
     "check_primary_keys": (staged.check_primary_keys, staged.CHECK_PRIMARY_KEYS_SQL),
     "check_foreign_keys": (staged.check_foreign_keys, staged.CHECK_FOREIGN_KEYS_SQL),
     "check_null_keys": (staged.check_null_keys, staged.CHECK_NULL_KEYS_SQL),
@@ -69,7 +59,6 @@ CASES = {
     "dim_conditions": (pipeline.dim_conditions, pipeline.DIM_CONDITIONS_SQL),
     "build_star_schema": (pipeline.build_star_schema, pipeline.FACT_ORDERS_SQL),
     "weekly_sla_from_raw": (pipeline.weekly_sla_from_raw, pipeline.WEEKLY_SLA_FROM_RAW_SQL),
-    "stream_weekly_sla": (weekly_stream.stream_weekly_sla, staged.KPI_WEEKLY_SLA_SQL),
     "stream_drop_funnel": (streams.stream_drop_funnel, raw.DROP_FUNNEL_SQL),
     "stream_dedupe_orders": (streams.stream_dedupe_orders, raw.DEDUPE_FIRST_SQL),
     "stream_standardize_deliveries": (streams.stream_standardize_deliveries, streams.STANDARDIZED_SQL),

@@ -30,24 +30,13 @@ def test_dates_numbered_by_first_appearance(spark):
     ]
 
 
-def test_sequence_ids_across_many_partitions(spark, monkeypatch):
-    monkeypatch.setattr(star, "SINGLE_TASK_KEYS", 10)
-    monkeypatch.setattr(star, "KEYS_PER_PARTITION", 7)
+def test_sequence_ids_are_dense_and_follow_the_order_column(spark):
     keys = spark.range(0, 200).select((F.col("id") * 13 % 997).alias("first_seen"), F.col("id").alias("k"))
     ids = star.sequence_ids(keys.repartition(9), "first_seen", "n")
     got = sorted((r.first_seen, r.n) for r in ids.collect())
     assert [n for _, n in got] == list(range(1, 201))
 
 
-def test_sequence_ids_paths_agree(spark, monkeypatch):
-    keys = spark.range(0, 300).select((F.col("id") * 37 % 1009).alias("first_seen"), F.col("id").alias("k"))
-    one_task = rows_of(star.sequence_ids(keys.repartition(5), "first_seen", "n"))
-    monkeypatch.setattr(star, "SINGLE_TASK_KEYS", 0)
-    monkeypatch.setattr(star, "KEYS_PER_PARTITION", 11)
-    ranged = rows_of(star.sequence_ids(keys.repartition(5), "first_seen", "n"))
-    assert one_task == ranged
-
-
 def test_dedupe_first_keeps_smallest_row_seq(spark):
     df = spark.createDataFrame(
         [(3, "0x1 ", "late"), (1, "0x1", "first"), (2, " 0x2", "only"), (4, "0X1", "other case")],

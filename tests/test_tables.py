@@ -1,24 +1,20 @@
-"""Reading the raw export: every row kept once, small scans spread over the cores."""
+"""Reading the raw export: every row kept once, spread over tasks only when asked."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
-from ordersight.sources.tables import read_raw, read_table, spread
+from ordersight.sources.tables import read_raw, read_table
 from tests.conftest import rows_of, tables_dir
 
 
-def test_raw_read_keeps_every_row_and_fills_the_cores(spark):
+def test_raw_read_keeps_every_row(spark):
     folder = tables_dir("odd")
     raw = read_raw(spark, folder)
     stored = read_table(spark, folder, "deliveries_raw").select(*raw.columns)
-    assert raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert rows_of(raw) == rows_of(stored)
 
 
-def test_spread_is_stable_and_leaves_wide_inputs_alone(spark):
-    narrow = spark.range(0, 1000, numPartitions=1).withColumnRenamed("id", "row_seq")
-    spread_once = spread(narrow, "row_seq").select("row_seq", F.spark_partition_id().alias("p"))
-    assert rows_of(spread_once) == rows_of(spread(narrow, "row_seq").select("row_seq", F.spark_partition_id().alias("p")))
-    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread(wide, "id") is wide
+def test_lines_are_dealt_to_tasks_when_asked(spark):
+    folder = tables_dir("odd")
+    dealt = read_raw(spark, folder, tasks=5)
+    assert dealt.rdd.getNumPartitions() == 5
+    assert rows_of(dealt) == rows_of(read_raw(spark, folder))

@@ -7,7 +7,8 @@ steps fit how often each document should be used.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -37,11 +38,25 @@ def _class_of(share: Column) -> Column:
     return sum((F.when(share > e, 1).otherwise(0) for e in SHARE_EDGES), F.lit(1))
 
 
+def _text() -> Column:
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
+def _share_classes() -> dict[str, Column]:
+    """The class of each kind of character in `text`."""
+    size = F.greatest(F.length(_text()), F.lit(1))
+    return {name: _class_of(F.regexp_count(_text(), F.lit(rx)) / size) for name, rx in SHARES.items()}
+
+
+def _look(classes: Iterable[Column]) -> Column:
+    """All classes of a text as one number, of which there are 7 to the power of 5 at most."""
+    return reduce(lambda code, c: code * (len(SHARE_EDGES) + 1) + c - 1, classes, F.lit(0))
+
+
 def text_classes(docs: DataFrame) -> DataFrame:
     """(doc_id, n_tokens, a class for each kind of character) of every document; null texts are empty."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    size = F.greatest(F.length(text), F.lit(1))
-    shares = [_class_of(F.regexp_count(text, F.lit(rx)) / size).alias(name) for name, rx in SHARES.items()]
+    text = _text()
+    shares = [c.alias(name) for name, c in _share_classes().items()]
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_tokens"), *shares)
 
 
@@ -69,10 +84,10 @@ def domain_posteriors(classes: DataFrame, labelled: DataFrame, domains: list[str
             table = [log((seen.get((d, k, c), 0) + SMOOTHING) / (sizes[d] + SMOOTHING * n_classes)) for c in range(1, n_classes + 1)]
             score = score + F.element_at(F.array(*map(F.lit, table)), F.col(k))
         scores.append(score)
-    raw = classes.select("doc_id", "n_tokens", F.array(*scores).alias("scores"))
-    odds = raw.select("doc_id", "n_tokens", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("odds"))
+    raw = classes.select("doc_id", "n_tokens", _look(map(F.col, kinds)).alias("look"), F.array(*scores).alias("scores"))
+    odds = raw.select("doc_id", "n_tokens", "look", F.transform("scores", lambda s: F.exp(s - F.array_max("scores"))).alias("odds"))
     total = F.aggregate("odds", F.lit(0.0), lambda a, x: a + x)
-    return odds.select("doc_id", "n_tokens", F.transform("odds", lambda x: x / total).alias("posteriors"))
+    return odds.select("doc_id", "n_tokens", "look", F.transform("odds", lambda x: x / total).alias("posteriors"))
 
 
 def _tokens_by_domain(rows: DataFrame, rate: str, n_domains: int) -> list[float]:
@@ -114,10 +129,11 @@ def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0, growth:
 
 
 def document_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
-    """(doc_id, n_tokens, posteriors, rate) of every row of `docs`, for target weights by domain.
+    """(doc_id, n_tokens, look, posteriors, rate) of every row of `docs`, for target weights by domain.
 
     Repeated rows get equal rates. Empty texts have no tokens and so no effect
-    on the totals; they get a rate like others of their domain.
+    on the totals; they get a rate like others of their domain. `look` numbers
+    the classes of a text, on which its posteriors and rate depend alone.
     """
     classes = stored(text_classes(docs), "text-classes")
     return fit_rates(domain_posteriors(classes, labelled, list(targets)), list(targets.values()), least, growth)
@@ -127,12 +143,12 @@ def use_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Repeat each document by its rate, all columns unchanged.
 
     The whole part of a rate is certain; a hash of the id decides the rest, so
-    that reruns agree. Rows without doc_id are used once.
+    that reruns agree. Documents of one look have one rate, so a table of at
+    most 16,807 rates is sent to the documents and no text is moved.
     """
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
-    copies = rates.groupBy("doc_id").agg(F.max("rate").alias("rate"))
+    table = rates.groupBy("look").agg(F.max("rate").alias("rate"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), _look(_share_classes().values()).alias("look"))
+    rows = rows.join(F.broadcast(table), "look")
+    chance = F.pmod(F.xxhash64("doc.doc_id", F.lit("copies")), F.lit(1_000_000)) / 1_000_000
     times = F.floor("rate") + F.when(chance < F.col("rate") - F.floor("rate"), 1).otherwise(0)
-    copies = copies.select("doc_id", times.cast("int").alias("times")).where("times <> 1")
-    more = copies.where("times > 1").select("doc_id", F.explode(F.expr("sequence(2, times)")).alias("copy")).select("doc_id")
-    kept = docs.join(copies.where("times < 1"), "doc_id", "left_anti")
-    return kept.unionByName(docs.join(more, "doc_id").select(*docs.columns))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int"))).alias("copy")).select("doc.*")

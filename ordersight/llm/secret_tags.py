@@ -168,13 +168,14 @@ def train(docs: DataFrame, rows: int = TRAINING_DOCS) -> crf.Chain | None:
     """Fit the tagger on at most `rows` texts: half with a likely secret, half chosen from all.
 
     Texts are chosen by a hash of their id, and only texts of up to 20,000
-    characters teach it; all texts are scanned later, whole.
+    characters teach it; all texts are scanned later, whole. The choice moves
+    ids alone, so the driver gets no more than the chosen texts.
     """
-    short = docs.select("doc_id", "text").where(F.length("text") <= 20_000)
-    order = F.xxhash64("doc_id", F.length("text"))
+    short = docs.select("doc_id", "text").where((F.length("text") <= 20_000) & F.col("doc_id").isNotNull())
     likely = F.lower("text").rlike(r"(?:password|passwd|secret|token|api_?key)[\"']? *[:=]|akia[a-z0-9]{16}|[0-9a-f]{24}")
-    parts = [short.where(likely).orderBy(order, "text").limit(rows // 2), short.orderBy(order, "text").limit(rows // 2)]
-    return fit_tagger([r.text for part in parts for r in part.select("text").collect()])
+    parts = [p.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows // 2) for p in (short.where(likely), short)]
+    chosen = parts[0].unionByName(parts[1]).distinct()
+    return fit_tagger([r.text for r in short.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").select("text").collect()])
 
 
 def _tagged_spans(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordersight.operators import cleaning, kpi, star
+from ordersight.operators import cleaning, forecast, kpi, star
 from ordersight.plans import jobs
 from ordersight.plans import raw_queries as raw_sql
 from ordersight.schemas import CLEANED_SCHEMA, STAR_SCHEMAS, STAR_TABLES
@@ -26,6 +26,13 @@ def clean_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.run_cleaning(spark, read_raw(spark, folder), f"{out}/orders_cleaned").cleaned
 
 
+def predict_delivery_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted minutes of the latest fifth of the orders, learned from all earlier ones."""
+    out = run_folder(spark, "predict_delivery_minutes")
+    orders = star.dedupe_orders(read_raw(spark, folder))
+    return forecast.predict_delivery_minutes(jobs.run_cleaning(spark, orders, f"{out}/orders_cleaned").cleaned)
+
+
 def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_deliveries(read_raw(spark, folder))
 

@@ -16,7 +16,7 @@ from ordersight.functions.geo import distance_km, geo_key
 from ordersight.functions.labels import on_time_flag, peak_flag
 from ordersight.functions.numbers import parse_decimal
 from ordersight.functions.text import WHITE_SPACE
-from ordersight.operators import cleaning, profile, star
+from ordersight.operators import cleaning, profile, star, summaries
 from ordersight.operators.checks import courier_attribute_drift
 from ordersight.schemas import NUMERIC_COLUMNS, RAW_COLUMNS, RENAMED_COLUMNS, RENAMES
 from ordersight.sources.tables import read_raw
@@ -235,6 +235,11 @@ def clean_odd_text_report(spark: SparkSession, folder: str) -> DataFrame:
     return profile.odd_white_space(read_raw(spark, folder), [c for c in RAW_COLUMNS if c != "row_seq"])
 
 
+def cleaning_treatment_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that the cleaning dropped, imputed or capped, by column and in all."""
+    return summaries.cleaning_treatment_report(read_raw(spark, folder))
+
+
 def profile_shape(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the raw export in order, with types and the row count."""
     return profile.profile_shape(read_raw(spark, folder))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.calendar import week_start
 from ordersight.functions.clock import elapsed_seconds, is_clock_time
 from ordersight.functions.labels import distance_bucket
-from ordersight.operators import checks, kpi
+from ordersight.operators import checks, kpi, summaries
 from ordersight.sources.tables import read_staged, read_staged_star
 
 
@@ -67,6 +67,17 @@ def kpi_hourly_sla(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.kpi_hourly_sla(read_staged(spark, folder, "fact_orders"))
 
 
+def dashboard_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Additive totals for every combination of the dashboard's slicers."""
+    dims = (read_staged(spark, folder, t) for t in ("dim_date", "dim_location", "dim_conditions"))
+    return summaries.dashboard_summary(read_staged(spark, folder, "fact_orders"), *dims)
+
+
+def delay_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes of busy couriers and restaurants against what the conditions of their orders explain."""
+    return summaries.delay_attribution(read_staged(spark, folder, "fact_orders"))
+
+
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Null and shared primary keys of the six staged tables."""
     return checks.check_primary_keys(read_staged_star(spark, folder))

@@ -83,7 +83,13 @@ def sequence_ids(keys: DataFrame, order_col: str, id_col: str) -> DataFrame:
     )
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
+def row_seq_at(df: DataFrame, position: int) -> int | None:
+    """The `row_seq` of the row at a position in file order, counted from 1; None if there is no such row."""
+    found = sequence_ids(df.select("row_seq"), "row_seq", "_position").where(F.col("_position") == position).first()
+    return found["row_seq"] if found else None
+
+
+def conform(df: DataFrame, table: str) -> DataFrame:
     """Select and cast to a star table's modelled schema."""
     schema = T.StructType.fromDDL(STAR_SCHEMAS[table])
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -95,7 +101,7 @@ def _conform(df: DataFrame, table: str) -> DataFrame:
 def dim_courier(cleaned: DataFrame) -> DataFrame:
     """One row per courier with the age, rating and vehicle condition of their first order."""
     first = first_seen(cleaned, ["courier_id"], ["courier_age", "courier_rating", "vehicle_condition"])
-    return _conform(first, "dim_courier")
+    return conform(first, "dim_courier")
 
 
 def with_restaurant_key(cleaned: DataFrame) -> DataFrame:
@@ -106,14 +112,14 @@ def with_restaurant_key(cleaned: DataFrame) -> DataFrame:
 def dim_restaurant(cleaned: DataFrame) -> DataFrame:
     """One row per coordinate key with first-seen unrounded coordinates and dense ids."""
     first = first_seen(with_restaurant_key(cleaned), ["restaurant_key"], ["restaurant_lat", "restaurant_lng"])
-    return _conform(sequence_ids(first, "first_seen", "restaurant_id"), "dim_restaurant")
+    return conform(sequence_ids(first, "first_seen", "restaurant_id"), "dim_restaurant")
 
 
 def dim_date(cleaned: DataFrame) -> DataFrame:
     """Observed order dates (null is one value) with calendar attributes and first-seen ids."""
     first = first_seen(cleaned, ["order_date"])
     ids = sequence_ids(first, "first_seen", "date_id")
-    return _conform(
+    return conform(
         ids.withColumns(
             {
                 "day_of_week": day_name("order_date"),
@@ -128,24 +134,41 @@ def dim_date(cleaned: DataFrame) -> DataFrame:
 
 def dim_location(cleaned: DataFrame) -> DataFrame:
     """Distinct city types with ids in order of first appearance."""
-    return _conform(sequence_ids(first_seen(cleaned, ["city_type"]), "first_seen", "location_id"), "dim_location")
+    return conform(sequence_ids(first_seen(cleaned, ["city_type"]), "first_seen", "location_id"), "dim_location")
 
 
 def dim_conditions(cleaned: DataFrame) -> DataFrame:
     """Observed (weather, traffic) pairs with ids in order of first appearance."""
     first = first_seen(cleaned, ["weather", "traffic"])
-    return _conform(sequence_ids(first, "first_seen", "condition_id"), "dim_conditions")
+    return conform(sequence_ids(first, "first_seen", "condition_id"), "dim_conditions")
+
+
+#: How each dimension is built from cleaned orders, and the columns that tell its rows apart.
+DIMENSIONS = {
+    "dim_courier": (dim_courier, ["courier_id"]),
+    "dim_restaurant": (dim_restaurant, ["restaurant_key"]),
+    "dim_date": (dim_date, ["order_date"]),
+    "dim_location": (dim_location, ["city_type"]),
+    "dim_conditions": (dim_conditions, ["weather", "traffic"]),
+}
 
 
 def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
     """The five dimensions of the star schema, keyed by table name."""
-    return {
-        "dim_courier": dim_courier(cleaned),
-        "dim_restaurant": dim_restaurant(cleaned),
-        "dim_date": dim_date(cleaned),
-        "dim_location": dim_location(cleaned),
-        "dim_conditions": dim_conditions(cleaned),
-    }
+    return {name: build(cleaned) for name, (build, _) in DIMENSIONS.items()}
+
+
+def new_members(cleaned: DataFrame, name: str, stored: DataFrame) -> DataFrame:
+    """Rows that a stored dimension lacks for these orders, their ids going on from its largest."""
+    build, keys = DIMENSIONS[name]
+    held = stored.select(*(F.col(k).alias(f"_d_{k}") for k in keys))
+    same = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys]
+    new = build(with_restaurant_key(cleaned).join(held, same, "left_anti"))
+    id_column = new.columns[0]
+    if id_column in keys:
+        return new
+    largest = stored.agg(F.max(id_column)).first()[0] or 0
+    return new.withColumn(id_column, F.col(id_column) + F.lit(largest))
 
 
 # ---------------------------------------------------------------- lookups and fact
@@ -176,4 +199,4 @@ def fact_orders(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     keyed = lookup_keys(keyed, dims["dim_location"], ["city_type"], "location_id")
     keyed = lookup_keys(keyed, dims["dim_conditions"], ["weather", "traffic"], "condition_id")
     keyed = keyed.withColumn("delivery_minutes", round_half_even("delivery_minutes", 0))
-    return _conform(keyed, "fact_orders")
+    return conform(keyed, "fact_orders")

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.functions.text import strip_white_space
 from ordersight.operators import checks, cleaning, star
-from ordersight.schemas import CLEANED_SCHEMA, RAW_SCHEMA, STAR_TABLES
+from ordersight.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, RAW_SCHEMA, STAR_TABLES
 from ordersight.sources import warehouse
 
 log = logging.getLogger(__name__)
@@ -102,6 +103,13 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
 LOAD_RESULT_SCHEMA = "table_name string, staged_rows bigint, key_violations bigint, loaded_rows bigint"
 
 
+def _refuse_misfits(tables: dict[str, DataFrame]) -> None:
+    per_table = [warehouse.cast_failures(t, tables[t]).select(F.lit(t).alias("t"), "cast_failures") for t in STAR_TABLES]
+    failures = sum(r.cast_failures for r in checks.union_all(per_table).collect())
+    if failures:
+        raise ValueError(f"{failures} values do not fit their declared warehouse types; nothing loaded")
+
+
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
     """Load six star tables into the typed warehouse, all or nothing.
 
@@ -114,10 +122,7 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database:
     counts = {r.table_name: (r.staged_rows, r.key_violations) for r in checks.key_violation_counts(tables).collect()}
     total_violations = sum(v for _, v in counts.values())
     if total_violations == 0:
-        per_table = [warehouse.cast_failures(t, tables[t]).select(F.lit(t).alias("t"), "cast_failures") for t in STAR_TABLES]
-        failures = sum(r.cast_failures for r in checks.union_all(per_table).collect())
-        if failures:
-            raise ValueError(f"{failures} values do not fit their declared warehouse types; nothing loaded")
+        _refuse_misfits(tables)
         warehouse.warehouse_insert(spark, database, tables)
     else:
         log.warning("%d key violations; nothing loaded", total_violations)
@@ -145,3 +150,31 @@ def run_deliveries_to_warehouse(spark: SparkSession, raw: DataFrame, work_folder
     star_run = run_star_schema(spark, cleaned_run.cleaned, f"{folder}/star")
     load = load_warehouse(spark, star_run.tables, database, f"{folder}/warehouse")
     return WarehouseRun(cleaning=cleaned_run, star=star_run, load=load)
+
+
+def append_deliveries(spark: SparkSession, raw: DataFrame, stats: cleaning.CleaningStatistics, work_folder: str, database: str) -> bool:
+    """Add a later batch of the export to a loaded warehouse; stored rows stay as they are.
+
+    Of each order id the batch's first line counts, and only if the id isn't
+    stored yet, so adding a batch again changes nothing. Lines are cleaned
+    with the statistics of the first load. New dimension rows go in before
+    the fact rows that need them; after a failure in between, a rerun finds
+    them stored. A batch that breaks a key is refused whole: the result is
+    then False.
+    """
+    folder = work_folder.rstrip("/")
+    stored = {t: warehouse.warehouse_table(spark, database, t) for t in STAR_TABLES}
+    lines = star.dedupe_orders(raw)
+    held = stored["fact_orders"].select(F.col("order_id").alias("_held"))
+    lines = lines.join(held, strip_white_space("ID") == F.col("_held"), "left_anti")
+    cleaned = write_table(cleaning.clean_deliveries(lines, stats), f"{folder}/orders_cleaned")
+    new = {t: write_table(star.new_members(cleaned, t, stored[t]), f"{folder}/{t}") for t in DIMENSION_TABLES}
+    whole = {t: star.conform(stored[t], t).unionByName(new[t]) for t in DIMENSION_TABLES}
+    new["fact_orders"] = write_table(star.fact_orders(cleaned, whole), f"{folder}/fact_orders")
+    broken = sum(r.key_violations for r in checks.key_violation_counts(whole | {"fact_orders": new["fact_orders"]}).collect())
+    if broken:
+        log.warning("%d key violations; batch not added", broken)
+        return False
+    _refuse_misfits(new)
+    warehouse.warehouse_insert(spark, database, new, append=True)
+    return True

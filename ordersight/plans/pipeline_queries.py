@@ -116,6 +116,16 @@ def _loaded_warehouse(spark: SparkSession, folder: str) -> str:
     return db
 
 
+def append_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored fact after loading the older half of the export and then adding the newer half."""
+    raw, out, db = read_raw(spark, folder), run_folder(spark, "warehouse"), fresh_name("warehouse")
+    cut = F.lit(star.row_seq_at(raw, -(-raw.count() // 2)))
+    older = star.dedupe_orders(raw.where(F.col("row_seq") <= cut))
+    loaded = jobs.run_deliveries_to_warehouse(spark, older, f"{out}/older", db)
+    jobs.append_deliveries(spark, raw.where(F.col("row_seq") > cut), loaded.cleaning.statistics, f"{out}/newer", db)
+    return star.conform(warehouse.warehouse_table(spark, db, "fact_orders"), "fact_orders")
+
+
 #: How slow each weather and traffic pair is, as a question to the warehouse.
 PAIR_MINUTES = """
 SELECT weather, traffic, count(*) AS order_count,

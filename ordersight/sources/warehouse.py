@@ -78,12 +78,12 @@ def cast_failures(table: str, df: DataFrame) -> DataFrame:
     return df.agg(total.cast("long").alias("cast_failures"))
 
 
-def warehouse_insert(spark: SparkSession, database: str, tables: Mapping[str, DataFrame]) -> None:
-    """Insert typed rows into the tables, dimensions before the fact, replacing their content."""
+def warehouse_insert(spark: SparkSession, database: str, tables: Mapping[str, DataFrame], append: bool = False) -> None:
+    """Insert typed rows, dimensions before the fact, replacing the tables' content or adding to it."""
     db = _checked(database)
     for table in STAR_TABLES:
         if table in tables:
-            to_warehouse_types(table, tables[table]).write.insertInto(f"{db}.{table}", overwrite=True)
+            to_warehouse_types(table, tables[table]).write.insertInto(f"{db}.{table}", overwrite=not append)
 
 
 def warehouse_list(spark: SparkSession, database: str) -> DataFrame:

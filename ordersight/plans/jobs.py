@@ -30,6 +30,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
+STATISTICS_SCHEMA = "age_median double, rating_median double, traffic_mode string, weather_mode string, p99_minutes double"
+
+
 @dataclass
 class CleaningRun:
     cleaned: DataFrame
@@ -42,7 +45,9 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, approxim
 
     One aggregate pass over the standardised export yields both the drop
     funnel (over all rows) and the statistics (over surviving rows); the
-    transform then applies them as constants and writes the table. With
+    transform then applies them as constants and writes the table. Funnel and
+    statistics are stored beside it, as `<output_path>_funnel` and
+    `<output_path>_statistics`. With
     `approximate`, medians and the cap come from quantile sketches (rank
     error 0.001), whose buffers stay bounded however many distinct values
     the columns hold.
@@ -55,6 +60,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, approxim
     values = summary.asDict()
     stats = cleaning.CleaningStatistics(**{k: values[k] for k in cleaning.CleaningStatistics.__dataclass_fields__})
     funnel = cleaning.funnel_rows(spark.createDataFrame([{k: v for k, v in values.items() if k.startswith("_")}]))
+    funnel = write_table(funnel.coalesce(1), f"{output_path}_funnel")
+    write_table(spark.createDataFrame([stats.as_dict()], STATISTICS_SCHEMA).coalesce(1), f"{output_path}_statistics")
     log.info("cleaning statistics: %s", stats.as_dict())
     log.info("drop funnel: rows=%s dropped=%s", values["_rows"], [values[f"_drop{i}"] for i in range(1, 5)])
     survivors = cleaning.surviving_rows(raw)
@@ -82,8 +89,8 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
     Dimensions are written first and read back, so the fact's lookups see
     stored tables whose sizes Catalyst knows when it picks a join strategy.
     The null foreign-key counts of the fact (expected none) and the row
-    count of each table are reported together, read from the stored tables
-    in one job.
+    count of each table are stored together as `report`, read from the stored
+    tables in one job.
     """
     folder = output_folder.rstrip("/")
     tables = {name: write_table(df, f"{folder}/{name}") for name, df in star.build_dimensions(cleaned).items()}
@@ -92,7 +99,7 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
     counts = checks.table_row_counts(tables)
     report = null_keys.select(F.lit("null_keys").alias("kind"), F.col("fk_column").alias("name"), F.col("null_count").alias("n"))
     report = report.unionByName(counts.select(F.lit("rows").alias("kind"), F.col("table_name").alias("name"), F.col("row_count").alias("n")))
-    found = report.collect()
+    found = write_table(report.coalesce(1), f"{folder}/report").collect()
     log.info("null foreign keys: %s", {r.name: r.n for r in found if r.kind == "null_keys"})
     log.info("row counts: %s", {r.name: r.n for r in found if r.kind == "rows"})
     return StarRun(tables=tables, null_keys=null_keys, row_counts=counts)

@@ -127,6 +127,18 @@ def test_later_batches_extend_the_warehouse(spark):
     assert stored() == after
 
 
+def test_jobs_store_their_step_reports(spark):
+    out = run_folder(spark, "reports-test")
+    lines = [order(1), order(2, City="NaN "), order(3, Delivery_person_Age="40")]
+    run = jobs.run_cleaning(spark, spark.createDataFrame(lines, RAW_SCHEMA), f"{out}/orders_cleaned")
+    jobs.run_star_schema(spark, run.cleaned, f"{out}/star")
+    assert [r.rows_dropped for r in spark.read.parquet(f"{out}/orders_cleaned_funnel").orderBy("step").collect()] == [0, 1, 0, 0]
+    assert found(spark.read.parquet(f"{out}/orders_cleaned_statistics")) == [(35.0, 4.5, "Low", "Sunny", 20.0)]
+    report = {(r.kind, r.name): r.n for r in spark.read.parquet(f"{out}/star/report").collect()}
+    assert report["rows", "fact_orders"] == 2
+    assert report["null_keys", "restaurant_id"] == 0
+
+
 def test_row_at_a_position(spark):
     rows = spark.createDataFrame([(i,) for i in (70, 10, 40)], "row_seq bigint").repartition(3)
     assert [star.row_seq_at(rows, i) for i in (1, 2, 3, 4)] == [10, 40, 70, None]

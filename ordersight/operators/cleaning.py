@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,7 @@ from ordersight.functions.geo import distance_km
 from ordersight.functions.labels import SLA_MINUTES, on_time_flag, peak_flag
 from ordersight.functions.numbers import parse_decimal, truncate_to_int
 from ordersight.functions.text import HIDDEN_NULL, null_if_token, recode, remove_literal, strip_white_space
+from ordersight.operators.distribution import modes, quantiles, value_counts
 from ordersight.schemas import CLEANED_COLUMNS, NUMERIC_COLUMNS, RENAMES
 
 # Literal prefixes the export puts in front of two columns.
@@ -189,6 +190,9 @@ def coerce_numeric(df: DataFrame, columns: Iterable[str] = NUMERIC_COLUMNS) -> D
 # ---------------------------------------------------------------- statistics
 
 
+STATISTICS_SCHEMA = "age_median double, rating_median double, traffic_mode string, weather_mode string, p99_minutes double"
+
+
 @dataclass(frozen=True)
 class CleaningStatistics:
     """Values fitted on the surviving rows and used to fill and cap."""
@@ -202,45 +206,60 @@ class CleaningStatistics:
     def as_dict(self) -> dict:
         return asdict(self)
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The statistics as a table of one row."""
+        return spark.createDataFrame([self.as_dict()], STATISTICS_SCHEMA)
 
-def statistic_aggregates(keep: Column | None = None, approximate: bool = False, q: float = CAP_QUANTILE) -> list[Column]:
-    """Aggregates for the cleaning statistics over rows where `keep` holds.
 
-    Input columns are the coerced numbers and the standardised texts. Exact
-    medians and quantiles interpolate between the two middle values; the
-    approximate variant uses a quantile sketch with rank error 0.001.
-    """
+#: The columns whose values the statistics describe.
+FITTED_COLUMNS = ("courier_age", "courier_rating", "delivery_minutes", "traffic", "weather")
 
-    def only(c: str) -> Column:
-        return F.when(keep, F.col(c)) if keep is not None else F.col(c)
 
-    def median(c: str) -> Column:
-        if approximate:
-            return F.percentile_approx(only(c), 0.5, APPROX_ACCURACY)
-        return F.median(only(c))
+def fit_ruled(lines: DataFrame, approximate: bool = False) -> tuple[CleaningStatistics, DataFrame]:
+    """Statistics of the lines that no rule drops, and the drop funnel of all, in one pass.
 
+    Expects coerced lines with the rule number of `with_drop_rule`. Medians
+    and the cap lie between the two nearest values. With `approximate` they
+    come from quantile sketches with a rank error of 0.001.
+    """
+    keep = F.col("_rule") == F.lit(0)
+    rows = lines.select("_rule", *(F.when(keep, F.col(c)).alias(c) for c in FITTED_COLUMNS))
     if approximate:
-        quantile = F.percentile_approx(only("delivery_minutes"), q, APPROX_ACCURACY)
-    else:
-        quantile = F.percentile(only("delivery_minutes"), F.lit(q))
-    return [
-        median("courier_age").cast("double").alias("age_median"),
-        median("courier_rating").cast("double").alias("rating_median"),
-        F.mode(only("traffic"), True).alias("traffic_mode"),
-        F.mode(only("weather"), True).alias("weather_mode"),
-        quantile.cast("double").alias("p99_minutes"),
-    ]
+        sketch = lambda c, q: F.percentile_approx(c, q, APPROX_ACCURACY).cast("double")
+        found = rows.agg(
+            *funnel_aggregates(),
+            sketch("courier_age", 0.5).alias("age_median"),
+            sketch("courier_rating", 0.5).alias("rating_median"),
+            F.mode("traffic", True).alias("traffic_mode"),
+            F.mode("weather", True).alias("weather_mode"),
+            sketch("delivery_minutes", CAP_QUANTILE).alias("p99_minutes"),
+        ).first()
+        values = found.asDict()
+        summary = {k: values.pop(k) for k in list(values) if k.startswith("_")}
+        return CleaningStatistics(**values), funnel_rows(lines.sparkSession.createDataFrame([summary]))
+    counts = value_counts(rows, ["_rule", *FITTED_COLUMNS])
+    middle = quantiles(counts, {"courier_age": 0.5, "courier_rating": 0.5, "delivery_minutes": CAP_QUANTILE})
+    common = modes(counts)
+    stats = CleaningStatistics(
+        age_median=middle["courier_age"],
+        rating_median=middle["courier_rating"],
+        traffic_mode=common.get("traffic"),
+        weather_mode=common.get("weather"),
+        p99_minutes=middle["delivery_minutes"],
+    )
+    charged = lambda rule: F.coalesce(F.sum(F.when(rule, F.col("n"))), F.lit(0))
+    drops = [charged(F.col("number") == i + 1).alias(f"_drop{i + 1}") for i in range(len(DROP_RULES))]
+    return stats, funnel_rows(counts.where("name = '_rule'").agg(charged(F.lit(True)).alias("_rows"), *drops))
 
 
-def cleaning_statistics(survivors: DataFrame, approximate: bool = False) -> DataFrame:
-    """One row of fitted statistics over surviving, coerced rows."""
-    return coerce_numeric(survivors).agg(*statistic_aggregates(approximate=approximate))
+def fit_statistics(survivors: DataFrame, approximate: bool = False) -> CleaningStatistics:
+    """The statistics of surviving rows, computed eagerly."""
+    return fit_ruled(coerce_numeric(survivors).withColumn("_rule", F.lit(0)), approximate)[0]
 
 
-def fit_statistics(survivors: DataFrame, approximate: bool = False) -> CleaningStatistics:
-    """Compute the statistics eagerly; one aggregate job returning one row."""
-    row = cleaning_statistics(survivors, approximate).first()
-    return CleaningStatistics(**row.asDict())
+def cleaning_statistics(survivors: DataFrame, approximate: bool = False) -> DataFrame:
+    """One row of fitted statistics over surviving rows."""
+    return fit_statistics(survivors, approximate).as_table(survivors.sparkSession)
 
 
 # ---------------------------------------------------------------- imputation

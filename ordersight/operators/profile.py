@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from ordersight.functions.numbers import parse_decimal
 from ordersight.functions.text import HIDDEN_NULL, strip_white_space
+from ordersight.operators.distribution import quantiles, value_counts
 
 # Categorical columns whose value frequencies are profiled.
 CATEGORICAL_COLUMNS = (
@@ -114,10 +115,10 @@ def profile_ranges(df: DataFrame, lat: str = "Restaurant_latitude", lng: str = "
 
 
 def quantile_value(df: DataFrame, column: str, q: float, approximate: bool = False, accuracy: int = 10_000) -> float | None:
-    """One quantile of a column, computed eagerly (one aggregate job, one value)."""
-    c = F.col(column)
-    agg = F.percentile_approx(c, q, accuracy) if approximate else F.percentile(c, F.lit(q))
-    return df.agg(agg.cast("double").alias("q")).first()["q"]
+    """One quantile of a numeric column, computed eagerly; None if it has no value."""
+    if approximate:
+        return df.agg(F.percentile_approx(column, q, accuracy).cast("double").alias("q")).first()["q"]
+    return quantiles(value_counts(df, [column]), {column: q})[column]
 
 
 def profile_outliers(df: DataFrame, column: str = "delivery_minutes", q: float = 0.99, approximate: bool = False) -> DataFrame:

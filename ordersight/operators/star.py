@@ -4,16 +4,17 @@
 input is partitioned or ordered. Deduplication is a partial aggregation
 (`min_by` per key, combined map-side), so a key holding a third of all rows
 still leaves each task one buffer per key. Dense ids are numbered without a
-single-partition window over an unbounded key set: the distinct keys are
-range-partitioned on their first `row_seq`, checkpointed, and each partition
-adds the row counts of the partitions before it.
+single-partition window over an unbounded key set: the distinct keys of all
+dimensions are range-partitioned on their first `row_seq`, checkpointed, and
+each partition adds the row counts of the partitions before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +22,7 @@ from ordersight.functions.calendar import day_name, is_weekend, month_name
 from ordersight.functions.geo import geo_key
 from ordersight.functions.numbers import round_half_even
 from ordersight.functions.text import strip_white_space
+from ordersight.operators.distribution import earlier, in_ranges
 from ordersight.schemas import STAR_SCHEMAS
 from ordersight.session import shared_folder
 
@@ -43,43 +45,30 @@ def dedupe_orders(raw: DataFrame) -> DataFrame:
     return dedupe_first(raw, [strip_white_space("ID")])
 
 
-def first_seen(df: DataFrame, keys: Sequence[str], attrs: Sequence[str] = (), order_by: str = "row_seq") -> DataFrame:
-    """Distinct key values with the first `order_by` that holds each and that row's attributes.
-
-    Columns: the keys, `first_seen`, then the attributes of the first row.
-    """
-    aggs = [F.min(order_by).alias("first_seen")]
-    if attrs:
-        aggs.append(F.min_by(F.struct(*[F.col(a) for a in attrs]), F.col(order_by)).alias("_first"))
-    out = df.groupBy(*keys).agg(*aggs)
-    return out.select(*keys, "first_seen", *([f"_first.{a}" for a in attrs]))
-
-
-def sequence_ids(keys: DataFrame, order_col: str, id_col: str) -> DataFrame:
+def sequence_ids(keys: DataFrame, order_col: str, id_col: str, within: str | None = None) -> DataFrame:
     """Number rows 1..N with no gaps in ascending order of a unique column.
 
-    The keys are written to the session's shared folder, range-partitioned on
-    `order_col`, sorted within partitions and written again, which fixes the
-    partitions even if executors are lost. Each row's id is then its position
-    in its partition plus the number of rows in earlier partitions; the table
-    of per-partition counts has one row per shuffle partition and is broadcast.
+    With `within`, rows are numbered apart for each value of that column, of
+    which there should be few. The keys are range-partitioned, sorted and
+    stored, which fixes the partitions even if executors are lost. Each row's
+    id is then its position in its partition plus the number of rows in earlier
+    partitions; that table has one row per partition and value of `within`, and
+    is broadcast.
     """
-    shared_folder(keys.sparkSession)
-    keys = keys.checkpoint(eager=True)
-    fixed = keys.repartitionByRange(F.col(order_col).asc()).sortWithinPartitions(order_col).checkpoint(eager=True)
-    placed = fixed.select(
+    order = [within, order_col] if within else [order_col]
+    placed = in_ranges(keys, order).select(
         "*",
-        F.spark_partition_id().alias("_part"),
+        (F.col(within) if within else F.lit(0)).alias("_group"),
         F.monotonically_increasing_id().alias("_mono"),
     )
-    counts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    counts = placed.groupBy("_part", "_group").agg(F.count(F.lit(1)).alias("_n"))
+    offset = earlier("_n", "_part", ["_group"]) - earlier("_n", "_group", ["_part"])
+    offsets = counts.select("_part", "_group", offset.alias("_offset")).checkpoint(eager=True)
     position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
-        placed.join(F.broadcast(offsets), "_part")
+        placed.join(F.broadcast(offsets), ["_part", "_group"])
         .withColumn(id_col, (F.col("_offset") + position + F.lit(1)).cast("long"))
-        .drop("_part", "_mono", "_offset")
+        .drop("_part", "_group", "_mono", "_offset")
     )
 
 
@@ -98,74 +87,77 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
-def dim_courier(cleaned: DataFrame) -> DataFrame:
-    """One row per courier with the age, rating and vehicle condition of their first order."""
-    first = first_seen(cleaned, ["courier_id"], ["courier_age", "courier_rating", "vehicle_condition"])
-    return conform(first, "dim_courier")
-
+@dataclass(frozen=True)
+class Dimension:
+    """The columns that tell a dimension's rows apart, those taken from the first order, and the id if it has one."""
 
-def with_restaurant_key(cleaned: DataFrame) -> DataFrame:
-    """Add `restaurant_key`: coordinates rounded to 4 decimals joined as text."""
-    return cleaned.withColumn("restaurant_key", geo_key("restaurant_lat", "restaurant_lng"))
+    keys: tuple[str, ...]
+    attributes: tuple[str, ...] = ()
+    id_column: str | None = None
 
 
-def dim_restaurant(cleaned: DataFrame) -> DataFrame:
-    """One row per coordinate key with first-seen unrounded coordinates and dense ids."""
-    first = first_seen(with_restaurant_key(cleaned), ["restaurant_key"], ["restaurant_lat", "restaurant_lng"])
-    return conform(sequence_ids(first, "first_seen", "restaurant_id"), "dim_restaurant")
-
-
-def dim_date(cleaned: DataFrame) -> DataFrame:
-    """Observed order dates (null is one value) with calendar attributes and first-seen ids."""
-    first = first_seen(cleaned, ["order_date"])
-    ids = sequence_ids(first, "first_seen", "date_id")
-    return conform(
-        ids.withColumns(
-            {
-                "day_of_week": day_name("order_date"),
-                "is_weekend": is_weekend("order_date"),
-                "month": month_name("order_date"),
-                "year": F.year("order_date"),
-            }
-        ),
-        "dim_date",
-    )
-
+DIMENSIONS = {
+    "dim_courier": Dimension(("courier_id",), ("courier_age", "courier_rating", "vehicle_condition")),
+    "dim_restaurant": Dimension(("restaurant_key",), ("restaurant_lat", "restaurant_lng"), "restaurant_id"),
+    "dim_date": Dimension(("order_date",), (), "date_id"),
+    "dim_location": Dimension(("city_type",), (), "location_id"),
+    "dim_conditions": Dimension(("weather", "traffic"), (), "condition_id"),
+}
 
-def dim_location(cleaned: DataFrame) -> DataFrame:
-    """Distinct city types with ids in order of first appearance."""
-    return conform(sequence_ids(first_seen(cleaned, ["city_type"]), "first_seen", "location_id"), "dim_location")
 
+def with_calendar(dates: DataFrame) -> DataFrame:
+    """Add the columns that follow from `order_date`."""
+    return dates.withColumns(
+        {
+            "day_of_week": day_name("order_date"),
+            "is_weekend": is_weekend("order_date"),
+            "month": month_name("order_date"),
+            "year": F.year("order_date"),
+        }
+    )
 
-def dim_conditions(cleaned: DataFrame) -> DataFrame:
-    """Observed (weather, traffic) pairs with ids in order of first appearance."""
-    first = first_seen(cleaned, ["weather", "traffic"])
-    return conform(sequence_ids(first, "first_seen", "condition_id"), "dim_conditions")
 
+def with_restaurant_key(cleaned: DataFrame) -> DataFrame:
+    """Add `restaurant_key`: coordinates rounded to 4 decimals joined as text."""
+    return cleaned.withColumn("restaurant_key", geo_key("restaurant_lat", "restaurant_lng"))
 
-#: How each dimension is built from cleaned orders, and the columns that tell its rows apart.
-DIMENSIONS = {
-    "dim_courier": (dim_courier, ["courier_id"]),
-    "dim_restaurant": (dim_restaurant, ["restaurant_key"]),
-    "dim_date": (dim_date, ["order_date"]),
-    "dim_location": (dim_location, ["city_type"]),
-    "dim_conditions": (dim_conditions, ["weather", "traffic"]),
-}
 
+def build_dimensions(cleaned: DataFrame, names: Sequence[str] = tuple(DIMENSIONS)) -> dict[str, DataFrame]:
+    """Dimensions of the star schema, keyed by table name.
 
-def build_dimensions(cleaned: DataFrame) -> dict[str, DataFrame]:
-    """The five dimensions of the star schema, keyed by table name."""
-    return {name: build(cleaned) for name, (build, _) in DIMENSIONS.items()}
+    One pass finds the members of all of them, each with its first `row_seq`
+    and that order's attributes, and one more numbers them. Null is a member
+    like any other.
+    """
+    chosen = {name: DIMENSIONS[name] for name in names}
+    keys = [k for d in chosen.values() for k in d.keys]
+    orders = with_restaurant_key(cleaned) if "restaurant_key" in keys else cleaned
+    firsts = [F.min_by(a, "row_seq").alias(a) for d in chosen.values() for a in d.attributes]
+    members = orders.groupingSets([list(d.keys) for d in chosen.values()], *keys)
+    members = members.agg(F.grouping_id().alias("_set"), F.min("row_seq").alias("first_seen"), *firsts)
+    sets = {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in d.keys) for name, d in chosen.items()}
+    with_ids = [sets[name] for name, d in chosen.items() if d.id_column]
+    numbered = members
+    if with_ids:
+        shared_folder(cleaned.sparkSession)
+        members = members.checkpoint(eager=True)
+        numbered = sequence_ids(members.where(F.col("_set").isin(with_ids)), "first_seen", "_id", "_set")
+    built = {}
+    for name, d in chosen.items():
+        rows = numbered.withColumnRenamed("_id", d.id_column) if d.id_column else members
+        rows = rows.where(F.col("_set") == sets[name])
+        built[name] = conform(with_calendar(rows) if name == "dim_date" else rows, name)
+    return built
 
 
 def new_members(cleaned: DataFrame, name: str, stored: DataFrame) -> DataFrame:
     """Rows that a stored dimension lacks for these orders, their ids going on from its largest."""
-    build, keys = DIMENSIONS[name]
+    keys = DIMENSIONS[name].keys
     held = stored.select(*(F.col(k).alias(f"_d_{k}") for k in keys))
     same = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys]
-    new = build(with_restaurant_key(cleaned).join(held, same, "left_anti"))
-    id_column = new.columns[0]
-    if id_column in keys:
+    new = build_dimensions(with_restaurant_key(cleaned).join(held, same, "left_anti"), [name])[name]
+    id_column = DIMENSIONS[name].id_column
+    if not id_column:
         return new
     largest = stored.agg(F.max(id_column)).first()[0] or 0
     return new.withColumn(id_column, F.col(id_column) + F.lit(largest))

@@ -92,19 +92,19 @@ def cleaning_treatment_report(raw: DataFrame) -> DataFrame:
     """
     lines = cleaning.coerce_numeric(cleaning.with_drop_rule(cleaning.standardize_text(raw)))
     rule, kept = F.col("_rule"), F.col("_rule") == 0
-    stats = lines.agg(*cleaning.statistic_aggregates(kept)).first()
+    stats = cleaning.fit_ruled(lines)[0]
     fills = {
-        "courier_age": stats["age_median"],
-        "courier_rating": stats["rating_median"],
+        "courier_age": stats.age_median,
+        "courier_rating": stats.rating_median,
         "multi_deliveries": 0.0,
-        "traffic": stats["traffic_mode"],
-        "weather": stats["weather_mode"],
+        "traffic": stats.traffic_mode,
+        "weather": stats.weather_mode,
         "is_festival": "No",
     }
     treated: dict[str, dict[str, Column]] = {
         "dropped": {"time_ordered": rule == 1, "city_type": rule == 2, "restaurant_lat": rule >= 3},
         "imputed": {c: kept & F.col(c).isNull() & F.lit(fill is not None) for c, fill in fills.items()},
-        "capped": {"delivery_minutes": kept & F.coalesce(F.col("delivery_minutes") > F.lit(stats["p99_minutes"]), F.lit(False))},
+        "capped": {"delivery_minutes": kept & F.coalesce(F.col("delivery_minutes") > F.lit(stats.p99_minutes), F.lit(False))},
     }
     counts = []
     for treatment, columns in treated.items():

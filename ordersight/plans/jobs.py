@@ -30,9 +30,6 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-STATISTICS_SCHEMA = "age_median double, rating_median double, traffic_mode string, weather_mode string, p99_minutes double"
-
-
 @dataclass
 class CleaningRun:
     cleaned: DataFrame
@@ -43,27 +40,21 @@ class CleaningRun:
 def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, approximate: bool = False) -> CleaningRun:
     """Raw export -> cleaned orders table at `output_path`.
 
-    One aggregate pass over the standardised export yields both the drop
-    funnel (over all rows) and the statistics (over surviving rows); the
-    transform then applies them as constants and writes the table. Funnel and
-    statistics are stored beside it, as `<output_path>_funnel` and
-    `<output_path>_statistics`. With
-    `approximate`, medians and the cap come from quantile sketches (rank
-    error 0.001), whose buffers stay bounded however many distinct values
-    the columns hold.
+    One pass over the standardised export yields both the drop funnel (over
+    all rows) and the statistics (over surviving rows); the transform then
+    applies them as constants and writes the table. Funnel and statistics are
+    stored beside it, as `<output_path>_funnel` and `<output_path>_statistics`.
+    With `approximate`, medians and the cap come from quantile sketches (rank
+    error 0.001), which saves the jobs that look up exact ones.
     """
     raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
     ruled = cleaning.with_drop_rule(cleaning.standardize_text(raw))
     coerced = cleaning.coerce_numeric(ruled, ["courier_age", "courier_rating", "delivery_minutes"])
-    keep = F.col("_rule") == F.lit(0)
-    summary = coerced.agg(*cleaning.funnel_aggregates(), *cleaning.statistic_aggregates(keep, approximate)).first()
-    values = summary.asDict()
-    stats = cleaning.CleaningStatistics(**{k: values[k] for k in cleaning.CleaningStatistics.__dataclass_fields__})
-    funnel = cleaning.funnel_rows(spark.createDataFrame([{k: v for k, v in values.items() if k.startswith("_")}]))
+    stats, funnel = cleaning.fit_ruled(coerced, approximate)
     funnel = write_table(funnel.coalesce(1), f"{output_path}_funnel")
-    write_table(spark.createDataFrame([stats.as_dict()], STATISTICS_SCHEMA).coalesce(1), f"{output_path}_statistics")
+    write_table(stats.as_table(spark).coalesce(1), f"{output_path}_statistics")
     log.info("cleaning statistics: %s", stats.as_dict())
-    log.info("drop funnel: rows=%s dropped=%s", values["_rows"], [values[f"_drop{i}"] for i in range(1, 5)])
+    log.info("drop funnel: %s", {r.rule: r.rows_dropped for r in funnel.collect()})
     survivors = cleaning.surviving_rows(raw)
     cleaned = write_table(cleaning.clean_surviving(survivors, stats), output_path)
     return CleaningRun(cleaned=cleaned.select(*[F.col(f.name) for f in CLEANED_SCHEMA.fields]), funnel=funnel, statistics=stats)

@@ -37,6 +37,10 @@ def _cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_deliveries(read_raw(spark, folder))
 
 
+def _dimension(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return star.build_dimensions(_cleaned(spark, folder), [name])[name]
+
+
 def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table of the star schema built from the raw export."""
     out = run_folder(spark, "build_star_schema")
@@ -46,27 +50,27 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_courier(spark: SparkSession, folder: str) -> DataFrame:
     """Courier dimension from the cleaned orders."""
-    return star.dim_courier(_cleaned(spark, folder))
+    return _dimension(spark, folder, "dim_courier")
 
 
 def dim_restaurant(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurant dimension from the cleaned orders."""
-    return star.dim_restaurant(_cleaned(spark, folder))
+    return _dimension(spark, folder, "dim_restaurant")
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension from the cleaned orders."""
-    return star.dim_date(_cleaned(spark, folder))
+    return _dimension(spark, folder, "dim_date")
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """Location dimension from the cleaned orders."""
-    return star.dim_location(_cleaned(spark, folder))
+    return _dimension(spark, folder, "dim_location")
 
 
 def dim_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Conditions dimension from the cleaned orders."""
-    return star.dim_conditions(_cleaned(spark, folder))
+    return _dimension(spark, folder, "dim_conditions")
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ def test_dates_numbered_by_first_appearance(spark):
          (12, datetime.date(2022, 3, 19)), (13, None), (20, datetime.date(2022, 2, 12))],
         "row_seq bigint, order_date date",
     ).repartition(5)
-    ids = star.sequence_ids(star.first_seen(df, ["order_date"]), "first_seen", "date_id")
+    ids = star.build_dimensions(df, ["dim_date"])["dim_date"]
     got = sorted((r.date_id, r.order_date) for r in ids.collect())
     assert got == [
         (1, datetime.date(2022, 3, 19)),
@@ -51,7 +51,7 @@ def test_courier_dimension_takes_first_order(spark):
         [(2, "C1", 22, 4.5, 1), (1, "C1", 37, 4.9, 2), (3, "C2", 30, 4.0, 0)],
         "row_seq bigint, courier_id string, courier_age int, courier_rating double, vehicle_condition int",
     )
-    got = sorted(tuple(r) for r in star.dim_courier(df).collect())
+    got = sorted(tuple(r) for r in star.build_dimensions(df, ["dim_courier"])["dim_courier"].collect())
     assert got == [("C1", 37, 4.9, 2), ("C2", 30, 4.0, 0)]
 
 

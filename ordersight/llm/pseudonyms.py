@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import sha256
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,11 +34,16 @@ PATTERN = re.compile(
 |(?P<ip>(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9]))
 |(?P<ssn>(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-]))
 |(?P<phone>(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{3}\)[\x20]?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])
-    |(?<![0-9A-Za-z+])\+[0-9]{1,3}(?:[\x20.-]?[0-9]{2,4}){2,5}(?![0-9]))
-|(?P<card>(?<![0-9A-Za-z])[0-9](?:[\x20-]?[0-9]){12,18}(?![0-9A-Za-z]))""",
+    |(?<![0-9A-Za-z+])\+[0-9]{1,3}(?:[\x20.-]?[0-9]{2,4}){2,5}(?![0-9]))""",
     re.VERBOSE,
 )
+#: Neighbouring groups of at least 13 digits in all, among which card numbers are looked for.
+DIGIT_GROUPS = re.compile(r"(?<![0-9A-Za-z])(?=[0-9](?:[\x20-]?[0-9]){12})[0-9]+(?:[\x20-][0-9]+)*(?![0-9A-Za-z])")
+#: Lengths of card numbers, the most common first, and the shortest group that they are written in.
+CARD_DIGITS = (16, 15, 14, 19, 18, 17, 13)
+CARD_GROUP = 3
 DIGIT = re.compile("[0-9]")
+GROUP = re.compile("[0-9A-Za-z]+")
 
 
 def luhn_digit(digits: str) -> str:
@@ -107,14 +113,39 @@ def _digits_into(text: str, digits: str) -> str:
     return DIGIT.sub(lambda _: next(new), text)
 
 
-def _card(text: str, key: bytes, undo: bool) -> str | None:
-    digits = "".join(DIGIT.findall(text))
-    if luhn_digit(digits[:-1]) != digits[-1]:
-        return None
-    body = _letters(digits[:-1], key, "card", undo)
+def _card(text: str, key: bytes, undo: bool) -> str:
+    body = _letters("".join(DIGIT.findall(text))[:-1], key, "card", undo)
     return _digits_into(text, body + luhn_digit(body))
 
 
+def _card_places(run: str) -> list[tuple[int, int]]:
+    """Start and end of the card numbers in neighbouring groups of digits.
+
+    Other numbers may stand beside a card, so every stretch of whole groups is
+    tried. Groups of one or two digits, as in tables, only count in the longest
+    stretch from the start, or any table would hold some right check digit.
+    """
+    groups = [m.span() for m in GROUP.finditer(run)]
+    sizes = [b - a for a, b in groups]
+    after = list(accumulate(sizes))
+    ends = {n: k for k, n in enumerate(after)}
+    longest = max((n for n in after if n <= max(CARD_DIGITS)), default=0)
+    taken, places = bytearray(len(groups)), []
+    for size in CARD_DIGITS:
+        for first, (start, _) in enumerate(groups):
+            before = after[first] - sizes[first]
+            last = ends.get(before + size, -1)
+            if last < first or any(taken[first : last + 1]):
+                continue
+            if min(sizes[first : last + 1]) < CARD_GROUP and (before, size) != (0, longest):
+                continue
+            digits = "".join(DIGIT.findall(run[start : groups[last][1]]))
+            if luhn_digit(digits[:-1]) == digits[-1]:
+                taken[first : last + 1] = b"\1" * (last + 1 - first)
+                places.append((start, groups[last][1]))
+    return sorted(places)
+
+
 def _iban(text: str, key: bytes, undo: bool) -> str | None:
     plain = text.replace(" ", "")
     if not 15 <= len(plain) <= 34 or iban_checks(plain[:2], plain[4:]) != plain[2:4]:
@@ -169,22 +200,45 @@ def pseudonymize(text: str, key: bytes, undo: bool = False) -> tuple[str, list[s
     """The text with its personal values exchanged, and their kinds in order.
 
     Card and account numbers need a right check digit, dates must exist, and
-    addresses must be in range; what fails stays as it is. New card and
-    account numbers have right check digits too. `undo` turns pseudonyms back.
+    addresses must be in range; what fails stays as it is, and the search goes
+    on after its first group. New card and account numbers have right check
+    digits too. `undo` turns pseudonyms back; where a pseudonym and a number
+    beside it happen to form another valid number, it can't tell them apart.
     """
     found: list[str] = []
-
-    def change(match: re.Match) -> str:
-        kind = match.lastgroup
-        new = _changed(kind, match[0], key, undo)
-        if new is None:
-            return match[0]
-        found.append(kind)
-        return new
-
     if "@" not in text and not DIGIT.search(text):
         return text, found
-    return PATTERN.sub(change, text), found
+    out, done, at = [], 0, 0
+
+    def add(kind: str, start: int, end: int, new: str) -> None:
+        nonlocal done
+        out.extend((text[done:start], new))
+        found.append(kind)
+        done = end
+
+    def add_cards(end: int) -> None:
+        for run in DIGIT_GROUPS.finditer(text, done, end):
+            for a, b in _card_places(run[0]):
+                add("card", run.start() + a, run.start() + b, _changed("card", run[0][a:b], key, undo))
+
+    while match := PATTERN.search(text, at):
+        kind, start = match.lastgroup, match.start()
+        at = GROUP.search(text, start).end()
+        for end in _ends(kind, match):
+            new = _changed(kind, text[start:end], key, undo)
+            if new is not None:
+                add_cards(start)
+                add(kind, start, end, new)
+                at = end
+                break
+    add_cards(len(text))
+    return "".join([*out, text[done:]]), found
+
+
+def _ends(kind: str, match: re.Match) -> list[int]:
+    """Where a value may end: an account number's last groups can be words or numbers that follow it."""
+    spaces = [i for i in range(match.start(), match.end()) if match.string[i] == " "] if kind == "iban" else []
+    return [match.end(), *reversed(spaces)]
 
 
 @lru_cache(maxsize=100_000)

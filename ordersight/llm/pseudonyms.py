@@ -163,17 +163,36 @@ def _ip(text: str, key: bytes, undo: bool) -> str | None:
     return ".".join(map(str, number.to_bytes(4, "big")))
 
 
-def _date(text: str, key: bytes, undo: bool) -> str | None:
-    year_first = text[4] == "-"
-    year, month, day = (text[:4], text[5:7], text[8:]) if year_first else (text[6:], text[3:5], text[:2])
+def _day_number(year: str, month: str, day: str) -> int | None:
+    """Days since the first date that has a pseudonym; None if there is no such date."""
     try:
         number = (date(int(year), int(month), int(day)) - FIRST_DAY).days
     except ValueError:
         return None
-    if not 0 <= number < DAYS:
+    return number if 0 <= number < DAYS else None
+
+
+def _date(text: str, key: bytes, undo: bool) -> str | None:
+    """Dates with slashes are read day first, or month first if that is no date.
+
+    The latter have days above 12. They are permuted among themselves, so that
+    their pseudonyms are read month first too.
+    """
+    if text[4] == "-":
+        number = _day_number(text[:4], text[5:7], text[8:])
+        return None if number is None else (FIRST_DAY + timedelta(days=permute(number, DAYS, key, "date", undo))).isoformat()
+    number = _day_number(text[6:], text[3:5], text[:2])
+    if number is not None:
+        new = FIRST_DAY + timedelta(days=permute(number, DAYS, key, "date", undo))
+        return f"{new.day:02d}{text[2]}{new.month:02d}{text[5]}{new.year:04d}"
+    number = _day_number(text[6:], text[:2], text[3:5]) if text[2] == text[5] == "/" else None
+    if number is None:
         return None
-    new = FIRST_DAY + timedelta(days=permute(number, DAYS, key, "date", undo))
-    return new.isoformat() if year_first else f"{new.day:02d}{text[2]}{new.month:02d}{text[5]}{new.year:04d}"
+    new = FIRST_DAY
+    while new.day <= 12:
+        number = permute(number, DAYS, key, "month-first date", undo)
+        new = FIRST_DAY + timedelta(days=number)
+    return f"{new.month:02d}/{new.day:02d}/{new.year:04d}"
 
 
 def _email(text: str, key: bytes, undo: bool) -> str:

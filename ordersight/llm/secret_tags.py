@@ -35,7 +35,7 @@ OUTSIDE, BEGIN, INSIDE = 0, 1, 2
 BETWEEN = b"\"'<>(){}[],;:="
 TOKEN = re.compile(r"""[^\x20\x09-\x0D"'<>(){}\[\],;:=]+""")
 _SPACED = bytes(32 if c in BETWEEN else c for c in range(256))
-MIXED = re.compile(r"[A-Za-z][^A-Za-z0-9]*[0-9]|[0-9][^A-Za-z0-9]*[A-Za-z]")
+LETTER = re.compile("[A-Za-z0-9]")
 WORD_SLOTS = 512
 SHAPES = 6 * 4 * 16
 FILE_KINDS = 4
@@ -47,6 +47,11 @@ KNOWN_WORDS = 500_000
 Span = tuple[int, int, str]
 
 
+def _place(span: Span) -> tuple[int, int]:
+    """Spans are sorted by start, then kind."""
+    return span[0], KINDS.index(span[2])
+
+
 def pattern_spans(text: str) -> list[Span]:
     """(start, end, kind) of all pattern matches that are long enough, by start, then kind."""
     found, lower = [], text.lower()
@@ -55,7 +60,7 @@ def pattern_spans(text: str) -> list[Span]:
     if "AKIA" in text:
         found += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(found, key=_place)
 
 
 def _shape(word: bytes) -> int:
@@ -130,9 +135,9 @@ def _taught_tags(text: str) -> np.ndarray:
 
 
 def _respelled(line: str, rng: np.random.Generator) -> str:
-    """The line with its first secret written anew in letters of both cases and digits."""
+    """The line with its first secret written anew in letters of both cases, half the time with digits."""
     a, b = _secrets(line)[0]
-    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"[: rng.choice([52, 62])])
     return line[:a] + "".join(rng.choice(letters, rng.integers(20, 65))) + line[b:]
 
 
@@ -179,20 +184,30 @@ def train(docs: DataFrame, rows: int = TRAINING_DOCS) -> crf.Chain | None:
 
 
 def _tagged_spans(text: str, tags: np.ndarray, known: list[Span]) -> list[Span]:
-    """Runs of tagged tokens that no known span touches and that hold both letters and digits."""
+    """Runs of tagged tokens that reach beyond the known spans."""
     tokens, spans = list(TOKEN.finditer(text)), []
     for i in np.flatnonzero(tags):
         if tags[i] == INSIDE and spans and spans[-1][2] == i - 1:
             spans[-1][1:] = [tokens[i].end(), i]
         else:
             spans.append([tokens[i].start(), tokens[i].end(), i])
-    free = [(a, b) for a, b, _ in spans if not any(a < e and s < b for s, e, _ in known)]
-    return [(a, b, "tagged") for a, b in free if MIXED.search(text, a, b)]
+    return [(a, b, "tagged") for a, b, _ in spans if not any(s <= a and b <= e for s, e, _ in known)]
+
+
+def _cut_secrets(text: str, known: list[Span]) -> list[Span]:
+    """Each pattern match that ends inside a token, up to the token's end, if letters or digits are left there.
+
+    A pattern stops at the first character outside its alphabet, but the
+    secret goes on.
+    """
+    rests = {(start, token.end()) for start, end, _ in known if (token := TOKEN.match(text, end)) and LETTER.search(text, end, token.end())}
+    return [(a, b, "tagged") for a, b in rests if not any(s <= a and b <= e for s, e, _ in known)]
 
 
 def find_secrets(texts: list[str], tagger: crf.Chain | None, words: Words | None = None) -> list[list[Span]]:
     """All spans of each text, by start: pattern matches, and what the tagger adds."""
     found = [pattern_spans(t) for t in texts]
+    found = [sorted(f + _cut_secrets(t, f), key=_place) if f else f for t, f in zip(texts, found, strict=True)]
     if tagger is None or not texts:
         return found
     features, counts, n_lines = token_features(texts, words)
@@ -200,7 +215,7 @@ def find_secrets(texts: list[str], tagger: crf.Chain | None, words: Words | None
     ends = np.concatenate([[0], np.cumsum(counts)])[np.concatenate([[0], np.cumsum(n_lines)])]
     for k in np.unique(np.searchsorted(ends, np.flatnonzero(tags), "right") - 1):
         added = _tagged_spans(texts[k], tags[ends[k] : ends[k + 1]], found[k])
-        found[k] = sorted(found[k] + added, key=lambda s: (s[0], KINDS.index(s[2])))
+        found[k] = sorted(found[k] + added, key=_place)
     return found
 
 

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersight.llm import line_quality, mixing, packing, secret_tags, simhash
 from ordersight.llm.common import stored, table
 
-#: Share of tokens for each language, and the size of the mixed corpus to the given one.
+#: Share of tokens for each language.
 LANGUAGE_MIXTURE = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
-GROWTH = 1.1
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +36,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of languages that fall short of their share of tokens; every document stays."""
     labelled = docs.selectExpr("doc_id", "lang as domain")
-    return mixing.use_rates(docs, mixing.document_rates(docs, labelled, LANGUAGE_MIXTURE, least=1.0, growth=GROWTH))
+    return mixing.use_rates(docs, mixing.document_rates(docs, labelled, LANGUAGE_MIXTURE, least=1.0))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

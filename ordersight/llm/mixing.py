@@ -31,6 +31,8 @@ SMOOTHING = 0.5
 STEPS = 24
 SAVE_EVERY = 4
 TOLERANCE = 1e-3
+#: How far the total may exceed what the domains' own tokens require, as repeated documents are partly of other domains.
+SPARE = 1.25
 
 
 def _class_of(share: Column) -> Column:
@@ -96,7 +98,7 @@ def _tokens_by_domain(rows: DataFrame, rate: str, n_domains: int) -> list[float]
     return [x or 0.0 for x in found]
 
 
-def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
+def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0) -> DataFrame:
     """Add `rate`, how often each document is to be used, at least `least` times.
 
     Minimises the squared differences between the expected tokens of the
@@ -104,17 +106,22 @@ def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0, growth:
     gradient step of one never overshoots: it moves a rate by the posteriors'
     mean of the relative misses, and then lifts it to `least`. Each step
     starts a little ahead, in the direction of the last one, which needs far
-    fewer steps; the fit ends when the misses no longer change. Targets are `weights` of all tokens times `growth`. A step
+    fewer steps; the fit ends when the misses no longer change. Targets are `weights` of all tokens. If every document must be used, the
+    total grows until domains with more than their share fit into it. A step
     reads the rates where they lie and brings one number for each domain to
     the driver; the rates are written out every few steps. Domains without
     tokens are left out.
     """
     at = stored(rows.withColumns({"rate": F.lit(1.0), "ahead": F.lit(1.0)}), "rates")
     own = _tokens_by_domain(at, "rate", len(weights))
-    targets = [w / (sum(weights) or 1.0) * sum(own) * growth for w in weights]
+    shares = [w / (sum(weights) or 1.0) for w in weights]
+    heavy = [k for k, s in enumerate(shares) if least and 0 < s * sum(own) < own[k]]
     last = [float("inf")] * len(own)
     for step in range(STEPS):
         now = _tokens_by_domain(at, "ahead", len(weights)) if step else own
+        needed = max([sum(own), *(now[k] / shares[k] for k in heavy)])
+        total = min(needed, SPARE * max([sum(own), *(own[k] / shares[k] for k in heavy)]))
+        targets = [s * total for s in shares]
         miss = [(n - t) / o if o else 0.0 for n, t, o in zip(now, targets, own, strict=True)]
         if max((abs(m - n) for m, n in zip(miss, last, strict=True)), default=0.0) < TOLERANCE:
             break
@@ -128,7 +135,7 @@ def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0, growth:
     return at.drop("ahead")
 
 
-def document_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0, growth: float = 1.0) -> DataFrame:
+def document_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], least: float = 0.0) -> DataFrame:
     """(doc_id, n_tokens, look, posteriors, rate) of every row of `docs`, for target weights by domain.
 
     Repeated rows get equal rates. Empty texts have no tokens and so no effect
@@ -136,7 +143,7 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, f
     the classes of a text, on which its posteriors and rate depend alone.
     """
     classes = stored(text_classes(docs), "text-classes")
-    return fit_rates(domain_posteriors(classes, labelled, list(targets)), list(targets.values()), least, growth)
+    return fit_rates(domain_posteriors(classes, labelled, list(targets)), list(targets.values()), least)
 
 
 def use_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How this vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_PIECES = 100_000
-LEAST_GROUPS = 4
+LEAST_GROUPS = 1
 
 
 def encoder(folder: str) -> tiktoken.Encoding:

@@ -117,7 +117,7 @@ def _ask(shares: int):
     return run
 
 
-def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_words: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_words: int, seed: int, shares: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Gibbs sampling of the tables in all restaurants, averaged over samples.
 
     A cell is a word in a context, with `count` customers. In each sweep one
@@ -125,12 +125,15 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_wo
     proportion to the parent's probability of the word, else at one of the
     word's tables. With a discount of one half, the customer sat alone with
     chance (t - 1) / (2c - t - 1) at c customers and t tables. Tables start
-    near their expected number. The words of a share are a random part of all
-    words, so totals over the share stand in the proportions of the whole.
+    near their expected number. The words are one of `shares` random parts of
+    all words. All weights are therefore those of the whole divided by the
+    number of shares; a cell's own tables are known, not sampled, and count
+    by that part alone.
     Returns the mean tables of each cell, and each word's mean customers and
     tables in the parent.
     """
     rng = np.random.default_rng(seed)
+    parent_strength = PARENT_STRENGTH / shares
     c = count.astype(np.float64)
     tables = np.minimum(c, 1.0)
     top = np.minimum(np.bincount(word, tables, n_words), 1.0)
@@ -140,9 +143,10 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_wo
 
     def weights(parent: np.ndarray, alone: np.ndarray | float) -> np.ndarray:
         """How strongly a new table is drawn, for each cell."""
-        uniform = (PARENT_STRENGTH + top.sum() / 2) / (n_words + 1)
+        uniform = (parent_strength + top.sum() / 2) / (n_words + 1 / shares)
         chance = np.maximum(parent[word] - top[word] / 2 - alone, 0) + uniform
-        return (STRENGTH + np.bincount(context, tables, CONTEXTS)[context] / 2) * chance / (PARENT_STRENGTH + parent.sum())
+        seats = np.bincount(context, tables, CONTEXTS)[context] - tables * (1 - 1 / shares)
+        return (STRENGTH / shares + seats / 2) * chance / (parent_strength + parent.sum())
 
     for _ in range(10):
         new = weights(np.bincount(word, tables, n_words), 0.0)
@@ -158,7 +162,7 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_wo
         top = np.minimum(np.maximum(top, parent > 0), parent)
         alone = (parent > 1) & (rng.random(n_words) * np.maximum(2 * parent - top - 1, 1) < top - 1)
         top -= alone
-        new = (PARENT_STRENGTH + top.sum() / 2) / (n_words + 1)
+        new = (parent_strength + top.sum() / 2) / (n_words + 1 / shares)
         top += (parent > 1) & (rng.random(n_words) * (new + parent - 1 - top / 2) < new)
         if sweep >= BURN_IN:
             for total, value in zip(sums, (tables, parent, top), strict=True):
@@ -166,7 +170,7 @@ def sample_tables(word: np.ndarray, context: np.ndarray, count: np.ndarray, n_wo
     return sums[0], sums[1], sums[2]
 
 
-def _seat(asked: pa.Table) -> pa.Table:
+def _seat(asked: pa.Table, shares: int) -> pa.Table:
     """Merge what blocks ask of one share, seat its customers, and answer every block in its own order.
 
     A row without block has the share's totals.
@@ -180,7 +184,7 @@ def _seat(asked: pa.Table) -> pa.Table:
     of_word, context = cells // CONTEXTS, cells % CONTEXTS
     held = count > 0
     known, known_word = np.unique(of_word[held], return_inverse=True)
-    tables, parent, top = sample_tables(known_word, context[held], count[held], len(known), int(rows[0]["share"]))
+    tables, parent, top = sample_tables(known_word, context[held], count[held], len(known), int(rows[0]["share"]), shares)
     excess, total, shared = np.zeros(len(cells), np.float32), np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.float32)
     excess[held] = count[held] - tables / 2
     total[:] = np.bincount(of_word, count, len(hashes))
@@ -283,7 +287,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     shares = int(-(-(blocks.agg(F.sum("n_words")).first()[0] or 1) // SHARE_WORDS))
     asked = blocks.mapInArrow(_ask(shares), "share long, block long, words binary, cells binary, contexts binary, counts binary")
     answer = "share long, block long, totals binary, excess binary, shared binary"
-    seated = stored(asked.groupBy("share").applyInArrow(_seat, answer), "seat-counts")
+    seated = stored(asked.groupBy("share").applyInArrow(lambda part: _seat(part, shares), answer), "seat-counts")
     score = _score(_totals(seated), shares)
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     scored = blocks.groupBy("block").cogroup(seated.where("block is not null").groupBy("block")).applyInArrow(score, result)

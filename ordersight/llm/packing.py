@@ -13,23 +13,40 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ordersight.llm.common import stored, text_slices
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
-VOCABULARY = "byte_bpe_50k.tiktoken"
+VOCABULARY = "byte_bpe_50k"
+#: Texts that are one token each, though no word of the vocabulary.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How this vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP_PIECES = 100_000
 LEAST_GROUPS = 1
 
 
-def encoder(folder: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer whose ranks lie in a folder."""
-    with (Path(folder) / VOCABULARY).open("rb") as lines:
+def encoder(folder: str) -> Callable[[str], np.ndarray]:
+    """The token ids of a text, by the byte-level tokenizer whose files lie in a folder.
+
+    White space of a million characters or so is too long for the fast
+    encoder; a text that holds it is encoded by the slower one, which gives
+    the same ids.
+    """
+    with (Path(folder) / f"{VOCABULARY}.tiktoken").open("rb") as lines:
         ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding(VOCABULARY, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all", disallowed_special=())
+        except ValueError:
+            slow = Tokenizer.from_file(str(Path(folder) / f"{VOCABULARY}.json"))
+            return np.array(slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    return encode
 
 
 def pieces(length: int, limit: int = SEQUENCE_TOKENS) -> list[tuple[int, int]]:
@@ -110,7 +127,7 @@ def _cut(folder: str, limit: int) -> Callable[[Iterable], Iterator]:
         for part, texts in text_slices(batches):
             rows, out = [], []
             for row, text in enumerate(texts):
-                ids = np.append(encode.encode_to_numpy(text, disallowed_special=()), END_ID).astype("<u4")
+                ids = np.append(encode(text), END_ID).astype("<u4")
                 for number, (start, length) in enumerate(pieces(len(ids), limit)):
                     rows.append(row)
                     out.append((number, start, length, crc32(ids[start : start + length].tobytes())))

@@ -6,11 +6,26 @@ Each takes a session and the folder that holds the tables.
 from __future__ import annotations
 
 import os
+import secrets
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.llm import boosted_rules, chat, line_quality, mixing, packing, pitman_yor, pseudonyms, rotation_codes, secret_tags, simhash
+from ordersight.llm import (
+    boosted_rules,
+    chat,
+    contiguous_shards,
+    line_quality,
+    merkle_manifest,
+    mixing,
+    packing,
+    periodic_runs,
+    pitman_yor,
+    pseudonyms,
+    rotation_codes,
+    secret_tags,
+    simhash,
+)
 from ordersight.llm.common import id_remainder, table
 
 #: Share of training tokens for each language and quality.
@@ -24,7 +39,8 @@ MIXTURE = {
     "fr poor": 0.01,
     "es poor": 0.01,
 }
-PSEUDONYM_SECRET = "ordersight"
+#: The environment variable that holds the key of pseudonyms.
+PSEUDONYM_KEY = "PSEUDONYM_KEY"
 TEST_SPLIT, TEST_REMAINDER = 3, 1
 
 
@@ -76,8 +92,14 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of their format."""
-    return pseudonyms.pseudonymize_documents(table(spark, folder, "documents"), PSEUDONYM_SECRET)
+    """Every document with its personal numbers, dates and addresses replaced by pseudonyms of their format.
+
+    The key comes from the environment. Without one, each run draws its own:
+    equal values are then linked within the run only, and nobody can turn them
+    back.
+    """
+    key = os.environ.get(PSEUDONYM_KEY) or secrets.token_hex(32)
+    return pseudonyms.pseudonymize_documents(table(spark, folder, "documents"), key)
 
 
 def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +116,39 @@ def line_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(id_remainder("doc_id", TEST_SPLIT) == TEST_REMAINDER, F.lit(False))
     scored = line_quality.score_documents(docs, line_quality.train(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document and its slot there, shards being nearly equal in bytes."""
+    placed = contiguous_shards.assign_shards(table(spark, folder, "documents"))
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """How many runs of repeated words every document has, its longest one, and digests of all and of the text without them."""
+    found = periodic_runs.repeated_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("less"), r.start.alias("start"), r.period.alias("period"))))
+    found = found.withColumn("longest", longest)
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", r.start, r.length, r.period))
+    length = -F.col("longest.less")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.start").alias("start"),
+        length.alias("length"),
+        F.col("longest.period").alias("period"),
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def received_rows_report(docs: DataFrame, received: Column) -> DataFrame:
+    """Prove every document's place in the manifest, and check its digest as received against the root."""
+    manifest = merkle_manifest.build_manifest(docs.withColumn("received", received), ["received"])
+    proven = merkle_manifest.add_proofs(manifest, manifest.leaves)
+    root, folded = F.lit(manifest.root).cast("string"), merkle_manifest.fold("received")
+    beside = F.array_join(F.transform("siblings", lambda s: F.concat(s.left, s.right)), "")
+    proven = proven.select("doc_id", "leaf", "subroot", root.alias("root"), merkle_manifest.digest(beside).alias("proof_sha256"), folded.alias("folded_root"))
+    return proven.withColumn("verified", F.col("folded_root") == F.col("root"))

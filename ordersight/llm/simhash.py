@@ -42,15 +42,20 @@ def _fingerprint_batches(shingle_words: int) -> Callable[[Iterable], Iterator]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_slices(batches):
             found = pa.array([fingerprint(t, shingle_words) for t in texts], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), found], ["doc_id", "fingerprint"])
+            columns = [part.column("doc_id"), part.column("text_key"), found]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "fingerprint"])
 
     return run
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fingerprint) of every document, computed where its text is read."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(_fingerprint_batches(shingle_words), "doc_id long, fingerprint long")
+    """(doc_id, text_key, fingerprint) of every document, computed where its text is read; `text_key` is a hash of the text."""
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _text_key(), F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(_fingerprint_batches(shingle_words), "doc_id long, text_key long, fingerprint long")
+
+
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_key")
 
 
 def _segments(max_distance: int) -> list[int]:
@@ -92,9 +97,21 @@ def close_pairs(values: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFram
     )
 
 
-def near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Every row's doc_id, text_key and fingerprint, its group as a fingerprint, and the group's smallest doc_id."""
+    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
+    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    linked = connected_components(close_pairs(values.select("fingerprint"), max_distance))
+    linked = linked.withColumnRenamed("node", "fingerprint")
+    groups = linked.join(values, "fingerprint")
+    least = groups.groupBy("component").agg(F.min("first_id").alias("group_id"))
+    values = values.join(linked, "fingerprint", "left").join(least, "component", "left")
+    group = F.coalesce("component", "fingerprint").alias("group")
+    values = values.select("fingerprint", group, F.coalesce("group_id", "first_id").alias("component_id"))
+    return prints.join(values, "fingerprint")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row of `docs`.
 
     `component_id` is the smallest doc_id that links reach. Documents with one
@@ -104,26 +121,19 @@ def near_duplicates(
     as empty; repeated rows come back as often as they came; an empty table
     gives an empty result. Other columns are not read.
     """
-    prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    values = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    linked = connected_components(close_pairs(values.select("fingerprint"), max_distance))
-    linked = linked.withColumnRenamed("node", "fingerprint")
-    groups = linked.join(values, "fingerprint")
-    least = groups.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    values = values.join(linked, "fingerprint", "left").join(least, "component", "left")
-    values = values.select("fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(values, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
-def one_of_each_group(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
+def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, all columns unchanged.
 
-    Of several rows with this id one stays. Rows without doc_id can't be told
-    apart by id and all stay.
+    Rows without doc_id come last in their group. Rows that share an id but
+    are in different groups all count; of repeated rows one stays. Null texts
+    count as empty; an empty table gives none.
     """
-    found = near_duplicates(docs, shingle_words, max_distance)
-    first = found.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id is null"))
+    row = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_key")
+    first = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(row).alias("row"))
+    first = first.select(F.col("row.doc_id").alias("first_id"), F.col("row.text_key").alias("first_key"))
+    keyed = docs.select("*", F.col("doc_id").alias("kept_id"), _text_key().alias("kept_key"))
+    same = F.col("kept_id").eqNullSafe(F.col("first_id")) & (F.col("kept_key") == F.col("first_key"))
+    return keyed.join(first, same, "left_semi").dropDuplicates(["kept_id", "kept_key"]).select(*(keyed[c] for c in docs.columns))

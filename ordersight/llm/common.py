@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.session import run_folder
+from ordersight.session import run_folder, shared_folder
 
 SLICE_CHARS = 4_000_000
 
@@ -29,6 +29,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Range-partition and sort rows, and store them with their partition's number as `_part`.
+
+    The input is read twice, once to choose the ranges, so it should be stored.
+    """
+    shared_folder(df.sparkSession)
+    fixed = df.repartitionByRange(*columns).sortWithinPartitions(*columns).checkpoint(eager=True)
+    return fixed.withColumn("_part", F.spark_partition_id())
+
+
 def id_remainder(column: str, modulus: int) -> Column:
     """crc32 of an id written as text, modulo `modulus`: a fixed, order-free split of rows."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % modulus

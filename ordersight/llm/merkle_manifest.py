@@ -16,9 +16,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.llm.common import stored
+from ordersight.llm.common import in_ranges, stored
 from ordersight.operators.checks import union_all
-from ordersight.operators.distribution import earlier, in_ranges
+from ordersight.operators.distribution import earlier
 from ordersight.operators.star import sequence_ids
 
 CHILDREN = 16
@@ -150,8 +150,9 @@ def add_proofs(manifest: Manifest, requests: DataFrame) -> DataFrame:
     Siblings are given from the leaf upwards, one (left, right) pair of texts
     for each step. Leaves with the same parent go down together.
     """
-    paths = requests.select("tree").distinct()
-    paths = paths.withColumns({"digest": F.lit(manifest.root), "path": F.array().cast(SEGMENTS)})
+    # Depends on a column, so that it isn't taken for a constant and the join on it stays one on equal digests.
+    root = F.when(F.col("tree").isNotNull(), F.lit(manifest.root))
+    paths = requests.select("tree").distinct().withColumns({"digest": root, "path": F.array().cast(SEGMENTS)})
     for k in reversed(range(len(manifest.top.levels))):
         paths = _descend(paths, manifest.top.levels[k], _digit("tree", k))
     heights = manifest.sources.roots.select("tree", "height")

@@ -47,6 +47,21 @@ def truncate_to_int(c: Column | str) -> Column:
     return col.try_cast("int")
 
 
+def order_key(c: Column | str) -> Column:
+    """A whole number that orders finite doubles as they are: their exponent and fraction bits, with their sign.
+
+    Different values have different keys, and 0.0 and -0.0 have the key 0.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    size, two = F.abs(col), F.lit(2.0)
+    near = F.floor(F.log2(size)).cast("int")
+    near = near - (size < F.pow(two, near)).cast("int")
+    exponent = F.greatest(near + (size / 2 >= F.pow(two, near)).cast("int"), F.lit(-1022))
+    fraction = (size / F.pow(two, exponent) * F.lit(2.0**52)).cast("long")
+    key = F.coalesce((exponent + 1022).cast("long") * F.lit(2**52) + fraction, F.lit(0))
+    return F.when(col.isNotNull(), F.when(col < 0, -key).otherwise(key))
+
+
 def shortest_text(c: Column | str, digits: int) -> Column:
     """Decimal text of a value rounded half to even to `digits` decimals.
 

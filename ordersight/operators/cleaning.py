@@ -211,50 +211,48 @@ class CleaningStatistics:
         return spark.createDataFrame([self.as_dict()], STATISTICS_SCHEMA)
 
 
-#: The columns whose values the statistics describe.
-FITTED_COLUMNS = ("courier_age", "courier_rating", "delivery_minutes", "traffic", "weather")
+#: The columns whose values the statistics describe: numbers with the quantile taken, and texts.
+FITTED_QUANTILES = {"courier_age": 0.5, "courier_rating": 0.5, "delivery_minutes": CAP_QUANTILE}
+FITTED_TEXTS = ("traffic", "weather")
+FITTED_COLUMNS = (*FITTED_QUANTILES, *FITTED_TEXTS)
 
 
-def fit_ruled(lines: DataFrame, approximate: bool = False) -> tuple[CleaningStatistics, DataFrame]:
-    """Statistics of the lines that no rule drops, and the drop funnel of all, in one pass.
+def fit_ruled(
+    lines: DataFrame, approximate: bool = False, columns: Sequence[str] = FITTED_COLUMNS
+) -> tuple[CleaningStatistics, DataFrame]:
+    """Statistics of the lines that no rule drops, and the drop funnel of all.
 
-    Expects coerced lines with the rule number of `with_drop_rule`. Medians
-    and the cap lie between the two nearest values. With `approximate` they
-    come from quantile sketches with a rank error of 0.001.
+    Expects coerced lines with the rule number of `with_drop_rule`. Only the
+    named columns are fitted; the others' statistics are None. Medians and the
+    cap lie between the two nearest values. With `approximate` they come from
+    quantile sketches with a rank error of 0.001, in a pass of their own.
     """
     keep = F.col("_rule") == F.lit(0)
-    rows = lines.select("_rule", *(F.when(keep, F.col(c)).alias(c) for c in FITTED_COLUMNS))
-    if approximate:
-        sketch = lambda c, q: F.percentile_approx(c, q, APPROX_ACCURACY).cast("double")
-        found = rows.agg(
-            *funnel_aggregates(),
-            sketch("courier_age", 0.5).alias("age_median"),
-            sketch("courier_rating", 0.5).alias("rating_median"),
-            F.mode("traffic", True).alias("traffic_mode"),
-            F.mode("weather", True).alias("weather_mode"),
-            sketch("delivery_minutes", CAP_QUANTILE).alias("p99_minutes"),
-        ).first()
-        values = found.asDict()
-        summary = {k: values.pop(k) for k in list(values) if k.startswith("_")}
-        return CleaningStatistics(**values), funnel_rows(lines.sparkSession.createDataFrame([summary]))
-    counts = value_counts(rows, ["_rule", *FITTED_COLUMNS])
-    middle = quantiles(counts, {"courier_age": 0.5, "courier_rating": 0.5, "delivery_minutes": CAP_QUANTILE})
-    common = modes(counts)
+    rows = lines.select("_rule", *(F.when(keep, F.col(c)).alias(c) for c in columns))
+    wanted = {c: q for c, q in FITTED_QUANTILES.items() if c in columns}
+    counts = value_counts(rows, ["_rule", *(c for c in columns if c in FITTED_TEXTS or not approximate)])
+    found = {}
+    if wanted and approximate:
+        found = rows.agg(*(F.percentile_approx(c, q, APPROX_ACCURACY).cast("double").alias(c) for c, q in wanted.items())).first().asDict()
+    elif wanted:
+        found = quantiles(counts, wanted)
+    if set(columns) & set(FITTED_TEXTS):
+        found |= modes(counts)
     stats = CleaningStatistics(
-        age_median=middle["courier_age"],
-        rating_median=middle["courier_rating"],
-        traffic_mode=common.get("traffic"),
-        weather_mode=common.get("weather"),
-        p99_minutes=middle["delivery_minutes"],
+        age_median=found.get("courier_age"),
+        rating_median=found.get("courier_rating"),
+        traffic_mode=found.get("traffic"),
+        weather_mode=found.get("weather"),
+        p99_minutes=found.get("delivery_minutes"),
     )
     charged = lambda rule: F.coalesce(F.sum(F.when(rule, F.col("n"))), F.lit(0))
     drops = [charged(F.col("number") == i + 1).alias(f"_drop{i + 1}") for i in range(len(DROP_RULES))]
     return stats, funnel_rows(counts.where("name = '_rule'").agg(charged(F.lit(True)).alias("_rows"), *drops))
 
 
-def fit_statistics(survivors: DataFrame, approximate: bool = False) -> CleaningStatistics:
-    """The statistics of surviving rows, computed eagerly."""
-    return fit_ruled(coerce_numeric(survivors).withColumn("_rule", F.lit(0)), approximate)[0]
+def fit_statistics(survivors: DataFrame, approximate: bool = False, columns: Sequence[str] = FITTED_COLUMNS) -> CleaningStatistics:
+    """The statistics of surviving rows, computed eagerly; those of columns not named are None."""
+    return fit_ruled(coerce_numeric(survivors).withColumn("_rule", F.lit(0)), approximate, columns)[0]
 
 
 def cleaning_statistics(survivors: DataFrame, approximate: bool = False) -> DataFrame:

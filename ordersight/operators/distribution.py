@@ -1,30 +1,25 @@
-"""Exact positions, quantiles and modes of columns with any number of distinct values.
+"""Exact quantiles and modes of columns with any number of distinct values.
 
-Rows are placed in range partitions that are stored, so that a row's position
-follows from its own partition and the totals of the partitions before it. No
-task ever holds all values of a column.
+Equal values are counted first. A quantile is then found by its leading bits:
+one job counts the values of each prefix, the next looks only into the prefix
+that holds the quantile, so a few jobs suffice for any table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from math import ceil, floor
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordersight.functions.numbers import order_key
 from ordersight.session import shared_folder
 
-
-def in_ranges(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Range-partition and sort rows, and store them with their partition's number as `_part`.
-
-    The input is read twice, once to choose the ranges, so it should be stored.
-    """
-    shared_folder(df.sparkSession)
-    fixed = df.repartitionByRange(*columns).sortWithinPartitions(*columns).checkpoint(eager=True)
-    return fixed.withColumn("_part", F.spark_partition_id())
+#: Two to this power bounds the prefixes of one column that a job counts, but for one more.
+PREFIX_BITS = 12
 
 
 def earlier(total: str, order: str, within: Sequence[str] = ()) -> Column:
@@ -56,28 +51,56 @@ def modes(counts: DataFrame) -> dict[str, str]:
     return {r["name"]: r["best"]["text"] for r in counts.where("text is not null").groupBy("name").agg(best).collect()}
 
 
+class Range(NamedTuple):
+    """Keys of one column among which some of its values, by their places in order, are sought."""
+
+    name: str
+    low: int
+    high: int
+    before: int
+
+
+def _values_at(counts: DataFrame, ranges: dict[Range, set[int]]) -> dict[tuple[str, int], float]:
+    """The values at the places sought in each range, places counted from 0 over the whole column."""
+    found: dict[tuple[str, int], float] = {}
+    while ranges:
+        buckets = None
+        for number, held in enumerate(ranges):
+            shift = max(0, (held.high - held.low).bit_length() - PREFIX_BITS)
+            here = (F.col("name") == held.name) & F.col("key").between(held.low, held.high)
+            bucket = F.struct(F.lit(number).alias("range"), F.shiftright("key", shift).alias("prefix"))
+            buckets = F.when(here, bucket) if buckets is None else buckets.when(here, bucket)
+        rows = counts.select(buckets.alias("bucket"), "key", "number", "n").where("bucket is not null")
+        ends = [F.min("key").alias("low"), F.max("key").alias("high"), F.min("number").alias("number"), F.sum("n").alias("n")]
+        narrower: dict[Range, set[int]] = {}
+        known = list(ranges.items())
+        before = [held.before for held in ranges]
+        for row in sorted(rows.groupBy("bucket").agg(*ends).collect(), key=lambda r: tuple(r["bucket"])):
+            number = row["bucket"]["range"]
+            held, places = known[number]
+            start, before[number] = before[number], before[number] + row["n"]
+            inside = {place for place in places if start <= place < before[number]}
+            if row["low"] == row["high"]:
+                found |= {(held.name, place): row["number"] for place in inside}
+            elif inside:
+                narrower[Range(held.name, row["low"], row["high"], start)] = inside
+        ranges = narrower
+    return found
+
+
 def quantiles(counts: DataFrame, wanted: Mapping[str, float]) -> dict[str, float | None]:
-    """A quantile of each wanted column, between the two nearest values; None for a column without values."""
-    counts = counts.where(F.col("name").isin(list(wanted))).select("name", "number", "n")
-    sizes = {r["name"]: r["size"] for r in counts.groupBy("name").agg(F.sum("n").alias("size")).collect()}
-    if not sizes:
-        return dict.fromkeys(wanted)
-    places, start = {}, 0
-    for name in sorted(sizes):
-        places[name] = (start, (sizes[name] - 1) * wanted[name])
-        start += sizes[name]
-    sought = F.array(*(F.lit(s + end(at)).cast("long") for s, at in places.values() for end in (floor, ceil)))
-
-    placed = in_ranges(counts, ["name", "number"])
-    parts = placed.groupBy("_part").agg(F.sum("n").alias("_held")).select("_part", "_held", earlier("_held", "_part").alias("_before"))
-    parts = parts.where(F.exists(sought, lambda k: (k >= F.col("_before")) & (k < F.col("_before") + F.col("_held"))))
-    upto = Window.partitionBy("_part").orderBy("name", "number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = placed.join(F.broadcast(parts), "_part").withColumn("_upto", F.col("_before") + F.sum("n").over(upto))
-    hit = F.filter(F.array_distinct(sought), lambda k: (k >= F.col("_upto") - F.col("n")) & (k < F.col("_upto")))
-    values = {r["place"]: r["number"] for r in rows.select("number", F.explode(hit).alias("place")).collect()}
-
-    def between(start: int, at: float) -> float:
-        low, high = values[start + floor(at)], values[start + ceil(at)]
+    """A quantile of each wanted column, between the two nearest values; None for a column without values.
+
+    Takes at most seven jobs, and two if few values lie close together.
+    """
+    counts = counts.where(F.col("name").isin(list(wanted))).select("name", "number", order_key("number").alias("key"), "n")
+    sizes = counts.groupBy("name").agg(F.min("key").alias("low"), F.max("key").alias("high"), F.sum("n").alias("size")).collect()
+    places = {r["name"]: (r["size"] - 1) * wanted[r["name"]] for r in sizes}
+    sought = {Range(r["name"], r["low"], r["high"], 0): {end(places[r["name"]]) for end in (floor, ceil)} for r in sizes}
+    values = _values_at(counts, sought)
+
+    def between(name: str, at: float) -> float:
+        low, high = values[name, floor(at)], values[name, ceil(at)]
         return low if low == high else (ceil(at) - at) * low + (at - floor(at)) * high
 
-    return {name: between(*places[name]) if name in places else None for name in wanted}
+    return {name: between(name, places[name]) if name in places else None for name in wanted}

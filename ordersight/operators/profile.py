@@ -124,12 +124,17 @@ def quantile_value(df: DataFrame, column: str, q: float, approximate: bool = Fal
 def profile_outliers(df: DataFrame, column: str = "delivery_minutes", q: float = 0.99, approximate: bool = False) -> DataFrame:
     """The q-quantile of a column and the number of rows strictly above it.
 
-    Two passes: the quantile first, then a count against it as a constant.
+    The exact quantile and the number are both read from stored counts of
+    equal values; an approximate one takes a second pass for the number.
     """
-    cap = quantile_value(df, column, q, approximate)
-    c = F.col(column)
-    above = F.count_if(c > F.lit(cap)) if cap is not None else F.lit(0).cast("long")
-    return df.agg(F.lit(cap).cast("double").alias("p99_minutes"), above.alias("rows_above"))
+    if approximate:
+        cap, rows = quantile_value(df, column, q, approximate), df.select(F.col(column).alias("number"), F.lit(1).alias("n"))
+    else:
+        rows = value_counts(df, [column])
+        cap = quantiles(rows, {column: q})[column]
+    cap_used = F.lit(cap).cast("double")
+    above = F.coalesce(F.sum(F.when(F.col("number") > cap_used, F.col("n"))), F.lit(0)).cast("long")
+    return rows.agg(cap_used.alias("p99_minutes"), above.alias("rows_above"))
 
 
 def odd_white_space(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,12 +1,10 @@
 """Dimensional modelling: first-seen rows, dense surrogate ids, lookups, the fact.
 
 "First" always means smallest `row_seq`, so results do not depend on how the
-input is partitioned or ordered. Deduplication is a partial aggregation
-(`min_by` per key, combined map-side), so a key holding a third of all rows
-still leaves each task one buffer per key. Dense ids are numbered without a
-single-partition window over an unbounded key set: the distinct keys of all
-dimensions are range-partitioned on their first `row_seq`, checkpointed, and
-each partition adds the row counts of the partitions before it.
+input is partitioned or ordered. A dimension's members are found by a partial
+aggregation, so a key holding a third of all rows still leaves each task one
+buffer per key. Dense ids are numbered by stretches of `row_seq`, so no task
+holds all members.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,22 +20,30 @@ from ordersight.functions.calendar import day_name, is_weekend, month_name
 from ordersight.functions.geo import geo_key
 from ordersight.functions.numbers import round_half_even
 from ordersight.functions.text import strip_white_space
-from ordersight.operators.distribution import earlier, in_ranges
+from ordersight.operators.distribution import earlier
 from ordersight.schemas import STAR_SCHEMAS
 from ordersight.session import shared_folder
+from ordersight.sources.tables import stored
+
+#: Positions in the export whose rows are numbered together.
+STRETCH = 1_000_000
 
 
 def dedupe_first(df: DataFrame, keys: Sequence[Column | str], order_by: str = "row_seq") -> DataFrame:
-    """Keep the whole row with the smallest `order_by` for each key.
+    """Keep the whole row with the smallest `order_by`, a unique column, for each key.
 
     Keys may be expressions (such as a stripped id); they are not added to the
-    output. Nulls in keys group together.
+    output. Nulls in keys group together. Only keys and positions are
+    compared. The positions of later rows are stored, so that Spark knows
+    their size, and these rows are then left out where the table is read.
     """
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    named = [k.alias(f"_k{i}") for i, k in enumerate(key_cols)]
-    cols = df.columns
-    best = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col(order_by)).alias("_row")
-    return df.groupBy(*named).agg(best).select("_row.*")
+    rows = df.select(*(k.alias(f"_k{i}") for i, k in enumerate(key_cols)), F.col(order_by).alias("_at"))
+    firsts = rows.groupBy(*(F.col(f"_k{i}").alias(f"_f{i}") for i in range(len(key_cols))))
+    firsts = firsts.agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    same = [F.col(f"_k{i}").eqNullSafe(F.col(f"_f{i}")) for i in range(len(key_cols))]
+    later = stored(rows.join(firsts, same).where("_at > _first").select("_at"), "later-rows")
+    return df.join(later, F.col(order_by) == F.col("_at"), "left_anti")
 
 
 def dedupe_orders(raw: DataFrame) -> DataFrame:
@@ -46,30 +52,21 @@ def dedupe_orders(raw: DataFrame) -> DataFrame:
 
 
 def sequence_ids(keys: DataFrame, order_col: str, id_col: str, within: str | None = None) -> DataFrame:
-    """Number rows 1..N with no gaps in ascending order of a unique column.
-
-    With `within`, rows are numbered apart for each value of that column, of
-    which there should be few. The keys are range-partitioned, sorted and
-    stored, which fixes the partitions even if executors are lost. Each row's
-    id is then its position in its partition plus the number of rows in earlier
-    partitions; that table has one row per partition and value of `within`, and
-    is broadcast.
+    """Number rows 1..N with no gaps in ascending order of a unique column of whole numbers.
+
+    With `within`, rows are numbered apart for each value of that column. Rows
+    are numbered in stretches of the order column, each of a bounded number of
+    rows, and go on from the count of rows in earlier stretches. The keys are
+    read twice, so they should be stored.
     """
-    order = [within, order_col] if within else [order_col]
-    placed = in_ranges(keys, order).select(
-        "*",
-        (F.col(within) if within else F.lit(0)).alias("_group"),
-        F.monotonically_increasing_id().alias("_mono"),
-    )
-    counts = placed.groupBy("_part", "_group").agg(F.count(F.lit(1)).alias("_n"))
-    offset = earlier("_n", "_part", ["_group"]) - earlier("_n", "_group", ["_part"])
-    offsets = counts.select("_part", "_group", offset.alias("_offset")).checkpoint(eager=True)
-    position = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return (
-        placed.join(F.broadcast(offsets), ["_part", "_group"])
-        .withColumn(id_col, (F.col("_offset") + position + F.lit(1)).cast("long"))
-        .drop("_part", "_group", "_mono", "_offset")
-    )
+    group = F.col(within) if within else F.lit(0)
+    placed = keys.withColumns({"_group": group, "_stretch": F.floor(F.col(order_col) / STRETCH)})
+    held = placed.groupBy("_group", "_stretch").agg(F.count(F.lit(1)).alias("_n"))
+    held = held.select("_group", "_stretch", earlier("_n", "_stretch", ["_group"]).alias("_offset"))
+    position = F.row_number().over(Window.partitionBy("_group", "_stretch").orderBy(order_col))
+    numbered = placed.withColumn("_position", position).join(held, ["_group", "_stretch"])
+    numbered = numbered.withColumn(id_col, (F.col("_offset") + F.col("_position")).cast("long"))
+    return numbered.drop("_group", "_stretch", "_position", "_offset")
 
 
 def row_seq_at(df: DataFrame, position: int) -> int | None:

@@ -17,6 +17,7 @@ from ordersight.functions.text import strip_white_space
 from ordersight.operators import checks, cleaning, star
 from ordersight.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, RAW_SCHEMA, STAR_TABLES
 from ordersight.sources import warehouse
+from ordersight.sources.tables import spread
 
 log = logging.getLogger(__name__)
 
@@ -47,14 +48,13 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, approxim
     With `approximate`, medians and the cap come from quantile sketches (rank
     error 0.001), which saves the jobs that look up exact ones.
     """
-    raw = raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
+    raw = spread(raw.select(*[F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields]))
     ruled = cleaning.with_drop_rule(cleaning.standardize_text(raw))
     coerced = cleaning.coerce_numeric(ruled, ["courier_age", "courier_rating", "delivery_minutes"])
     stats, funnel = cleaning.fit_ruled(coerced, approximate)
-    funnel = write_table(funnel.coalesce(1), f"{output_path}_funnel")
+    funnel = write_table(funnel, f"{output_path}_funnel")
     write_table(stats.as_table(spark).coalesce(1), f"{output_path}_statistics")
     log.info("cleaning statistics: %s", stats.as_dict())
-    log.info("drop funnel: %s", {r.rule: r.rows_dropped for r in funnel.collect()})
     survivors = cleaning.surviving_rows(raw)
     cleaned = write_table(cleaning.clean_surviving(survivors, stats), output_path)
     return CleaningRun(cleaned=cleaned.select(*[F.col(f.name) for f in CLEANED_SCHEMA.fields]), funnel=funnel, statistics=stats)

@@ -19,7 +19,7 @@ from ordersight.functions.text import WHITE_SPACE
 from ordersight.operators import cleaning, profile, star, summaries
 from ordersight.operators.checks import courier_attribute_drift
 from ordersight.schemas import NUMERIC_COLUMNS, RAW_COLUMNS, RENAMED_COLUMNS, RENAMES
-from ordersight.sources.tables import read_raw
+from ordersight.sources.tables import read_raw, spread
 
 
 def _standardized(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def _standardized(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _survivors(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.surviving_rows(read_raw(spark, folder))
+    return cleaning.surviving_rows(spread(read_raw(spark, folder)))
 
 
 def _coerced_survivors(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +98,7 @@ def cleaning_statistics(spark: SparkSession, folder: str) -> DataFrame:
 def impute_median(spark: SparkSession, folder: str, approximate: bool = False) -> DataFrame:
     """Courier age and rating with nulls filled by the surviving rows' medians."""
     survivors = _survivors(spark, folder)
-    stats = cleaning.fit_statistics(survivors, approximate=approximate)
+    stats = cleaning.fit_statistics(survivors, approximate, ["courier_age", "courier_rating"])
     fills = {"courier_age": stats.age_median, "courier_rating": stats.rating_median}
     return cleaning.coerce_numeric(survivors).transform(cleaning.impute_median, fills).select(
         "row_seq", "courier_age", "courier_rating"
@@ -120,7 +120,7 @@ def impute_constant(spark: SparkSession, folder: str) -> DataFrame:
 def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
     """Traffic and weather with nulls filled by the surviving rows' commonest values."""
     survivors = _survivors(spark, folder)
-    stats = cleaning.fit_statistics(survivors)
+    stats = cleaning.fit_statistics(survivors, columns=cleaning.FITTED_TEXTS)
     return survivors.transform(
         cleaning.impute_mode, {"traffic": stats.traffic_mode, "weather": stats.weather_mode}
     ).select("row_seq", "traffic", "weather")
@@ -129,10 +129,10 @@ def impute_mode(spark: SparkSession, folder: str) -> DataFrame:
 def cast_integer(spark: SparkSession, folder: str) -> DataFrame:
     """Age, extra deliveries and vehicle condition as integers after imputation."""
     survivors = _survivors(spark, folder)
-    stats = cleaning.fit_statistics(survivors)
+    stats = cleaning.fit_statistics(survivors, columns=["courier_age"])
     return (
         cleaning.coerce_numeric(survivors)
-        .transform(cleaning.impute_median, {"courier_age": stats.age_median, "courier_rating": stats.rating_median})
+        .transform(cleaning.impute_median, {"courier_age": stats.age_median})
         .transform(cleaning.impute_constant)
         .transform(cleaning.cast_integer)
         .select("row_seq", "courier_age", "multi_deliveries", "vehicle_condition")

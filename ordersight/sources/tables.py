@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.schemas import RAW_COLUMNS, STAR_TABLES
+from ordersight.session import run_folder
 
 RAW_TABLE = "deliveries_raw"
 STAGED_PREFIX = "staged_"
@@ -15,19 +16,27 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write a DataFrame to a new folder of the shared storage and read it back, its size then being known."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame, key: str = "row_seq") -> DataFrame:
+    """Deal rows to all cores by a key if their scan has fewer tasks than that, as with one row group."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores, key) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of a folder; Spark prunes columns and pushes filters."""
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_raw(spark: SparkSession, folder: str, tasks: int | None = None) -> DataFrame:
-    """The raw delivery export: `row_seq` and 20 text columns.
-
-    The scan's own splits are used, so no line is moved. For an export in few
-    large row groups, `tasks` deals the lines to so many tasks by `row_seq`.
-    """
-    raw = read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS)
-    return raw.repartition(tasks, "row_seq") if tasks else raw
+def read_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw delivery export: `row_seq` and 20 text columns."""
+    return read_table(spark, folder, RAW_TABLE).select(*RAW_COLUMNS)
 
 
 def read_staged(spark: SparkSession, folder: str, table: str) -> DataFrame:

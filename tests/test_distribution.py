@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordersight.functions.numbers import order_key
 from ordersight.operators import star
 from ordersight.operators.distribution import modes, quantiles, value_counts
 
@@ -37,3 +38,20 @@ def test_first_attributes_need_no_sort(spark, capsys):
     star.build_dimensions(spark.createDataFrame([], schema), ["dim_courier"])["dim_courier"].explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_keys_order_numbers_as_they_are(spark):
+    made = np.random.default_rng(1)
+    values = made.integers(-(2**63), 2**63 - 1, 4000).view(np.float64)
+    edges = [0.0, -0.0, 5e-324, 2.2250738585072014e-308, 2.225073858507201e-308, 1.7976931348623157e308, 1.0, 2.0, 0.1]
+    values = [float(v) for v in values if np.isfinite(v)] + [s * np.nextafter(v, t) for v in edges[1:] for s in (1, -1) for t in (v, 0, 9) if v] + edges
+    values += [float(2.0**k) for k in range(-1074, 1024)] + [float(np.nextafter(2.0**k, 0)) for k in range(-1022, 1024)]
+    rows = spark.createDataFrame([(float(v),) for v in values], "v double").select("v", order_key("v").alias("k")).collect()
+    for v, k in rows:
+        assert k == (1 if v > 0 else -1) * int(np.float64(abs(v)).view(np.int64))
+
+
+def test_close_values_are_told_apart_in_few_jobs(spark):
+    # Values that differ in their last bits only.
+    rows = spark.range(5000).select((1.0 + F.col("id") * F.lit(2.0**-52)).alias("v"))
+    assert quantiles(value_counts(rows, ["v"]), {"v": 0.25})["v"] == np.quantile([1.0 + i * 2.0**-52 for i in range(5000)], 0.25)

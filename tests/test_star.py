@@ -46,6 +46,12 @@ def test_dedupe_first_keeps_smallest_row_seq(spark):
     assert got == [(1, "first"), (2, "only"), (4, "other case")]
 
 
+def test_dedupe_moves_keys_and_positions_only(spark, capsys):
+    star.dedupe_orders(read_raw(spark, tables_dir("odd"))).explain()
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Sort" not in plan and "hashpartitioning" not in plan
+
+
 def test_courier_dimension_takes_first_order(spark):
     df = spark.createDataFrame(
         [(2, "C1", 22, 4.5, 1), (1, "C1", 37, 4.9, 2), (3, "C2", 30, 4.0, 0)],

@@ -1,8 +1,8 @@
-"""Reading the raw export: every row kept once, spread over tasks only when asked."""
+"""Reading the raw export: every row kept once, spread over tasks only if its scan has too few."""
 
 from __future__ import annotations
 
-from ordersight.sources.tables import read_raw, read_table
+from ordersight.sources.tables import read_raw, read_table, spread
 from tests.conftest import rows_of, tables_dir
 
 
@@ -13,8 +13,8 @@ def test_raw_read_keeps_every_row(spark):
     assert rows_of(raw) == rows_of(stored)
 
 
-def test_lines_are_dealt_to_tasks_when_asked(spark):
-    folder = tables_dir("odd")
-    dealt = read_raw(spark, folder, tasks=5)
-    assert dealt.rdd.getNumPartitions() == 5
-    assert rows_of(dealt) == rows_of(read_raw(spark, folder))
+def test_lines_of_a_small_scan_are_dealt_to_all_cores(spark):
+    raw = read_raw(spark, tables_dir("odd"))
+    dealt = spread(raw)
+    assert dealt.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert rows_of(dealt) == rows_of(raw) and spread(dealt) is dealt

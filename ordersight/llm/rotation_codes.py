@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.common import stored
-from ordersight.llm.components import connected_components
+from ordersight.operators.components import connected_components
 
 LEAST_COSINE = 0.98
 #: Two vectors meet if all signs of a table's key agree. At a cosine of 0.98 that fails in all tables for 1 pair in 30,000.

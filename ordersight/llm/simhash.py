@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.common import stored, text_slices
-from ordersight.llm.components import connected_components
+from ordersight.operators.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3

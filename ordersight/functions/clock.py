@@ -43,3 +43,14 @@ def elapsed_seconds(start: Column | str, end: Column | str, wrap_midnight: bool
     """
     diff = clock_seconds(end) - clock_seconds(start)
     return F.pmod(diff, F.lit(86400)) if wrap_midnight else diff
+
+
+def seconds_at(date: Column | str, time: Column | str) -> Column:
+    """Seconds from 1970-01-01 to a clock time on a date, without time zones; null if either is missing or invalid."""
+    return F.unix_date(_c(date)).cast("long") * 86400 + clock_seconds(time)
+
+
+def moment(seconds: Column | str) -> Column:
+    """The date and time that lie so many seconds after 1970-01-01."""
+    none = F.lit(0)
+    return F.lit("1970-01-01").cast("date").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, _c(seconds).cast("decimal(18,6)"))

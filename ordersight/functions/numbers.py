@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional sign, digits with an optional point, no
-# exponent, no thousands separator, nothing else.
-PLAIN_DECIMAL = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+))\z"
+# The characters of a plain decimal number: optional sign, digits with an
+# optional point, no exponent, no thousands separator, nothing else.
+DECIMAL_CHARACTERS = "0123456789.+-"
 
 
 def parse_decimal(c: Column | str) -> Column:
     """Read text as a double; anything but a plain decimal number gives null.
 
     Junk such as `2O` or `4,7`, empty text, `NaN`, infinities and values too
-    large for a double become null instead of failing the job. The text is
-    read once: the pattern extracts the whole value or nothing, and the empty
-    result of a failed match casts to null.
+    large for a double become null instead of failing the job. Text that
+    consists of a number's characters only is cast, and the cast refuses what
+    has them in another order; that is much faster than a pattern.
     """
     col = F.col(c) if isinstance(c, str) else c
-    value = F.regexp_extract(col, PLAIN_DECIMAL, 1).try_cast("double")
+    value = F.when(F.ltrim(col, F.lit(DECIMAL_CHARACTERS)) == F.lit(""), col).try_cast("double")
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 

@@ -8,15 +8,16 @@ percentages are 100 * on-time rows / all rows, rounded the same way.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.calendar import week_start
 from ordersight.functions.clock import elapsed_seconds
 from ordersight.functions.labels import distance_bucket, peak_flag
-from ordersight.functions.metrics import partial_sums, report_measures, rounded_mean, sla_rate
+from ordersight.functions.metrics import exact_sum, partial_sums, report_measures, rounded_mean, sla_rate
 from ordersight.functions.text import factor_label
 from ordersight.operators.checks import union_all
 from ordersight.operators.ranking import global_ranks, lag_difference, top_bottom, top_k
@@ -258,3 +259,94 @@ def all_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
         ("kpi_worst_conditions", kpi_worst_conditions(fact, tables["dim_conditions"]), ["weather", "traffic"]),
     ]
     return union_all([_measures(*report) for report in reports])
+
+
+def kpi_difference_intervals(fact: DataFrame, conditions: DataFrame, least: int = 30) -> DataFrame:
+    """How much a group's mean minutes differ from the others', with a 95% confidence interval for each difference.
+
+    Compares festival days with other days, and each weather and traffic pair
+    with all other known ones. Orders are taken as independent. Sums are
+    exact, so the bounds don't depend on how rows are partitioned.
+    """
+    minutes = F.col("delivery_minutes").try_cast("decimal(14,4)")
+    sums = [F.count(minutes).alias("n"), F.sum(minutes).alias("s"), F.sum((minutes * minutes).cast("decimal(28,8)")).alias("q"), F.count(F.lit(1)).alias("orders")]
+    summed = fact.groupBy("is_festival", "condition_id").agg(*sums)
+    festival = summed.where("is_festival in ('Yes', 'No')").select(F.lit("festival").alias("comparison"), F.col("is_festival").alias("group_name"), "n", "s", "q", "orders")
+    pair = F.concat_ws(" / ", "weather", "traffic").alias("group_name")
+    known = summed.join(conditions.select("condition_id", pair), "condition_id")
+    known = known.select(F.lit("conditions").alias("comparison"), "group_name", "n", "s", "q", "orders")
+    names = ("n", "s", "q", "orders")
+    groups = festival.unionByName(known).groupBy("comparison", "group_name").agg(*(F.sum(c).alias(c) for c in names))
+    whole = groups.groupBy("comparison").agg(*(F.sum(c).alias(f"all_{c}") for c in names))
+    both = groups.join(whole, "comparison").where("comparison = 'conditions' or group_name = 'Yes'")
+
+    def mean_and_error(n: Column, s: Column, q: Column) -> tuple[Column, Column]:
+        n, s, q = (c.cast("double") for c in (n, s, q))
+        return s / n, (q - s * s / n) / (n - 1) / n
+
+    rest = [F.col(f"all_{c}") - F.col(c) for c in names]
+    both = both.withColumns({f"rest_{c}": r for c, r in zip(names, rest, strict=True)})
+    both = both.where((F.col("orders") >= least) & (F.col("rest_orders") >= least) & (F.col("n") > 1) & (F.col("rest_n") > 1))
+    (mean, error), (other, other_error) = (mean_and_error(*(F.col(f"{side}{c}") for c in names[:3])) for side in ("", "rest_"))
+    margin = 1.96 * F.sqrt(F.greatest(error, F.lit(0.0)) + F.greatest(other_error, F.lit(0.0)))
+    found = both.select("comparison", "group_name", "orders", (mean - other).alias("difference_min"), margin.alias("margin"))
+    bounds = [(F.col("difference_min") - F.col("margin")).alias("low_min"), (F.col("difference_min") + F.col("margin")).alias("high_min")]
+    return found.select("comparison", "group_name", "orders", "difference_min", *bounds)
+
+
+def store_by_month(fact: DataFrame, dates: DataFrame, path: str) -> DataFrame:
+    """Write the fact with each order's month, one folder for each month, and return it read back.
+
+    Rows without a date are in a folder of their own. A month with many orders
+    is written by several tasks.
+    """
+    dated = fact.join(dates.select("date_id", F.trunc("order_date", "month").alias("order_month")), "date_id", "left")
+    dated.hint("rebalance", "order_month").write.partitionBy("order_month").parquet(path)
+    return fact.sparkSession.read.schema(dated.schema).parquet(path)
+
+
+def monthly_courier_scorecard(by_month: DataFrame) -> DataFrame:
+    """Each courier's orders, average minutes and on-time share in the latest month, beside the month before.
+
+    Expects the fact as `store_by_month` returns it; of its orders, only those
+    of the two months are read. Without any dated order there are no rows.
+    """
+    latest = by_month.agg(F.max("order_month")).first()[0]
+    month, before = F.lit(latest).cast("date"), F.add_months(F.lit(latest).cast("date"), -1)
+    rows = by_month.where((F.col("order_month") == month) | (F.col("order_month") == before))
+    now = F.col("order_month") == month
+    sums = rows.groupBy("courier_id", "order_month").agg(F.count(F.lit(1)).alias("orders"), rounded_mean("delivery_minutes").alias("minutes"), sla_rate("is_on_time").alias("pct"))
+    pick = lambda when, c: F.max(F.when(when, F.col(c)))
+    both = sums.groupBy("courier_id").agg(
+        pick(now, "orders").alias("orders"),
+        pick(now, "minutes").alias("avg_delivery_min"),
+        pick(now, "pct").alias("on_time_pct"),
+        F.coalesce(pick(~now, "orders"), F.lit(0)).alias("previous_orders"),
+        pick(~now, "pct").alias("previous_on_time_pct"),
+    )
+    change = F.round(F.col("on_time_pct") - F.col("previous_on_time_pct"), 1).alias("on_time_change")
+    return both.where("orders is not null").select(month.alias("month_start"), *both.columns, change)
+
+
+MAP_ZOOMS = range(5, 17)
+
+
+def delivery_map_tiles(fact: DataFrame) -> DataFrame:
+    """Orders, on-time orders and minutes for each tile of a web map, at every zoom level from 5 to 16.
+
+    Orders are summed by the smallest tiles first; a tile of the next level
+    holds four of them. Positions beyond 85 degrees or the date line are left out.
+    """
+    deepest = MAP_ZOOMS[-1]
+    lat, side = F.radians("delivery_lat"), float(2**deepest)
+    x = F.floor((F.col("delivery_lng") + 180) / 360 * side)
+    y = F.floor((1 - F.ln(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2 * side)
+    inside = F.col("delivery_lat").between(-85, 85) & (F.col("delivery_lng") >= -180) & (F.col("delivery_lng") < 180)
+    tiles = fact.where(inside).groupBy(x.alias("x"), y.alias("y"))
+    tiles = tiles.agg(F.count(F.lit(1)).alias("orders"), F.sum("is_on_time").alias("on_time_orders"), exact_sum("delivery_minutes").alias("minutes"))
+    level = lambda z: F.struct(
+        F.lit(z).alias("zoom"), F.shiftright("x", deepest - z).cast("int").alias("tile_x"), F.shiftright("y", deepest - z).cast("int").alias("tile_y")
+    )
+    tiles = tiles.select(F.inline(F.array(*(level(z) for z in MAP_ZOOMS))), "orders", "on_time_orders", "minutes")
+    sums = [F.sum(c).alias(c) for c in ("orders", "on_time_orders")]
+    return tiles.groupBy("zoom", "tile_x", "tile_y").agg(*sums, F.sum("minutes").cast("double").alias("total_minutes"))

@@ -101,27 +101,26 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
 LOAD_RESULT_SCHEMA = "table_name string, staged_rows bigint, key_violations bigint, loaded_rows bigint"
 
 
-def _refuse_misfits(tables: dict[str, DataFrame]) -> None:
-    per_table = [warehouse.cast_failures(t, tables[t]).select(F.lit(t).alias("t"), "cast_failures") for t in STAR_TABLES]
-    failures = sum(r.cast_failures for r in checks.union_all(per_table).collect())
-    if failures:
-        raise ValueError(f"{failures} values do not fit their declared warehouse types; nothing loaded")
+def _insert(spark: SparkSession, database: str, tables: dict[str, DataFrame], append: bool = False) -> None:
+    lost = {t: n for t, n in warehouse.warehouse_insert(spark, database, tables, append).items() if n}
+    if lost:
+        log.warning("values that don't fit their declared types were loaded as null: %s", lost)
 
 
 def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], database: str, location: str | None = None) -> DataFrame:
     """Load six star tables into the typed warehouse, all or nothing.
 
-    The tables are dropped and recreated empty; every key is checked and every
-    value is checked against its declared type before any table is written.
-    Rows are inserted only when no check fails, dimensions before the fact.
+    The tables are dropped and recreated empty, and every key is checked
+    before any table is written. Rows are inserted only when no check fails,
+    dimensions before the fact. A value that its declared type can't hold is
+    loaded as null; how many there were is logged.
     Returns (table_name, staged_rows, key_violations, loaded_rows).
     """
     warehouse.warehouse_create(spark, database, location)
     counts = {r.table_name: (r.staged_rows, r.key_violations) for r in checks.key_violation_counts(tables).collect()}
     total_violations = sum(v for _, v in counts.values())
     if total_violations == 0:
-        _refuse_misfits(tables)
-        warehouse.warehouse_insert(spark, database, tables)
+        _insert(spark, database, tables)
     else:
         log.warning("%d key violations; nothing loaded", total_violations)
     stored = {t: warehouse.warehouse_table(spark, database, t) for t in STAR_TABLES}
@@ -173,6 +172,5 @@ def append_deliveries(spark: SparkSession, raw: DataFrame, stats: cleaning.Clean
     if broken:
         log.warning("%d key violations; batch not added", broken)
         return False
-    _refuse_misfits(new)
-    warehouse.warehouse_insert(spark, database, new, append=True)
+    _insert(spark, database, new, append=True)
     return True

@@ -18,7 +18,9 @@ from ordersight.functions.numbers import parse_decimal
 from ordersight.functions.text import WHITE_SPACE
 from ordersight.operators import cleaning, profile, star, summaries
 from ordersight.operators.checks import courier_attribute_drift
-from ordersight.schemas import NUMERIC_COLUMNS, RAW_COLUMNS, RENAMED_COLUMNS, RENAMES
+from ordersight.schemas import NUMERIC_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, RENAMED_COLUMNS, RENAMES
+from ordersight.session import run_folder
+from ordersight.sources.csv import csv_scan_checked
 from ordersight.sources.tables import read_raw, spread
 
 
@@ -227,6 +229,13 @@ def dedupe_first(spark: SparkSession, folder: str) -> DataFrame:
     return star.dedupe_orders(read_raw(spark, folder)).select(*RAW_COLUMNS)
 
 
+def raw_with_broken_lines(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """All lines of an export's CSV files: good ones as rows, broken ones whole, each with its file."""
+    good, broken = csv_scan_checked(spark, csv_folder, RAW_SCHEMA, run_folder(spark, "checked_csv"))
+    rows = good.unionByName(broken, allowMissingColumns=True)
+    return rows.select(*RAW_COLUMNS, "source_file", "broken_line")
+
+
 # ---------------------------------------------------------------- profiles
 
 

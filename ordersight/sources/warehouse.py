@@ -8,9 +8,10 @@ lists and queries the tables.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions.numbers import round_half_even
@@ -45,45 +46,47 @@ def declared_columns(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
+def _typed(table: str, columns: Sequence[str]) -> dict[str, tuple[Column, str]]:
+    """Each declared column's source value and type, bound by position; fact minutes are whole, rounded half to even."""
+    declared = WAREHOUSE_TABLES[table]
+    if len(columns) != len(declared):
+        raise ValueError(f"{table}: {len(columns)} columns, {len(declared)} declared")
+    values = {}
+    for source, (name, dtype) in zip(columns, declared, strict=True):
+        whole = table == "fact_orders" and name == "delivery_minutes"
+        values[name] = (round_half_even(F.col(source).cast("double"), 0) if whole else F.col(source), dtype)
+    return values
+
+
 def to_warehouse_types(table: str, df: DataFrame) -> DataFrame:
-    """Bind columns by position and cast to the declared types.
+    """Bind columns by position and cast to the declared types; decimals keep their declared scale.
 
-    Fact minutes are rounded half to even to whole minutes first; decimals keep
-    their declared scale.
+    A value that its type can't hold, such as a distance of 12,000 km in
+    decimal(6,2), becomes null.
     """
-    declared = WAREHOUSE_TABLES[table]
-    if len(df.columns) != len(declared):
-        raise ValueError(f"{table}: {len(df.columns)} columns, {len(declared)} declared")
-    cols = []
-    for source, (name, dtype) in zip(df.columns, declared):
-        c = F.col(source)
-        if table == "fact_orders" and name == "delivery_minutes":
-            c = round_half_even(c.cast("double"), 0)
-        cols.append(c.cast(dtype).alias(name))
-    return df.select(*cols)
-
-
-def cast_failures(table: str, df: DataFrame) -> DataFrame:
-    """One row: the number of non-null values that do not fit their declared type."""
-    declared = WAREHOUSE_TABLES[table]
-    failures = []
-    for source, (name, dtype) in zip(df.columns, declared):
-        c = F.col(source)
-        if table == "fact_orders" and name == "delivery_minutes":
-            c = round_half_even(c.cast("double"), 0)
-        failures.append(F.count_if(c.isNotNull() & c.try_cast(dtype).isNull()))
-    total = failures[0]
-    for f in failures[1:]:
-        total = total + f
-    return df.agg(total.cast("long").alias("cast_failures"))
-
-
-def warehouse_insert(spark: SparkSession, database: str, tables: Mapping[str, DataFrame], append: bool = False) -> None:
-    """Insert typed rows, dimensions before the fact, replacing the tables' content or adding to it."""
-    db = _checked(database)
+    return df.select(*(c.try_cast(dtype).alias(name) for name, (c, dtype) in _typed(table, df.columns).items()))
+
+
+def misfits(table: str, columns: Sequence[str]) -> dict[str, Column]:
+    """For each declared column, whether a row's value doesn't fit its type."""
+    return {name: c.isNotNull() & c.try_cast(dtype).isNull() for name, (c, dtype) in _typed(table, columns).items()}
+
+
+def warehouse_insert(spark: SparkSession, database: str, tables: Mapping[str, DataFrame], append: bool = False) -> dict[str, int]:
+    """Insert typed rows, dimensions before the fact, replacing the tables' content or adding to it.
+
+    Returns how many values of each table didn't fit their type and are null
+    now, counted while writing.
+    """
+    db, lost = _checked(database), {}
     for table in STAR_TABLES:
         if table in tables:
-            to_warehouse_types(table, tables[table]).write.insertInto(f"{db}.{table}", overwrite=not append)
+            counted, df = Observation(), tables[table]
+            unfit = reduce(lambda a, b: a + b, (F.count_if(c) for c in misfits(table, df.columns).values()))
+            df = df.observe(counted, unfit.alias("lost"))
+            to_warehouse_types(table, df).write.insertInto(f"{db}.{table}", overwrite=not append)
+            lost[table] = counted.get["lost"]
+    return lost
 
 
 def warehouse_list(spark: SparkSession, database: str) -> DataFrame:

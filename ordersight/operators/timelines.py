@@ -48,7 +48,7 @@ def courier_history(orders: DataFrame) -> DataFrame:
     order up to the next period's. Orders without a courier or a time get
     nulls and affect no others. `starts_period` marks a period's first order.
     """
-    orders = orders.select("row_seq", "courier_id", seconds_at("order_date", "time_ordered").alias("at"), *ATTRIBUTES)
+    orders = stored(orders.select("row_seq", "courier_id", seconds_at("order_date", "time_ordered").alias("at"), *ATTRIBUTES), "timed-orders")
     hours = _hours()
     placed = F.col("courier_id").isNotNull() & F.col("at").isNotNull()
     in_hour = Window.partitionBy(*PART).orderBy("at", "row_seq")

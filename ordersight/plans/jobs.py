@@ -10,12 +10,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.functions.text import strip_white_space
 from ordersight.operators import checks, cleaning, star
-from ordersight.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, RAW_SCHEMA, STAR_TABLES
+from ordersight.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, FOREIGN_KEYS, RAW_SCHEMA, STAR_TABLES
 from ordersight.sources import warehouse
 from ordersight.sources.tables import spread
 
@@ -28,6 +28,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def write_counted(df: DataFrame, path: str, *counts: Column) -> tuple[DataFrame, dict[str, int]]:
+    """As `write_table`, with the number of `rows` and other counts taken while writing."""
+    counted = Observation()
+    written = write_table(df.observe(counted, F.count(F.lit(1)).alias("rows"), *counts), path)
+    return written, counted.get
+
+
 # ---------------------------------------------------------------- cleaning
 
 
@@ -66,8 +73,8 @@ def run_cleaning(spark: SparkSession, raw: DataFrame, output_path: str, approxim
 @dataclass
 class StarRun:
     tables: dict[str, DataFrame]
-    null_keys: DataFrame
-    row_counts: DataFrame
+    null_keys: dict[str, int]
+    row_counts: dict[str, int]
 
     @property
     def fact(self) -> DataFrame:
@@ -80,20 +87,20 @@ def run_star_schema(spark: SparkSession, cleaned: DataFrame, output_folder: str)
     Dimensions are written first and read back, so the fact's lookups see
     stored tables whose sizes Catalyst knows when it picks a join strategy.
     The null foreign-key counts of the fact (expected none) and the row
-    count of each table are stored together as `report`, read from the stored
-    tables in one job.
+    count of each table are taken while writing, and stored as `report`.
     """
-    folder = output_folder.rstrip("/")
-    tables = {name: write_table(df, f"{folder}/{name}") for name, df in star.build_dimensions(cleaned).items()}
-    tables["fact_orders"] = write_table(star.fact_orders(cleaned, tables), f"{folder}/fact_orders")
-    null_keys = checks.check_null_keys(tables["fact_orders"])
-    counts = checks.table_row_counts(tables)
-    report = null_keys.select(F.lit("null_keys").alias("kind"), F.col("fk_column").alias("name"), F.col("null_count").alias("n"))
-    report = report.unionByName(counts.select(F.lit("rows").alias("kind"), F.col("table_name").alias("name"), F.col("row_count").alias("n")))
-    found = write_table(report.coalesce(1), f"{folder}/report").collect()
-    log.info("null foreign keys: %s", {r.name: r.n for r in found if r.kind == "null_keys"})
-    log.info("row counts: %s", {r.name: r.n for r in found if r.kind == "rows"})
-    return StarRun(tables=tables, null_keys=null_keys, row_counts=counts)
+    folder, tables, rows = output_folder.rstrip("/"), {}, {}
+    for name, df in star.build_dimensions(cleaned).items():
+        tables[name], counts = write_counted(df, f"{folder}/{name}")
+        rows[name] = counts["rows"]
+    nulls = [F.count_if(F.col(key).isNull()).alias(key) for key in FOREIGN_KEYS]
+    tables["fact_orders"], counts = write_counted(star.fact_orders(cleaned, tables), f"{folder}/fact_orders", *nulls)
+    null_keys = {key: counts[key] for key in FOREIGN_KEYS}
+    rows["fact_orders"] = counts["rows"]
+    report = [*(("null_keys", key, n) for key, n in null_keys.items()), *(("rows", name, n) for name, n in rows.items())]
+    write_table(spark.createDataFrame(report, "kind string, name string, n long").coalesce(1), f"{folder}/report")
+    log.info("null foreign keys: %s; row counts: %s", null_keys, rows)
+    return StarRun(tables=tables, null_keys=null_keys, row_counts=rows)
 
 
 # ---------------------------------------------------------------- warehouse load

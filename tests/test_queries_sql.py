@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ordersight.plans import operations_queries as operations
 from ordersight.plans import pipeline_queries as pipeline
 from ordersight.plans import raw_queries as raw
 from ordersight.plans import staged_queries as staged
@@ -59,6 +60,12 @@ CASES = {
     "dim_conditions": (pipeline.dim_conditions, pipeline.DIM_CONDITIONS_SQL),
     "build_star_schema": (pipeline.build_star_schema, pipeline.FACT_ORDERS_SQL),
     "weekly_sla_from_raw": (pipeline.weekly_sla_from_raw, pipeline.WEEKLY_SLA_FROM_RAW_SQL),
+    "courier_history": (operations.courier_history, operations.COURIER_HISTORY_SQL),
+    "courier_open_deliveries": (operations.courier_open_deliveries, operations.COURIER_OPEN_DELIVERIES_SQL),
+    "publish_warehouse": (operations.publish_warehouse, operations.PUBLISH_WAREHOUSE_SQL),
+    "kpi_difference_intervals": (operations.kpi_difference_intervals, operations.KPI_DIFFERENCE_INTERVALS_SQL),
+    "monthly_courier_scorecard": (operations.monthly_courier_scorecard, operations.MONTHLY_COURIER_SCORECARD_SQL),
+    "delivery_map_tiles": (operations.delivery_map_tiles, operations.DELIVERY_MAP_TILES_SQL),
     "stream_drop_funnel": (streams.stream_drop_funnel, raw.DROP_FUNNEL_SQL),
     "stream_dedupe_orders": (streams.stream_dedupe_orders, raw.DEDUPE_FIRST_SQL),
     "stream_standardize_deliveries": (streams.stream_standardize_deliveries, streams.STANDARDIZED_SQL),

@@ -43,8 +43,31 @@ def _by_position(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts[np.arange(cuts[-1]) - cuts[position]] + position, cuts
 
 
+def _cut_where_certain(chain: Chain, scores: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores and lengths of shorter sequences with the same best tags.
+
+    An item whose score for tag 0 leads by more than any neighbours could make
+    up has that tag in every best path. A new sequence can start there, if
+    the item before it takes over the move to it.
+    """
+    into, out = np.vstack([chain.moves, chain.start]), np.hstack([chain.moves, np.zeros((len(chain.start), 1))])
+    lead = (into[:, 1:] - into[:, :1]).max(0) + (out[1:] - out[0]).max(1)
+    certain = (scores[:, :1] - scores[:, 1:] > lead).all(1)
+    starts = np.zeros(len(scores) + 1, bool)
+    starts[np.cumsum(lengths) - lengths] = True
+    cuts = np.flatnonzero(certain & ~starts[:-1])
+    scores = scores.copy()
+    scores[cuts - 1] += chain.moves[:, 0]
+    scores[cuts, 1:] = -1e30
+    starts[cuts] = starts[-1] = True
+    return scores, np.diff(np.flatnonzero(starts))
+
+
 def best_tags(chain: Chain, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Viterbi decoding: the best tag of every item, sequences given by their lengths."""
+    if not len(scores):
+        return np.empty(0, np.int8)
+    scores, lengths = _cut_where_certain(chain, scores, lengths)
     items, cuts = _by_position(lengths)
     local = np.ascontiguousarray(scores[items].T)
     tags = range(len(local))

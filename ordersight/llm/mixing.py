@@ -7,15 +7,18 @@ steps fit how often each document should be used.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from math import log
+from math import log as ln
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.common import stored
 
+log = logging.getLogger(__name__)
+
 WORD = r"[^\x20\x09-\x0D]+"
 #: Characters whose share of a text tells its domain.
 SHARES = {
@@ -31,6 +34,8 @@ SMOOTHING = 0.5
 STEPS = 24
 SAVE_EVERY = 4
 TOLERANCE = 1e-3
+#: A share of all tokens by which a domain may miss its target without notice.
+REPORTED_MISS = 0.005
 #: How far the total may exceed what the domains' own tokens require, as repeated documents are partly of other domains.
 SPARE = 1.25
 
@@ -81,9 +86,9 @@ def domain_posteriors(classes: DataFrame, labelled: DataFrame, domains: list[str
     n_classes = len(SHARE_EDGES) + 1
     scores = []
     for d in domains:
-        score = F.lit(log((sizes[d] + SMOOTHING) / (sum(sizes.values()) + SMOOTHING * len(domains))))
+        score = F.lit(ln((sizes[d] + SMOOTHING) / (sum(sizes.values()) + SMOOTHING * len(domains))))
         for k in kinds:
-            table = [log((seen.get((d, k, c), 0) + SMOOTHING) / (sizes[d] + SMOOTHING * n_classes)) for c in range(1, n_classes + 1)]
+            table = [ln((seen.get((d, k, c), 0) + SMOOTHING) / (sizes[d] + SMOOTHING * n_classes)) for c in range(1, n_classes + 1)]
             score = score + F.element_at(F.array(*map(F.lit, table)), F.col(k))
         scores.append(score)
     raw = classes.select("doc_id", "n_tokens", _look(map(F.col, kinds)).alias("look"), F.array(*scores).alias("scores"))
@@ -106,8 +111,10 @@ def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0) -> Data
     gradient step of one never overshoots: it moves a rate by the posteriors'
     mean of the relative misses, and then lifts it to `least`. Each step
     starts a little ahead, in the direction of the last one, which needs far
-    fewer steps; the fit ends when the misses no longer change. Targets are `weights` of all tokens. If every document must be used, the
-    total grows until domains with more than their share fit into it. A step
+    fewer steps; the fit ends when the misses no longer change, or after 24
+    steps. Targets are `weights` of all tokens. If every document must be
+    used, the total grows until domains with more than their share fit into
+    it, but for a bound. Shares that the fit didn't reach are logged. A step
     reads the rates where they lie and brings one number for each domain to
     the driver; the rates are written out every few steps. Domains without
     tokens are left out.
@@ -132,6 +139,10 @@ def fit_rates(rows: DataFrame, weights: list[float], least: float = 0.0) -> Data
         at = at.select(*rows.columns, F.col("next").alias("rate"), ahead.alias("ahead"))
         if step % SAVE_EVERY == SAVE_EVERY - 1:
             at = stored(at, "rates")
+    found = _tokens_by_domain(at, "rate", len(weights))
+    reached = [n / (sum(found) or 1.0) for n in found]
+    if sum(own) and max(abs(r - s) for r, s in zip(reached, shares, strict=True)) > REPORTED_MISS:
+        log.warning("shares of tokens reached: %s; asked for: %s", [round(r, 4) for r in reached], [round(s, 4) for s in shares])
     return at.drop("ahead")
 
 

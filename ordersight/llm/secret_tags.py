@@ -36,6 +36,7 @@ BETWEEN = b"\"'<>(){}[],;:="
 TOKEN = re.compile(r"""[^\x20\x09-\x0D"'<>(){}\[\],;:=]+""")
 _SPACED = bytes(32 if c in BETWEEN else c for c in range(256))
 LETTER = re.compile("[A-Za-z0-9]")
+LETTERS = [*"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"]
 WORD_SLOTS = 512
 SHAPES = 6 * 4 * 16
 FILE_KINDS = 4
@@ -137,8 +138,20 @@ def _taught_tags(text: str) -> np.ndarray:
 def _respelled(line: str, rng: np.random.Generator) -> str:
     """The line with its first secret written anew in letters of both cases, half the time with digits."""
     a, b = _secrets(line)[0]
-    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"[: rng.choice([52, 62])])
-    return line[:a] + "".join(rng.choice(letters, rng.integers(20, 65))) + line[b:]
+    return line[:a] + "".join(rng.choice(LETTERS[: rng.choice([52, 62])], rng.integers(20, 65))) + line[b:]
+
+
+def _shouted(line: str, rng: np.random.Generator) -> str:
+    """The line with words in capitals, run together, or with marks behind them, as in careless or damaged texts."""
+    words = [w.upper() if rng.random() < 0.6 else w for w in line.split(" ")]
+    return "".join(w + rng.choice([" ", " ", "", "!! ", "### ", ". "]) for w in words)
+
+
+def _with_secret(line: str, rng: np.random.Generator) -> tuple[str, str]:
+    """The line with a made-up secret between two of its words, and that secret."""
+    words, secret = line.split(" "), "".join(rng.choice(LETTERS[: rng.choice([52, 62, 62])], rng.integers(20, 65)))
+    words.insert(rng.integers(len(words) + 1), secret)
+    return " ".join(words), secret
 
 
 def fit_tagger(texts: list[str], lines: int = TRAINING_LINES) -> crf.Chain | None:
@@ -154,7 +167,15 @@ def fit_tagger(texts: list[str], lines: int = TRAINING_LINES) -> crf.Chain | Non
     if not found:
         return None
     plain = [line for line in every if not pattern_spans(line)][: lines - 3 * len(found)]
-    tags = [_taught_tags(line) for line in found + plain]
+    tags = [_taught_tags(line) for line in found]
+    for k, line in enumerate(plain):
+        secret = None
+        if k % 3 == 0:
+            line, secret = _with_secret(line, rng)
+        elif k % 3 == 1:
+            line = _shouted(line, rng)
+        plain[k] = line
+        tags.append(np.array([BEGIN if t == secret else OUTSIDE for t in TOKEN.findall(line)], np.int64))
     for line in found:
         again = _respelled(line, rng)
         a, b = _secrets(again)[0] if _secrets(again) else (0, 0)

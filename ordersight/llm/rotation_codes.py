@@ -9,7 +9,9 @@ in full.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from math import acos, ceil, log, log1p, log2, pi
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +22,35 @@ from ordersight.llm.common import stored
 from ordersight.operators.components import connected_components
 
 LEAST_COSINE = 0.98
-#: Two vectors meet if all signs of a table's key agree. At a cosine of 0.98 that fails in all tables for 1 pair in 30,000.
-KEY_BITS = 16
-TABLES = 24
+#: Two vectors meet if all signs of a table's key agree. Of the pairs just at the least cosine, this share may meet in no table.
+MISSED_PAIRS = 1 / 30_000
 #: Width of the confidence bound in standard errors.
 CONFIDENCE = 5.0
 TILE = 2048
 SEED = 7
 
 
-def rotations(size: int) -> np.ndarray:
-    """Random rotations of vectors of a size, stacked, with at least a row for each key bit of all tables."""
+class Keys(NamedTuple):
+    """How many signs make up a key, and in how many tables vectors get one."""
+
+    bits: int
+    tables: int
+
+
+def plan_keys(vectors: int, least: float = LEAST_COSINE) -> Keys:
+    """Keys that grow with the logarithm of the number of vectors, so that buckets of unlike ones don't grow with it.
+
+    Longer keys part more of the close pairs too, which more tables make up for.
+    """
+    bits = max(12, round(log2(max(vectors, 1))) + 2)
+    meet = (1 - acos(least) / pi) ** bits
+    return Keys(bits, ceil(log(MISSED_PAIRS) / log1p(-meet)))
+
+
+def rotations(size: int, signs: int) -> np.ndarray:
+    """Random rotations of vectors of a size, stacked, with at least so many rows."""
     rng = np.random.default_rng(SEED + size)
-    count = -(-KEY_BITS * TABLES // size)
-    return np.concatenate([np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(count)])
+    return np.concatenate([np.linalg.qr(rng.standard_normal((size, size)))[0] for _ in range(-(-signs // size))])
 
 
 def unit_vectors(vectors: list[list[float]]) -> np.ndarray:
@@ -43,14 +60,14 @@ def unit_vectors(vectors: list[list[float]]) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def encode(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def encode(unit: np.ndarray, keys: Keys) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sign codes of the first rotation as packed bits, correction factors, and each table's key."""
-    turned = unit @ rotations(unit.shape[1]).T
-    size = unit.shape[1]
+    size, signs = unit.shape[1], keys.bits * keys.tables
+    turned = unit @ rotations(size, max(size, signs)).T
     code = np.packbits(turned[:, :size] > 0, axis=1)
     factor = np.abs(turned[:, :size]).sum(1) / np.sqrt(size)
-    bits = (turned[:, : KEY_BITS * TABLES] > 0).reshape(len(unit), TABLES, KEY_BITS)
-    return code, factor, bits @ (1 << np.arange(KEY_BITS, dtype=np.int64))
+    bits = (turned[:, :signs] > 0).reshape(len(unit), keys.tables, keys.bits)
+    return code, factor, bits @ (1 << np.arange(keys.bits, dtype=np.int64))
 
 
 def linked_pairs(unit: np.ndarray, code: np.ndarray, factor: np.ndarray, least: float = LEAST_COSINE) -> Iterator[tuple[int, np.ndarray]]:
@@ -61,7 +78,7 @@ def linked_pairs(unit: np.ndarray, code: np.ndarray, factor: np.ndarray, least:
     """
     size = unit.shape[1]
     signs = np.unpackbits(code, axis=1, count=size).astype(np.float32) * 2 - 1
-    turned = (unit @ rotations(size)[:size].T).astype(np.float32)
+    turned = (unit @ rotations(size, size).T).astype(np.float32)
     error = CONFIDENCE * np.sqrt(np.maximum(1 - factor**2, 0) / max(size - 1, 1)) / factor
     for i in range(len(unit) - 1):
         estimate = signs[i + 1 :] @ turned[i] / (np.sqrt(size) * factor[i + 1 :])
@@ -69,17 +86,21 @@ def linked_pairs(unit: np.ndarray, code: np.ndarray, factor: np.ndarray, least:
         yield i, open_ones[unit[open_ones] @ unit[i] >= least]
 
 
-def _codes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _codes(keys: Keys) -> Callable[[Iterable], Iterator]:
     """Add code, factor and keys to vectors; all of one size are encoded together."""
-    for batch in batches:
-        vectors = batch.column("embedding").to_pylist()
-        sizes = np.array([len(v) for v in vectors])
-        for size in np.unique(sizes):
-            at = np.flatnonzero(sizes == size)
-            code, factor, keys = encode(unit_vectors([vectors[i] for i in at]))
-            new = [pa.array([c.tobytes() for c in code], pa.binary()), pa.array(factor), pa.array(list(keys), pa.list_(pa.int64()))]
-            part = batch.take(pa.array(at))
-            yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, "code", "factor", "keys"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = batch.column("embedding").to_pylist()
+            sizes = np.array([len(v) for v in vectors])
+            for size in np.unique(sizes):
+                at = np.flatnonzero(sizes == size)
+                code, factor, found = encode(unit_vectors([vectors[i] for i in at]), keys)
+                new = [pa.array([c.tobytes() for c in code], pa.binary()), pa.array(factor), pa.array(list(found), pa.list_(pa.int64()))]
+                part = batch.take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, "code", "factor", "keys"])
+
+    return run
 
 
 def _runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -147,7 +168,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = LEAST_COSINE) -> D
     rows = rows.withColumn("sound", F.coalesce(sound, F.lit(False)))
     classes = rows.where("sound").groupBy("label", "embedding").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies"))
     schema = "label {}, embedding array<double>, class_id long, copies long, code binary, factor double, keys array<long>"
-    classes = stored(classes.mapInArrow(_codes, schema.format(rows.schema["label"].dataType.simpleString())), "vector-codes")
+    classes = stored(classes.mapInArrow(_codes(plan_keys(vectors.count(), least)), schema.format(rows.schema["label"].dataType.simpleString())), "vector-codes")
 
     bucket = ["label", "size", "number", "key"]
     entries = classes.select("class_id", "label", F.size("embedding").alias("size"), F.posexplode("keys").alias("number", "key"))

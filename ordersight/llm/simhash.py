@@ -124,6 +124,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     return _grouped(docs, shingle_words, max_distance).select("doc_id", "fingerprint", "component_id")
 
 
+def _id_or_none(doc_id: str) -> Column:
+    """The id, or the least whole number for none: never null, so that the join and the removal of copies share one shuffle."""
+    return F.coalesce(F.col(doc_id).cast("long"), F.lit(-(2**63)))
+
+
 def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group, all columns unchanged.
 
@@ -133,7 +138,7 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_d
     """
     row = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", "text_key")
     first = _grouped(docs, shingle_words, max_distance).groupBy("group").agg(F.min(row).alias("row"))
-    first = first.select(F.col("row.doc_id").alias("first_id"), F.col("row.text_key").alias("first_key"))
-    keyed = docs.select("*", F.col("doc_id").alias("kept_id"), _text_key().alias("kept_key"))
-    same = F.col("kept_id").eqNullSafe(F.col("first_id")) & (F.col("kept_key") == F.col("first_key"))
+    first = first.select(_id_or_none("row.doc_id").alias("first_id"), F.col("row.text_key").alias("first_key"))
+    keyed = docs.select("*", _id_or_none("doc_id").alias("kept_id"), _text_key().alias("kept_key"))
+    same = (F.col("kept_id") == F.col("first_id")) & (F.col("kept_key") == F.col("first_key"))
     return keyed.join(first, same, "left_semi").dropDuplicates(["kept_id", "kept_key"]).select(*(keyed[c] for c in docs.columns))

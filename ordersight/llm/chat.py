@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from hashlib import sha256
 from itertools import chain, groupby
@@ -88,8 +88,8 @@ def _by_conversation(turns: DataFrame) -> DataFrame:
     return rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
 
 
-def format_conversations(turns: DataFrame, template: str = TEMPLATE, part_chars: int = 1_000_000) -> DataFrame:
-    """(conv_id, part, text, own) of every conversation, rendered with a template.
+def format_conversations(turns: DataFrame, template: str = TEMPLATE, part_chars: int = 1_000_000, values: Mapping[str, str] | None = None) -> DataFrame:
+    """(conv_id, part, text, own) of every conversation, rendered with a template and the further `values` it may use.
 
     `own` lists the spans that the model wrote, as start and end in code points
     of the text. A conversation of over `part_chars` characters comes in
@@ -105,7 +105,7 @@ def format_conversations(turns: DataFrame, template: str = TEMPLATE, part_chars:
         return pa.RecordBatch.from_arrays(columns, names)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        render = compile_template(template, escape)
+        render = compile_template(template, escape, values)
         for conv_id, messages in groupby(_messages(batches), key=lambda m: m["conv_id"]):
             part, size, texts, own = 0, 0, [], []
             for text, is_own in render(messages):

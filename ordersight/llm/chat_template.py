@@ -3,11 +3,14 @@
 A template has text, `{{ expression }}`, and the blocks `{% for name in
 expression %}`, `{% if %}`, `{% elif %}`, `{% else %}`, `{% set name =
 expression %}` and `{% generation %}`, each but `set` closed by its own `end`.
-Expressions have names, fields (`message.role`), strings, whole numbers,
-`true`, `false`, comparisons, `not`, `and`, `or`, `+`, `~` (join as text),
-parentheses and the filters `trim`, `upper`, `lower` and `escape`. There are no
-calls and no other attributes, so a template can't reach anything that it
-isn't given. Text inside `generation` is marked as the model's own.
+Expressions have names, fields (`message.role` or `message['role']`), items
+(`messages[0]`, `messages[1:]`), strings, whole numbers, `true`, `false`,
+`none`, comparisons, `in`, `is defined`, `not`, `and`, `or`, `+`, `%`, `~`
+(join as text), parentheses and the filters `trim`, `upper`, `lower` and
+`escape`. Loops know `loop.index`, `loop.index0`, `loop.first` and `loop.last`.
+A minus sign inside a tag (`{%- ... -%}`) removes the white space on that side.
+There are no calls and no other attributes, so a template can't reach anything
+that it isn't given. Text inside `generation` is marked as the model's own.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import chain, islice
 from typing import Any
 
 Scope = dict[str, Any]
@@ -36,8 +40,10 @@ class Node:
     parts: list[Any] = field(default_factory=list)
 
 
-TAG = re.compile(r"\{%-?\s*(.*?)\s*-?%\}|\{\{-?\s*(.*?)\s*-?\}\}|\{#.*?#\}", re.DOTALL)
-LEXEME = re.compile(r"""\s*(?:(?P<string>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?P<number>[0-9]+)|(?P<name>[A-Za-z_]\w*)|(?P<sign>==|!=|<=|>=|[<>+~|().]))""")
+TAG = re.compile(r"\{%(-?)\s*(.*?)\s*(-?)%\}|\{\{(-?)\s*(.*?)\s*(-?)\}\}|\{#(-?)(.*?)(-?)#\}", re.DOTALL)
+#: What a tag is, by the number of its last group in `TAG`.
+TAG_KINDS = {3: "block", 6: "output", 9: "comment"}
+LEXEME = re.compile(r"""\s*(?:(?P<string>'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*")|(?P<number>[0-9]+)|(?P<name>[A-Za-z_]\w*)|(?P<sign>==|!=|<=|>=|[<>+~|().%:\[\]]))""")
 ESCAPES = {"n": "\n", "t": "\t"}
 COMPARE = {
     "==": lambda a, b: a == b,
@@ -46,9 +52,11 @@ COMPARE = {
     ">": lambda a, b: a > b,
     "<=": lambda a, b: a <= b,
     ">=": lambda a, b: a >= b,
+    "in": lambda a, b: a in b,
 }
 JOIN = {"+": lambda a, b: a + b, "~": lambda a, b: f"{a}{b}"}
-WORDS = ("and", "or", "not")
+WORDS = ("and", "or", "not", "in", "is")
+CONSTANTS = {"true": True, "false": False, "none": None}
 
 
 class _Expression:
@@ -95,13 +103,25 @@ class _Expression:
 
     def compared(self) -> Node:
         node = self.joined()
+        if self.take("is"):
+            absent = self.take("not")
+            if node.kind != "name" or self.name() != "defined":
+                raise TemplateError("only `name is defined` can be asked")
+            node = Node("defined", node.value)
+            return Node("not", parts=[node]) if absent else node
         sign = self.take(*COMPARE)
         return Node("call", COMPARE[sign], [node, self.joined()]) if sign else node
 
     def joined(self) -> Node:
-        node = self.filtered()
+        node = self.remainder()
         while sign := self.take(*JOIN):
-            node = Node("call", JOIN[sign], [node, self.filtered()])
+            node = Node("call", JOIN[sign], [node, self.remainder()])
+        return node
+
+    def remainder(self) -> Node:
+        node = self.filtered()
+        while self.take("%"):
+            node = Node("call", lambda a, b: a % b, [node, self.filtered()])
         return node
 
     def filtered(self) -> Node:
@@ -111,6 +131,11 @@ class _Expression:
                 node = Node("field", self.name(), [node])
             elif self.take("|"):
                 node = Node("filter", self.name(), [node])
+            elif self.take("["):
+                key = self.either()
+                node = Node("rest" if self.take(":") else "item", parts=[node, key])
+                if not self.take("]"):
+                    raise TemplateError("a bracket isn't closed")
             else:
                 return node
 
@@ -134,21 +159,37 @@ class _Expression:
             self.items.pop(0)
             return Node("constant", int(text))
         name = self.name()
-        return Node("constant", name == "true") if name in ("true", "false") else Node("name", name)
-
-
-def parse(template: str) -> Node:
-    """The syntax tree of a template."""
-    items: list[tuple[str, str]] = []
-    at = 0
-    for tag in TAG.finditer(template):
-        items.append(("text", template[at : tag.start()]))
-        if tag[1] is not None:
-            items.append(("block", tag[1]))
-        elif tag[2] is not None:
-            items.append(("output", tag[2]))
+        return Node("constant", CONSTANTS[name]) if name in CONSTANTS else Node("name", name)
+
+
+def _split(template: str, whole_lines: bool) -> Iterator[tuple[str, str]]:
+    """The texts and tags of a template in order, white space removed where its tags ask for it."""
+    at, trim, new_line = 0, "", False
+    for tag in [*TAG.finditer(template), None]:
+        start = tag.start() if tag else len(template)
+        text = template[at:start]
+        text = text.lstrip() if trim else text[text.startswith("\n") :] if new_line else text
+        if not tag:
+            yield "text", text
+            yield "end", ""
+            return
+        kind = TAG_KINDS[tag.lastindex]
+        before, inside, trim = tag.group(*range(tag.lastindex - 2, tag.lastindex + 1))
+        new_line = whole_lines and kind != "output"
+        line = template[template.rfind("\n", 0, start) + 1 : start]
+        yield "text", text.rstrip() if before else text.rstrip(" \t") if new_line and not line.strip(" \t") else text
+        if kind != "comment":
+            yield kind, inside
         at = tag.end()
-    items += [("text", template[at:]), ("end", "")]
+
+
+def parse(template: str, whole_lines: bool = False) -> Node:
+    """The syntax tree of a template.
+
+    With `whole_lines`, a block tag takes the spaces before it on its line and
+    the line break after it along, as templates of published chat models expect.
+    """
+    items = list(_split(template, whole_lines))
 
     def body(*ends: str) -> tuple[Node, str]:
         node = Node("body")
@@ -185,13 +226,61 @@ def parse(template: str) -> Node:
     return body()[0]
 
 
+def _call(function: Callable[[Any, Any], Any], a: Any, b: Any) -> Any:
+    try:
+        return function(a, b)
+    except (TypeError, ZeroDivisionError) as wrong:
+        raise TemplateError(str(wrong)) from wrong
+
+
+class _Messages:
+    """Messages that are read one at a time, of which the first `kept` stay at hand."""
+
+    def __init__(self, source: Iterable[Any], kept: int) -> None:
+        self.coming, self.kept, self.used = iter(source), kept, False
+        self.head = list(islice(self.coming, kept))
+
+    def __bool__(self) -> bool:
+        return bool(self.head)
+
+    def __iter__(self) -> Iterator[Any]:
+        if self.used:
+            raise TemplateError("messages can be gone through only once")
+        self.used = True
+        return chain(self.head, self.coming)
+
+    def after(self, start: int) -> _Messages:
+        return _Messages(islice(self, start, None), self.kept)
+
+
+def _item(owner: Any, key: Any) -> Any:
+    """A field of a message, or one of the first messages."""
+    if isinstance(owner, dict) and key in owner:
+        return owner[key]
+    if isinstance(owner, _Messages) and type(key) is int and key < len(owner.head):
+        return owner.head[key]
+    raise TemplateError(f"there is no {key!r}")
+
+
+def _rest(owner: Any, start: Any) -> _Messages:
+    if not isinstance(owner, _Messages) or type(start) is not int:
+        raise TemplateError("only messages can be cut, at a whole number")
+    return owner.after(start)
+
+
+def _first_messages(node: Node) -> int:
+    """How many messages a template reads by their number; one at least, to tell whether there are any."""
+    own = node.parts[1].value if node.kind == "item" and node.parts[1].kind == "constant" else 0
+    return max([own + 1 if type(own) is int else 1, *map(_first_messages, node.parts)])
+
+
 def fold(node: Node, filters: Mapping[str, Callable[[str], str]]) -> Node:
     """Work out what doesn't depend on the conversation, and join neighbouring texts."""
     node.parts = [fold(p, filters) for p in node.parts]
     known = bool(node.parts) and all(p.kind == "constant" for p in node.parts)
     values = [p.value for p in node.parts]
     if node.kind == "call" and known:
-        return Node("constant", node.value(*values))
+        return Node("constant", _call(node.value, *values))
     if node.kind == "filter":
         if node.value not in filters:
             raise TemplateError(f"unknown filter {node.value!r}")
@@ -230,6 +319,8 @@ def _value(node: Node, filters: Mapping[str, Callable[[str], str]]) -> Value:
             return scope[what]
 
         return look_up
+    if node.kind == "defined":
+        return lambda scope: what in scope
     first, second = parts[0], parts[-1]
     if node.kind == "field":
 
@@ -241,7 +332,9 @@ def _value(node: Node, filters: Mapping[str, Callable[[str], str]]) -> Value:
 
         return read
     return {
-        "call": lambda scope: what(first(scope), second(scope)),
+        "call": lambda scope: _call(what, first(scope), second(scope)),
+        "item": lambda scope: _item(first(scope), second(scope)),
+        "rest": lambda scope: _rest(first(scope), second(scope)),
         "filter": lambda scope: filters[what](str(first(scope))),
         "not": lambda scope: not first(scope),
         "and": lambda scope: first(scope) and second(scope),
@@ -275,8 +368,13 @@ def _renderer(node: Node, filters: Mapping[str, Callable[[str], str]]) -> Render
         items, each, name = _value(node.parts[0], filters), _renderer(node.parts[1], filters), node.value
 
         def repeat(scope: Scope, own: bool) -> Iterator[Piece]:
-            for index, item in enumerate(items(scope)):
-                yield from each({**scope, name: item, "loop": {"index0": index, "first": index == 0}}, own)
+            coming, end = iter(items(scope)), object()
+            item, index = next(coming, end), 0
+            while item is not end:
+                following = next(coming, end)
+                loop = {"index0": index, "index": index + 1, "first": index == 0, "last": following is end}
+                yield from each({**scope, name: item, "loop": loop}, own)
+                item, index = following, index + 1
 
         return repeat
     inner_all = [_renderer(p, filters) for p in node.parts]
@@ -288,12 +386,17 @@ def _renderer(node: Node, filters: Mapping[str, Callable[[str], str]]) -> Render
     return body
 
 
-def compile_template(template: str, escape: Callable[[str], str]) -> Callable[[Iterable[dict]], Iterator[Piece]]:
+def compile_template(
+    template: str, escape: Callable[[str], str], names: Mapping[str, Any] | None = None, whole_lines: bool = False
+) -> Callable[[Iterable[dict]], Iterator[Piece]]:
     """Compile a template into a function from messages to pieces of text.
 
-    The messages are read one at a time as the text is taken, so a
-    conversation of any length needs the memory of one message.
+    `names` are further values that the template may use, such as `bos_token`;
+    `whole_lines` is explained at `parse`. The messages are read one at a time
+    as the text is taken, so a conversation of any length needs the memory of
+    two messages, and of those that the template reads by their number.
     """
     filters = {"trim": str.strip, "upper": str.upper, "lower": str.lower, "escape": escape}
-    render = _renderer(fold(parse(template), filters), filters)
-    return lambda messages: render({"messages": messages}, False)
+    tree = fold(parse(template, whole_lines), filters)
+    render, kept = _renderer(tree, filters), _first_messages(tree)
+    return lambda messages: render({**(names or {}), "messages": _Messages(messages, kept)}, False)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordersight.functions.numbers import order_key
-from ordersight.session import shared_folder
+from ordersight.session import shared_folder, short_methods
 
 #: Two to this power bounds the prefixes of one column that a job counts, but for one more.
 PREFIX_BITS = 12
@@ -42,7 +42,8 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     number = F.coalesce(F.lit(None).cast("double"), *(F.col(c).cast("double") for c in numeric))
     text = F.coalesce(F.lit(None).cast("string"), *(F.col(c) for c in columns if c not in numeric))
     found = counts.select(name.alias("name"), number.alias("number"), text.alias("text"), "n")
-    return found.where("number is not null or text is not null").checkpoint(eager=True)
+    with short_methods(df.sparkSession):
+        return found.where("number is not null or text is not null").checkpoint(eager=True)
 
 
 def modes(counts: DataFrame) -> dict[str, str]:

@@ -22,7 +22,7 @@ from ordersight.functions.numbers import round_half_even
 from ordersight.functions.text import strip_white_space
 from ordersight.operators.distribution import earlier
 from ordersight.schemas import STAR_SCHEMAS
-from ordersight.session import shared_folder
+from ordersight.session import shared_folder, short_methods
 from ordersight.sources.tables import stored
 
 #: Positions in the export whose rows are numbered together.
@@ -137,7 +137,8 @@ def build_dimensions(cleaned: DataFrame, names: Sequence[str] = tuple(DIMENSIONS
     numbered = members
     if with_ids:
         shared_folder(cleaned.sparkSession)
-        members = members.checkpoint(eager=True)
+        with short_methods(cleaned.sparkSession):
+            members = members.checkpoint(eager=True)
         numbered = sequence_ids(members.where(F.col("_set").isin(with_ids)), "first_seen", "_id", "_set")
     built = {}
     for name, d in chosen.items():

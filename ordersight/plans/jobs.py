@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ordersight.functions.text import strip_white_space
 from ordersight.operators import checks, cleaning, star
 from ordersight.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, FOREIGN_KEYS, RAW_SCHEMA, STAR_TABLES
+from ordersight.session import short_methods
 from ordersight.sources import warehouse
 from ordersight.sources.tables import spread
 
@@ -24,7 +25,8 @@ log = logging.getLogger(__name__)
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table, replacing earlier content, and return it read back."""
-    df.write.mode("overwrite").parquet(path)
+    with short_methods(df.sparkSession):
+        df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

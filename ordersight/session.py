@@ -10,6 +10,8 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,9 @@ log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+#: The JVM only interprets methods of more bytes than this, which makes wide projections several times slower.
+METHOD_SETTING, METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit", 8000
+
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -58,3 +63,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A catalog name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_methods(spark: SparkSession) -> Iterator[None]:
+    """While jobs run in here, Spark splits generated code that the JVM would not compile as one method.
+
+    The session's own setting is restored afterwards, and kept if it is stricter.
+    """
+    before = spark.conf.get(METHOD_SETTING)
+    spark.conf.set(METHOD_SETTING, str(min(int(before), METHOD_BYTES)))
+    try:
+        yield
+    finally:
+        spark.conf.set(METHOD_SETTING, before)

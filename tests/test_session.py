@@ -55,3 +55,11 @@ def test_local_session_without_setting_gets_one_private_folder():
 def test_cluster_session_without_setting_is_refused():
     with pytest.raises(RuntimeError):
         session.shared_folder(_Session("yarn", {}))
+
+
+def test_short_methods_hold_only_within(spark):
+    before = spark.conf.get(session.METHOD_SETTING)
+    with pytest.raises(ValueError), session.short_methods(spark):
+        assert int(spark.conf.get(session.METHOD_SETTING)) == session.METHOD_BYTES
+        raise ValueError
+    assert spark.conf.get(session.METHOD_SETTING) == before

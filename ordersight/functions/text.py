@@ -19,13 +19,22 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Those of them that take one byte.
+ASCII_WHITE_SPACE = "\u0009\u000a\u000b\u000c\u000d\u0020"
+
 # The text the export writes for a missing value (after stripping).
 HIDDEN_NULL = "NaN"
 
 
 def strip_white_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; inner text is kept."""
-    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
+    """Remove leading and trailing Unicode white space; inner text is kept.
+
+    Spark compares a text's ends with every character to remove, so text
+    without wide characters, which can only have the short ones, is given those.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    narrow = F.octet_length(col) == F.length(col)
+    return F.btrim(col, F.when(narrow, F.lit(ASCII_WHITE_SPACE)).otherwise(F.lit(WHITE_SPACE)))
 
 
 def remove_literal(c: Column | str, text: str) -> Column:

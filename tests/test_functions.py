@@ -27,6 +27,13 @@ def test_strip_white_space_unicode(spark):
     assert collect(df, strip_white_space("v")) == ["NaN", "Urban", "Metropolitian", "a  b", "", None, "x"]
 
 
+def test_strip_white_space_of_one_and_more_bytes(spark):
+    ends = ["\t", "\x0b\f", "\r\n ", "\x85", "\u00a0", "\u2003 ", "\u3000\t"]
+    for inner in ("x", "a\u00a0b", "\u00e9", "a\tb"):
+        df = one_column(spark, [f"{end}{inner}{end}" for end in ends])
+        assert collect(df, strip_white_space("v")) == [inner] * len(ends)
+
+
 def test_strip_is_idempotent(spark):
     df = one_column(spark, [" \t x y  "])
     once = df.select(strip_white_space("v").alias("v"))

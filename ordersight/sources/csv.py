@@ -3,7 +3,7 @@
 The options keep text byte-exact in both directions: no trimming, quoted
 fields for commas, quotes and line breaks, and an empty unquoted field for a
 null. Reading with `multiLine` lets quoted fields span lines; each file is
-then read by one task, so write many moderate files rather than one large one.
+then read by one task, so files are written with a bounded number of lines.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Data lines of one written file at most, whatever the table's size.
+LINES_PER_FILE = 250_000
+
+
 def _text_options() -> dict[str, str]:
     return {
         "header": "true",
@@ -67,4 +71,5 @@ def csv_scan_checked(spark: SparkSession, path: str, schema: T.StructType, outpu
 
 def csv_write(df: DataFrame, path: str) -> None:
     """Write a headed CSV folder with no index column, replacing the folder's content."""
-    df.write.mode("overwrite").options(**_text_options(), nullValue="").option("dateFormat", "yyyy-MM-dd").csv(path)
+    writer = df.write.mode("overwrite").options(**_text_options(), nullValue="").option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.option("dateFormat", "yyyy-MM-dd").csv(path)

@@ -28,6 +28,9 @@ from ordersight.sources.tables import stored
 #: Positions in the export whose rows are numbered together.
 STRETCH = 1_000_000
 
+#: So many positions to leave out are sent to every executor, about 200 MB; with more, the rows are shuffled.
+SENT_POSITIONS = 4_000_000
+
 
 def dedupe_first(df: DataFrame, keys: Sequence[Column | str], order_by: str = "row_seq") -> DataFrame:
     """Keep the whole row with the smallest `order_by`, a unique column, for each key.
@@ -43,7 +46,14 @@ def dedupe_first(df: DataFrame, keys: Sequence[Column | str], order_by: str = "r
     firsts = firsts.agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
     same = [F.col(f"_k{i}").eqNullSafe(F.col(f"_f{i}")) for i in range(len(key_cols))]
     later = stored(rows.join(firsts, same).where("_at > _first").select("_at"), "later-rows")
-    return df.join(later, F.col(order_by) == F.col("_at"), "left_anti")
+    return leave_out(df, later, order_by)
+
+
+def leave_out(df: DataFrame, positions: DataFrame, order_by: str = "row_seq") -> DataFrame:
+    """The rows whose `order_by` isn't among the stored positions `_at`; rows stay where they are if these are few enough."""
+    if positions.count() <= SENT_POSITIONS:
+        positions = F.broadcast(positions)
+    return df.join(positions, F.col(order_by) == F.col("_at"), "left_anti")
 
 
 def dedupe_orders(raw: DataFrame) -> DataFrame:
@@ -71,8 +81,14 @@ def sequence_ids(keys: DataFrame, order_col: str, id_col: str, within: str | Non
 
 def row_seq_at(df: DataFrame, position: int) -> int | None:
     """The `row_seq` of the row at a position in file order, counted from 1; None if there is no such row."""
-    found = sequence_ids(df.select("row_seq"), "row_seq", "_position").where(F.col("_position") == position).first()
-    return found["row_seq"] if found else None
+    rows = df.select("row_seq", F.floor(F.col("row_seq") / STRETCH).alias("_at"))
+    held = rows.groupBy("_at").agg(F.count(F.lit(1)).alias("_n")).select("_at", "_n", earlier("_n", "_at").alias("_before"))
+    stretch = held.where((F.col("_before") < position) & (F.col("_before") + F.col("_n") >= position)).first()
+    if not stretch:
+        return None
+    place = F.row_number().over(Window.partitionBy("_at").orderBy("row_seq"))
+    within = rows.where(F.col("_at") == stretch["_at"]).withColumn("_place", place)
+    return within.where(F.col("_place") == position - stretch["_before"]).first()["row_seq"]
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:

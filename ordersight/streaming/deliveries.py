@@ -17,11 +17,11 @@ from ordersight.functions.clock import clock_hour
 from ordersight.functions.geo import distance_km
 from ordersight.functions.labels import on_time_flag, peak_flag
 from ordersight.functions.text import strip_white_space
-from ordersight.operators import cleaning
+from ordersight.operators import cleaning, star
 from ordersight.plans import raw_queries as raw_sql
 from ordersight.schemas import RAW_COLUMNS, RAW_SCHEMA
 from ordersight.session import run_folder
-from ordersight.sources.tables import RAW_TABLE, table_path
+from ordersight.sources.tables import RAW_TABLE, stored, table_path
 from ordersight.streaming.common import latest_rows, parquet_stream, run_until_done, start_batch_log, stream_source
 
 STANDARDIZED_COLUMNS = [
@@ -70,25 +70,22 @@ def run_standardize_stream(
     lines = parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger)
     if spread_to:
         lines = lines.repartition(spread_to, "row_seq")
-    stream = standardize_deliveries(lines)
-    query = (
-        stream.writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_until_done(query)
+    append_lines(standardize_deliveries(lines), sink, checkpoint)
     return spark.read.parquet(sink)
 
 
-def order_first_lines(raw: DataFrame) -> DataFrame:
-    """Per stripped order id, the whole line with the smallest row_seq so far (stateful)."""
-    line = F.struct(*[F.col(c) for c in RAW_COLUMNS])
-    return raw.groupBy(strip_white_space("ID").alias("order_key")).agg(
-        F.min_by(line, F.col("row_seq")).alias("line")
-    ).select("order_key", "line.*")
+def append_lines(stream: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append a stream's rows to the Parquet table `sink`, each batch once."""
+    writer = stream.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+    run_until_done(writer.outputMode("append").trigger(availableNow=True).start())
+
+
+def order_first_positions(raw: DataFrame) -> DataFrame:
+    """Per stripped order id, the smallest row_seq so far (stateful)."""
+    return raw.groupBy(strip_white_space("ID").alias("order_key")).agg(F.min("row_seq").alias("first_seq"))
+
+
+FIRSTS_SCHEMA = T.StructType([T.StructField("order_key", T.StringType()), T.StructField("first_seq", T.LongType())])
 
 
 def run_dedupe_stream(
@@ -99,11 +96,20 @@ def run_dedupe_stream(
     pattern: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Keep the first line of every order id across batches; returns the current first lines."""
-    stream = parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger)
-    run_until_done(start_batch_log(order_first_lines(stream), sink, checkpoint))
-    schema = T.StructType([T.StructField("order_key", T.StringType())] + list(RAW_SCHEMA.fields))
-    return latest_rows(spark, sink, ["order_key"], schema).select(*RAW_COLUMNS)
+    """Keep the first line of every order id across batches; returns the current first lines.
+
+    Lines are appended to a table as they arrive. A second stream follows that
+    table and keeps only ids and positions in its state, so whole lines are
+    never shuffled; those that aren't first are left out where they are read.
+    """
+    append_lines(parquet_stream(spark, source, RAW_SCHEMA, pattern, max_files_per_trigger), f"{sink}/lines", f"{checkpoint}/lines")
+    arrived = parquet_stream(spark, f"{sink}/lines", RAW_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    run_until_done(start_batch_log(order_first_positions(arrived), f"{sink}/firsts", f"{checkpoint}/firsts"))
+    firsts = latest_rows(spark, f"{sink}/firsts", ["order_key"], FIRSTS_SCHEMA).select("first_seq")
+    lines = spark.read.schema(RAW_SCHEMA).parquet(f"{sink}/lines")
+    positions = lines.select(F.col("row_seq").alias("_at"))
+    later = stored(positions.join(firsts, F.col("_at") == F.col("first_seq"), "left_anti"), "later-rows")
+    return star.leave_out(lines, later).select(*RAW_COLUMNS)
 
 
 FUNNEL_SCHEMA = T.StructType(

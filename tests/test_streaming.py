@@ -72,6 +72,15 @@ def test_dedupe_stream_keeps_smallest_row_seq(spark, run_dir):
     assert rows_of(result.select(*raw.columns)) == rows_of(expected.select(*raw.columns))
 
 
+def test_dedupe_stream_keeps_positions_not_lines_in_its_state(spark, run_dir):
+    raw = read_raw(spark, tables_dir("odd"))
+    source, sink, ck = (os.path.join(run_dir, x) for x in ("in", "out", "ck"))
+    land(split_into_files(raw, run_dir, 2, "row_seq"), source)
+    result = deliveries.run_dedupe_stream(spark, source, sink, ck)
+    assert spark.read.parquet(f"{sink}/firsts").drop("batch_id").columns == ["order_key", "first_seq"]
+    assert rows_of(deliveries.run_dedupe_stream(spark, source, sink, ck)) == rows_of(result)
+
+
 def test_funnel_stream_replayed_batch_counts_once(spark, run_dir):
     raw = read_raw(spark, tables_dir("sf0.001"))
     files = split_into_files(raw, run_dir, 3, "row_seq")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters of a plain decimal number: optional sign, digits with an
+# What a plain decimal number doesn't hold: it has an optional sign, digits with an
 # optional point, no exponent, no thousands separator, nothing else.
-DECIMAL_CHARACTERS = "0123456789.+-"
+NOT_DECIMAL = "[^0-9.+-]"
+
+# Numbers of fewer characters than this are never too large for a double.
+SAFE_DIGITS = 300
 
 
 def parse_decimal(c: Column | str) -> Column:
@@ -16,11 +19,12 @@ def parse_decimal(c: Column | str) -> Column:
     Junk such as `2O` or `4,7`, empty text, `NaN`, infinities and values too
     large for a double become null instead of failing the job. Text that
     consists of a number's characters only is cast, and the cast refuses what
-    has them in another order; that is much faster than a pattern.
+    has them in another order. Only very long text is also checked for infinity.
     """
     col = F.col(c) if isinstance(c, str) else c
-    value = F.when(F.ltrim(col, F.lit(DECIMAL_CHARACTERS)) == F.lit(""), col).try_cast("double")
-    return F.when(F.abs(value) < F.lit(float("inf")), value)
+    plain, value = ~col.rlike(NOT_DECIMAL), col.try_cast("double")
+    short = F.octet_length(col) < F.lit(SAFE_DIGITS)
+    return F.when(plain & short, value).when(plain & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def round_half_even(c: Column | str, digits: int) -> Column:

@@ -62,6 +62,18 @@ def test_parse_decimal(spark):
     assert collect(df, parse_decimal("v")) == [24.0, 1.0, -12.9, 3.0, 0.5, 7.0, None, None, None, None, None, None, None, None]
 
 
+def test_parse_decimal_of_long_and_odd_text(spark):
+    long = ["0" * 400 + "7", "1" + "0" * 308, "1" + "0" * 309, "-" + "9" * 309, "0." + "0" * 298 + "1"]
+    df = one_column(spark, [*long, " 5", "5 ", "5\n", "5d", "0x1p3", "1-2", "--1", ".", "\u0665"])
+    assert collect(df, parse_decimal("v")) == [7.0, 1e308, None, None, 1e-299] + [None] * 9
+
+
+def test_parse_decimal_leaves_no_character_search_in_the_plan(spark):
+    """Spark's trim with characters looks up each one apart, which took a third of the cleaning's time."""
+    plan = one_column(spark, ["1"]).select(parse_decimal("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "trim(" not in plan
+
+
 def test_round_half_even_on_scaled_double(spark):
     df = one_column(spark, [76.60665, 15.51315, 2.5, 3.5, 0.125], "double")
     assert collect(df, round_half_even("v", 4)) == [76.6066, 15.5132, 2.5, 3.5, 0.125]

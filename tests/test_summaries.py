@@ -103,6 +103,15 @@ def test_forecast_learns_from_earlier_orders(spark):
     assert forecast.predict_delivery_minutes(spark.createDataFrame([], CLEANED_SCHEMA)).count() == 0
 
 
+def test_forecast_sees_a_text_as_one_number(spark):
+    lines = [("Low", 1.0)] * 20 + [("Jam", 4.0)] * 10
+    past = spark.createDataFrame([(*[traffic if c == "traffic" else "same" for c in forecast.TEXTS], m) for traffic, m in lines], [*forecast.TEXTS, "m"])
+    means = forecast.text_means(past, "m")
+    assert set(means) == set(forecast.TEXTS)
+    assert sorted({round(v, 9) for v in means["traffic"]}) == [round(4 / 3, 9), 2.0, 3.0]
+    assert all(v == pytest.approx(2.0) for c, values in means.items() if c != "traffic" for v in values)
+
+
 def test_later_batches_extend_the_warehouse(spark):
     db, out = fresh_name("warehouse"), run_folder(spark, "append-test")
     raw = lambda *lines: spark.createDataFrame(lines, RAW_SCHEMA)

@@ -131,14 +131,24 @@ def drop_missing(df: DataFrame, columns: Sequence[str] = ("time_ordered", "city_
 
 def filter_coordinates(df: DataFrame, column: str = "restaurant_lat", min_lat: float = MIN_RESTAURANT_LAT) -> DataFrame:
     """Keep rows whose latitude reads as a number that is not 0 and at least `min_lat`."""
-    lat = F.col("_lat")
-    plausible = lat >= F.lit(min_lat) if min_lat > 0 else (lat != F.lit(0.0)) & (lat >= F.lit(min_lat))
-    return df.withColumn("_lat", parse_decimal(column)).where(plausible).drop("_lat")
+    return df.withColumn("_lat", parse_decimal(column)).where(_plausible(F.col("_lat"), min_lat)).drop("_lat")
+
+
+def _plausible(lat: Column, min_lat: float) -> Column:
+    return lat >= F.lit(min_lat) if min_lat > 0 else (lat != F.lit(0.0)) & (lat >= F.lit(min_lat))
 
 
 def surviving_rows(raw: DataFrame, min_lat: float = MIN_RESTAURANT_LAT) -> DataFrame:
-    """Standardised rows that survive the four drops, still text."""
-    return standardize_text(raw).transform(drop_missing).transform(filter_coordinates, min_lat=min_lat)
+    """Standardised rows that survive the four drops, still text.
+
+    The drops look at the export's own columns. Spark moves a filter on
+    standardised ones to the scan too, but then repeats the text steps
+    wherever the condition names a column, a dozen times for each line.
+    """
+    known = [strip_white_space(c) != F.lit(HIDDEN_NULL) for c in ("Time_Orderd", "City")]
+    text = F.col("Restaurant_latitude")
+    lat = F.coalesce(parse_decimal(text), parse_decimal(strip_white_space(text)))
+    return standardize_text(raw.where(known[0] & known[1] & _plausible(lat, min_lat)))
 
 
 def funnel_aggregates(rule_col: str = "_rule") -> list[Column]:

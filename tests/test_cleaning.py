@@ -32,6 +32,18 @@ def test_only_plausible_latitudes_survive(spark):
     assert by_seq(cleaning.surviving_rows(raw), "row_seq") == [(4,), (7,)]
 
 
+def test_lines_are_dropped_by_standardised_values(spark):
+    wide = "\u3000"
+    changes = [{"City": f"{wide}NaN "}, {"City": "\tUrban"}, {"Time_Orderd": "NaN\t"}, {"City": None}, {"City": ""}, {"Restaurant_latitude": f"{wide}7{wide}"}]
+    assert by_seq(cleaning.surviving_rows(raw_rows(spark, changes)), "row_seq") == [(2,), (5,), (6,)]
+
+
+def test_deciding_on_drops_repeats_few_text_steps(spark):
+    plan = cleaning.surviving_rows(raw_rows(spark, [{}]))._jdf.queryExecution().optimizedPlan().toString()
+    condition = plan.split("Filter ", 1)[1].split("Logical", 1)[0].split("\n+-", 1)[0]
+    assert 0 < condition.count("trim(") <= 8
+
+
 def test_a_row_failing_two_rules_is_charged_to_the_first(spark):
     raw = raw_rows(spark, [{"Time_Orderd": "NaN", "Restaurant_latitude": "0"}, {"City": "NaN"}, {}])
     funnel = sorted(cleaning.drop_funnel(cleaning.standardize_text(raw)).collect(), key=lambda r: r.step)

@@ -81,14 +81,19 @@ def shortest_text(c: Column | str, digits: int) -> Column:
     scale = 10**digits
     scaled = F.rint(col * F.lit(float(scale)))
     units = scaled.try_cast("long")
-    sign = F.when(scaled.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    # Only the text of a zero tells whether it is negative.
+    negative = (scaled < 0) | ((scaled == 0) & scaled.cast("string").startswith("-"))
+    sign = F.when(negative, F.lit("-")).otherwise(F.lit(""))
     magnitude = F.abs(units)
     remainder = magnitude % F.lit(scale)
     whole = ((magnitude - remainder) / F.lit(scale)).cast("long").cast("string")
     if digits == 0:
         return F.concat(sign, F.coalesce(F.concat(whole, F.lit(".0")), _large_text(col)))
-    fraction = F.rtrim(F.lpad(remainder.cast("string"), digits, "0"), F.lit("0"))
-    fraction = F.when(fraction == F.lit(""), F.lit("0")).otherwise(fraction)
+    kept = F.lit(digits)
+    for places in range(digits - 1, 0, -1):
+        kept = F.when(remainder % F.lit(10 ** (digits - places)) == 0, F.lit(places)).otherwise(kept)
+    # The leading 1 of the sum keeps the zeros after the point.
+    fraction = F.substring((remainder + F.lit(scale)).cast("string"), F.lit(2), kept)
     return F.concat(sign, F.coalesce(F.concat(whole, F.lit("."), fraction), _large_text(col)))
 
 

@@ -85,6 +85,11 @@ def test_shortest_text(spark):
     assert collect(df, shortest_text("v", 4)) == ["80.25", "0.0", "-12.9", "0.0001", "12.9728", "100.0"]
 
 
+def test_shortest_text_of_signs_and_sizes(spark):
+    df = one_column(spark, [-0.0, -0.00001, 7.01, -7.001, 1.5e9, 1.25e17, None], "double")
+    assert collect(df, shortest_text("v", 4)) == ["-0.0", "-0.0", "7.01", "-7.001", "1500000000.0", "125000000000000000.0", None]
+
+
 def test_geo_key_examples(spark):
     df = spark.createDataFrame(
         [(12.972793, 80.249982), (12.352058, 76.60665), (15.51315, 73.78346), (None, 1.0), (0.00005, 0.0)],

@@ -9,7 +9,7 @@ holds all members.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +20,7 @@ from ordersight.functions.calendar import day_name, is_weekend, month_name
 from ordersight.functions.geo import geo_key
 from ordersight.functions.numbers import round_half_even
 from ordersight.functions.text import strip_white_space
+from ordersight.operators.checks import union_all
 from ordersight.operators.distribution import earlier
 from ordersight.schemas import STAR_SCHEMAS
 from ordersight.session import shared_folder, short_methods
@@ -61,6 +62,14 @@ def dedupe_orders(raw: DataFrame) -> DataFrame:
     return dedupe_first(raw, [strip_white_space("ID")])
 
 
+def leave_out_orders(lines: DataFrame, order_ids: DataFrame) -> DataFrame:
+    """The export lines whose order id isn't in the one column of `order_ids`; only ids and positions are compared."""
+    ids = order_ids.toDF("_held")
+    known = lines.select(strip_white_space("ID").alias("_id"), F.col("row_seq").alias("_at"))
+    known = known.join(ids, F.col("_id") == F.col("_held"), "left_semi")
+    return leave_out(lines, stored(known.select("_at"), "known-rows"))
+
+
 def sequence_ids(keys: DataFrame, order_col: str, id_col: str, within: str | None = None) -> DataFrame:
     """Number rows 1..N with no gaps in ascending order of a unique column of whole numbers.
 
@@ -135,46 +144,65 @@ def with_restaurant_key(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("restaurant_key", geo_key("restaurant_lat", "restaurant_lng"))
 
 
-def build_dimensions(cleaned: DataFrame, names: Sequence[str] = tuple(DIMENSIONS)) -> dict[str, DataFrame]:
-    """Dimensions of the star schema, keyed by table name.
-
-    One pass finds the members of all of them, each with its first `row_seq`
-    and that order's attributes, and one more numbers them. Null is a member
-    like any other.
-    """
+def _members(cleaned: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
+    """Members of the named dimensions, found in one pass, and the `_set` that marks each dimension's."""
     chosen = {name: DIMENSIONS[name] for name in names}
     keys = [k for d in chosen.values() for k in d.keys]
     orders = with_restaurant_key(cleaned) if "restaurant_key" in keys else cleaned
     firsts = [F.min_by(a, "row_seq").alias(a) for d in chosen.values() for a in d.attributes]
     members = orders.groupingSets([list(d.keys) for d in chosen.values()], *keys)
     members = members.agg(F.grouping_id().alias("_set"), F.min("row_seq").alias("first_seen"), *firsts)
-    sets = {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in d.keys) for name, d in chosen.items()}
-    with_ids = [sets[name] for name, d in chosen.items() if d.id_column]
-    numbered = members
-    if with_ids:
-        shared_folder(cleaned.sparkSession)
-        with short_methods(cleaned.sparkSession):
-            members = members.checkpoint(eager=True)
-        numbered = sequence_ids(members.where(F.col("_set").isin(with_ids)), "first_seen", "_id", "_set")
+    return members, {name: sum(1 << i for i, k in enumerate(reversed(keys)) if k not in d.keys) for name, d in chosen.items()}
+
+
+def _kept(members: DataFrame) -> DataFrame:
+    shared_folder(members.sparkSession)
+    with short_methods(members.sparkSession):
+        return members.checkpoint(eager=True)
+
+
+def _tables(members: DataFrame, sets: dict[str, int]) -> dict[str, DataFrame]:
+    """Number the members of dimensions that have an id, and give each dimension its own table."""
+    with_ids = [sets[name] for name in sets if DIMENSIONS[name].id_column]
+    numbered = sequence_ids(members.where(F.col("_set").isin(with_ids)), "first_seen", "_id", "_set") if with_ids else members
     built = {}
-    for name, d in chosen.items():
-        rows = numbered.withColumnRenamed("_id", d.id_column) if d.id_column else members
-        rows = rows.where(F.col("_set") == sets[name])
+    for name, at in sets.items():
+        id_column = DIMENSIONS[name].id_column
+        rows = (numbered.withColumnRenamed("_id", id_column) if id_column else members).where(F.col("_set") == at)
         built[name] = conform(with_calendar(rows) if name == "dim_date" else rows, name)
     return built
 
 
-def new_members(cleaned: DataFrame, name: str, stored: DataFrame) -> DataFrame:
-    """Rows that a stored dimension lacks for these orders, their ids going on from its largest."""
-    keys = DIMENSIONS[name].keys
-    held = stored.select(*(F.col(k).alias(f"_d_{k}") for k in keys))
-    same = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys]
-    new = build_dimensions(with_restaurant_key(cleaned).join(held, same, "left_anti"), [name])[name]
-    id_column = DIMENSIONS[name].id_column
-    if not id_column:
-        return new
-    largest = stored.agg(F.max(id_column)).first()[0] or 0
-    return new.withColumn(id_column, F.col(id_column) + F.lit(largest))
+def build_dimensions(cleaned: DataFrame, names: Sequence[str] = tuple(DIMENSIONS)) -> dict[str, DataFrame]:
+    """Dimensions of the star schema, keyed by table name.
+
+    One pass finds the members of all of them, each with its first `row_seq`
+    and that order's attributes, and one more numbers them. Null is a member
+    like any other.
+    """
+    members, sets = _members(cleaned, names)
+    return _tables(_kept(members) if any(DIMENSIONS[name].id_column for name in names) else members, sets)
+
+
+def new_members(cleaned: DataFrame, held: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows that stored dimensions lack for these orders, their ids going on from the largest stored.
+
+    The orders' members are found first, in one pass, and only these are
+    compared with the stored ones.
+    """
+    members, sets = _members(cleaned, list(held))
+    members, missing = _kept(members), []
+    for name, at in sets.items():
+        keys = DIMENSIONS[name].keys
+        known = held[name].select(*(F.col(k).alias(f"_d_{k}") for k in keys))
+        same = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in keys]
+        missing.append(members.where(F.col("_set") == at).join(known, same, "left_anti"))
+    new = _tables(_kept(union_all(missing)), sets)
+    for name in new:
+        if id_column := DIMENSIONS[name].id_column:
+            largest = held[name].agg(F.max(id_column)).first()[0] or 0
+            new[name] = new[name].withColumn(id_column, F.col(id_column) + F.lit(largest))
+    return new
 
 
 # ---------------------------------------------------------------- lookups and fact

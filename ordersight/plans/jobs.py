@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ordersight.functions.text import strip_white_space
 from ordersight.operators import checks, cleaning, star
 from ordersight.schemas import CLEANED_SCHEMA, DIMENSION_TABLES, FOREIGN_KEYS, RAW_SCHEMA, STAR_TABLES
 from ordersight.session import short_methods
@@ -170,11 +169,10 @@ def append_deliveries(spark: SparkSession, raw: DataFrame, stats: cleaning.Clean
     """
     folder = work_folder.rstrip("/")
     stored = {t: warehouse.warehouse_table(spark, database, t) for t in STAR_TABLES}
-    lines = star.dedupe_orders(raw)
-    held = stored["fact_orders"].select(F.col("order_id").alias("_held"))
-    lines = lines.join(held, strip_white_space("ID") == F.col("_held"), "left_anti")
+    lines = star.leave_out_orders(star.dedupe_orders(raw), stored["fact_orders"].select("order_id"))
     cleaned = write_table(cleaning.clean_deliveries(lines, stats), f"{folder}/orders_cleaned")
-    new = {t: write_table(star.new_members(cleaned, t, stored[t]), f"{folder}/{t}") for t in DIMENSION_TABLES}
+    members = star.new_members(cleaned, {t: stored[t] for t in DIMENSION_TABLES})
+    new = {t: write_table(df, f"{folder}/{t}") for t, df in members.items()}
     whole = {t: star.conform(stored[t], t).unionByName(new[t]) for t in DIMENSION_TABLES}
     new["fact_orders"] = write_table(star.fact_orders(cleaned, whole), f"{folder}/fact_orders")
     broken = sum(r.key_violations for r in checks.key_violation_counts(whole | {"fact_orders": new["fact_orders"]}).collect())

@@ -52,6 +52,35 @@ def test_dedupe_moves_keys_and_positions_only(spark, capsys):
     assert "LeftAnti" in plan and "Sort" not in plan and "hashpartitioning" not in plan
 
 
+def test_stored_orders_are_left_out_by_position(spark, capsys):
+    lines = spark.createDataFrame([(5, " 0x1"), (6, "0x2 "), (7, "0X1"), (8, None)], "row_seq bigint, ID string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many stored ids to send
+    try:
+        new = star.leave_out_orders(lines, spark.createDataFrame([("0x1",), ("0x9",)], "order_id string"))
+        new.explain()
+        plan = capsys.readouterr().out
+        assert "LeftAnti" in plan and "Sort" not in plan and "hashpartitioning" not in plan
+        assert sorted(r.row_seq for r in new.collect()) == [6, 7, 8]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_new_members_continue_the_stored_ids(spark):
+    day = datetime.date
+    orders = spark.createDataFrame(
+        [(11, day(2023, 1, 9), "Urban"), (12, day(2023, 1, 8), None), (13, day(2023, 1, 7), "Urban"), (14, day(2023, 1, 8), "Urban")],
+        "row_seq bigint, order_date date, city_type string",
+    )
+    held = {
+        "dim_date": spark.createDataFrame([(4, day(2023, 1, 9))], "date_id bigint, order_date date"),
+        "dim_location": spark.createDataFrame([(1, "Urban"), (2, None)], "location_id bigint, city_type string"),
+    }
+    new = star.new_members(orders, held)
+    assert sorted((r.date_id, r.order_date) for r in new["dim_date"].collect()) == [(5, day(2023, 1, 8)), (6, day(2023, 1, 7))]
+    assert new["dim_location"].count() == 0
+
+
 def test_courier_dimension_takes_first_order(spark):
     df = spark.createDataFrame(
         [(2, "C1", 22, 4.5, 1), (1, "C1", 37, 4.9, 2), (3, "C2", 30, 4.0, 0)],

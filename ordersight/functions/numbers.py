@@ -88,19 +88,14 @@ def shortest_text(c: Column | str, digits: int) -> Column:
     remainder = magnitude % F.lit(scale)
     whole = ((magnitude - remainder) / F.lit(scale)).cast("long").cast("string")
     if digits == 0:
-        return F.concat(sign, F.coalesce(F.concat(whole, F.lit(".0")), _large_text(col)))
-    kept = F.lit(digits)
-    for places in range(digits - 1, 0, -1):
-        kept = F.when(remainder % F.lit(10 ** (digits - places)) == 0, F.lit(places)).otherwise(kept)
-    # The leading 1 of the sum keeps the zeros after the point.
-    fraction = F.substring((remainder + F.lit(scale)).cast("string"), F.lit(2), kept)
-    return F.concat(sign, F.coalesce(F.concat(whole, F.lit("."), fraction), _large_text(col)))
-
-
-def _large_text(col: Column) -> Column:
-    """Plain decimal text of a number of at least ten million, without its sign."""
-    parts = F.split(F.abs(col).cast("string"), "E")
-    digits = F.regexp_replace(parts[0], r"\.0?", "")
-    places = F.try_element_at(parts, F.lit(2)).try_cast("int") + 1
-    rest = F.substring(digits, places + 1, F.length(digits))
-    return F.concat(F.rpad(digits, places, F.lit("0")), F.lit("."), F.when(rest == F.lit(""), F.lit("0")).otherwise(rest))
+        return F.concat(sign, F.coalesce(F.concat(whole, F.lit(".0")), _large_text(col, digits)))
+    # The leading 1 of the sum keeps the zeros after the point; the first digit stays even if it is one.
+    decimals = (remainder + F.lit(scale)).cast("string")
+    fraction = F.concat(F.substring(decimals, 2, 1), F.rtrim(F.substring(decimals, 3, digits), F.lit("0")))
+    return F.concat(sign, F.coalesce(F.concat(whole, F.lit("."), fraction), _large_text(col, digits)))
+
+
+def _large_text(col: Column, digits: int) -> Column:
+    """Plain decimal text of a number too large to be scaled, without its sign; it has fewer than `digits` decimals."""
+    text = F.when(col.isNotNull(), F.format_string(f"%.{max(digits, 1)}f", F.abs(col)))
+    return F.regexp_replace(text, f"(?<=\\.[0-9]{{1,{max(digits, 1)}}})0+$", "")

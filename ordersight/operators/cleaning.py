@@ -321,16 +321,14 @@ def add_order_features(df: DataFrame, sla: float = SLA_MINUTES) -> DataFrame:
     Expects coerced coordinates and minutes and a parsed order date; the
     on-time flag is taken from the minutes as given (before any cap).
     """
+    hour = clock_hour("time_ordered")
     return df.withColumns(
         {
             "distance_km": distance_km("restaurant_lat", "restaurant_lng", "delivery_lat", "delivery_lng"),
-            "order_hour": clock_hour("time_ordered"),
+            "order_hour": hour,
             "day_of_week": day_name("order_date"),
             "is_weekend": is_weekend("order_date"),
-        }
-    ).withColumns(
-        {
-            "is_peak_hour": peak_flag("order_hour"),
+            "is_peak_hour": peak_flag(hour),
             "is_on_time": on_time_flag("delivery_minutes", sla),
         }
     )

@@ -226,11 +226,12 @@ def fact_orders(cleaned: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
     """One fact row per cleaned order with four surrogate keys and its measures.
 
     Minutes are rounded half to even to whole minutes (42.5 gives 42).
+    Restaurants, which can be too many to send to every executor, are looked
+    up last, when ids have taken the place of the other dimensions' texts.
     """
-    keyed = with_restaurant_key(cleaned)
-    keyed = lookup_keys(keyed, dims["dim_restaurant"], ["restaurant_key"], "restaurant_id")
-    keyed = lookup_keys(keyed, dims["dim_date"], ["order_date"], "date_id")
+    keyed = lookup_keys(cleaned, dims["dim_date"], ["order_date"], "date_id")
     keyed = lookup_keys(keyed, dims["dim_location"], ["city_type"], "location_id")
     keyed = lookup_keys(keyed, dims["dim_conditions"], ["weather", "traffic"], "condition_id")
+    keyed = lookup_keys(with_restaurant_key(keyed), dims["dim_restaurant"], ["restaurant_key"], "restaurant_id")
     keyed = keyed.withColumn("delivery_minutes", round_half_even("delivery_minutes", 0))
     return conform(keyed, "fact_orders")

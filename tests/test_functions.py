@@ -154,3 +154,8 @@ def test_distance_bucket(spark):
         "20+ km (very long)",
         "20+ km (very long)",
     ]
+
+
+def test_text_of_large_numbers_keeps_every_digit(spark):
+    df = spark.createDataFrame([(1.0265e21,), (-2.0049e19,), (930000000000000.5,), (1e22,)], "v double")
+    assert collect(df, shortest_text("v", 4)) == ["1026500000000000000000.0", "-20049000000000000000.0", "930000000000000.5", "10000000000000000000000.0"]

@@ -6,10 +6,12 @@ Apart from the odd tables, the rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime
+import re
 
 from pyspark.sql import functions as F
 
 from ordersight.operators import cleaning, star
+from ordersight.session import METHOD_BYTES
 from ordersight.sources.tables import read_raw
 from tests.conftest import rows_of, tables_dir
 
@@ -81,6 +83,21 @@ def test_new_members_continue_the_stored_ids(spark):
     assert new["dim_location"].count() == 0
 
 
+def test_the_fact_is_compiled(spark, capsys):
+    """The JVM only interprets longer methods, and Spark then copies each row at each step instead."""
+    cleaned = cleaning.clean_deliveries(read_raw(spark, tables_dir("odd"))).localCheckpoint()
+    dims = {name: df.localCheckpoint() for name, df in star.build_dimensions(cleaned).items()}
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        capsys.readouterr()
+        star.fact_orders(cleaned, dims).explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sizes and max(sizes) <= METHOD_BYTES
+
+
 def test_courier_dimension_takes_first_order(spark):
     df = spark.createDataFrame(
         [(2, "C1", 22, 4.5, 1), (1, "C1", 37, 4.9, 2), (3, "C2", 30, 4.0, 0)],
